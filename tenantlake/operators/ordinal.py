@@ -43,3 +43,19 @@ def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal", par
     return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group in ``order``.
+
+    A window partitioned by the group would put a group holding a third of
+    all rows into one task.  Instead every row gets a dense global ordinal
+    over (group, order), which range partitioning spreads evenly, and the
+    rank is that ordinal minus the group's first ordinal.  ``order`` must
+    end in a unique key.
+    """
+    numbered = with_ordinal(df, [*group, *order], "_global")
+    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
+    return (numbered.join(firsts, list(group))
+            .withColumn(name, F.col("_global") - F.col("_first") + 1)
+            .drop("_global", "_first"))
