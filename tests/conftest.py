@@ -1,17 +1,12 @@
-"""Shared fixtures: one Spark session, test-data folders and a DuckDB comparer."""
+"""Shared fixtures: one Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
-from collections import Counter
 
-import duckdb
 import pytest
 
 from tenantlake.session import build_session
-from tenantlake.sources.schemas import PLATFORM_TABLES
 
 
 def data_root() -> str:
@@ -37,43 +32,3 @@ def sf_tiny() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in PLATFORM_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing sample {list(missing)[:3]}, extra sample {list(extra)[:3]}")

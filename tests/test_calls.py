@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import responses
 from tenantlake.plans import calls as C
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import filters
 from tenantlake.plans import filtering as P
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import events as ev
 from tenantlake.operators import sampling
 from tenantlake.operators.ordinal import with_ordinal

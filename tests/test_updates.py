@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import changes, purge
 from tenantlake.plans import updates as U
 from tenantlake.sources.tables import Tables
