@@ -33,7 +33,18 @@ def hash_guid(seed: int | str, salt: str, *keys: Column | str) -> Column:
                        F.substring(d, 17, 4), F.substring(d, 21, 12))
 
 
-def hash_rank_sql(seed: int | str, salt: str, key_sql: str) -> str:
-    """The same rank as ``hash_rank`` written for DuckDB, for oracle queries."""
-    return (f"CAST(('0x' || substr(md5(concat_ws(':', '{seed}', '{salt}', coalesce(CAST({key_sql} AS VARCHAR), ''))),"
-            f" 1, 15)) AS BIGINT)")
+def _key_sql(seed: int | str, salt: str, keys_sql: tuple[str, ...]) -> str:
+    parts = ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys_sql)
+    return f"concat_ws(':', '{seed}', '{salt}', {parts})"
+
+
+def hash_rank_sql(seed: int | str, salt: str, *keys_sql: str) -> str:
+    """The same rank as ``hash_rank`` written for DuckDB, for checking queries."""
+    return f"CAST(('0x' || substr(md5({_key_sql(seed, salt, keys_sql)}), 1, 15)) AS BIGINT)"
+
+
+def hash_guid_sql(seed: int | str, salt: str, *keys_sql: str) -> str:
+    """The same guid as ``hash_guid`` written for DuckDB."""
+    d = f"md5({_key_sql(seed, salt, keys_sql)})"
+    return (f"concat_ws('-', substr({d}, 1, 8), substr({d}, 9, 4), substr({d}, 13, 4), substr({d}, 17, 4), "
+            f"substr({d}, 21, 12))")

@@ -59,3 +59,31 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
     return (numbered.join(firsts, list(group))
             .withColumn(name, F.col("_global") - F.col("_first") + 1)
             .drop("_global", "_first"))
+
+
+def with_running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "before",
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row in ``order``.
+
+    The same bucketed prefix sum as :func:`with_ordinal`: range partitions
+    sum locally, and a table with one row per partition gives each its
+    starting total.  ``order`` must end in a unique key.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_bucket", F.spark_partition_id().cast("bigint"))
+    local = ranged.withColumn(
+        "_local", F.coalesce(F.sum(value).over(Window.partitionBy("_bucket").orderBy(*keys)
+                                               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint"))
+    local = local.checkpoint(eager=True)
+    totals = local.groupBy("_bucket").agg(F.sum(value).cast("bigint").alias("_n"))
+    offsets = totals.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).cast("bigint").alias("_offset"))
+    # One row per range partition, so the broadcast is bounded by the partition count.
+    return (local.join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))
