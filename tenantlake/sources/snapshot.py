@@ -39,19 +39,29 @@ def _read_pointer(spark: SparkSession, folder: str) -> dict | None:
     return json.loads(rows[0].value) if rows else None
 
 
+def new_version(folder: str) -> str:
+    """A fresh, unpublished version folder under ``folder``."""
+    return f"{folder}/v-{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, folder: str, version: str, names: list[str]) -> None:
+    """Write the manifest of a fully written version, then point ``folder`` at it."""
+    manifest = {"tables": sorted(names)}
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(f"{version}/_manifest")
+    _write_pointer(spark, folder, {"version": version})
+
+
 def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
                    partition_by: dict[str, list[str]] | None = None) -> str:
     """Write every table as a new version under ``folder`` and publish it; return the version folder."""
-    version = f"{folder}/v-{uuid.uuid4().hex}"
+    version = new_version(folder)
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{version}/{name}.parquet")
-    manifest = {"tables": sorted(tables)}
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(f"{version}/_manifest")
-    _write_pointer(spark, folder, {"version": version})
+    publish_version(spark, folder, version, list(tables))
     return version
 
 

@@ -6,6 +6,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import changes, purge
@@ -148,3 +149,27 @@ def test_append_with_ids_is_dense_and_ordered(spark):
     assert got == [(1, "a", 10), (2, "a", 11), (2, "b", 12), (3, "c", 13)]
     empty = spark.createDataFrame([], "id long")
     assert [r.id for r in changes.append_with_ids(empty, rows).orderBy("id").collect()] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("which", ["sf_tiny", "odd"])
+def test_load_snapshot_counts_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(U.run_load_platform_snapshot(spark, root), duck_for(root), U.LOAD_PLATFORM_SNAPSHOT_SQL)
+
+
+def test_load_snapshot_writes_kept_and_quarantined_rows(spark, odd, tmp_path):
+    from tenantlake.sources.load import load_platform_snapshot
+    from tenantlake.sources.snapshot import current_version
+    folder = str(tmp_path / "validated")
+    version, report = load_platform_snapshot(spark, odd, folder, ("role_grants", "audit_events"))
+    assert current_version(spark, folder) == version
+    counts = {r.table_name: r for r in report.collect()}
+    for name, r in counts.items():
+        assert r.rows_read == r.rows_kept + r.rows_duplicate + r.rows_quarantined
+        kept = spark.read.parquet(f"{version}/{name}.parquet")
+        assert kept.count() == r.rows_kept
+        assert kept.count() == kept.distinct().count()
+    assert counts["audit_events"].rows_duplicate > 0
+    quarantined = spark.read.parquet(f"{version}/quarantine/role_grants.parquet")
+    assert quarantined.count() == counts["role_grants"].rows_quarantined > 0
+    assert quarantined.where(F.col("failed_reference").isNull()).count() == 0
