@@ -24,7 +24,10 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Col
                   rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1."""
     w = Window.partitionBy(*group).orderBy(*_cols(order))
-    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+    # The filter stays directly on the row number so the optimizer can keep only k rows per group
+    # before the shuffle; the cast to bigint comes after it.
+    ranked = df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+    return ranked.withColumn(rank_name, F.col(rank_name).cast("bigint"))
 
 
 def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], page: int, size: int,
@@ -66,4 +69,4 @@ def global_top(df: DataFrame, order: Sequence[str | Column], k: int, rank_name:
     """
     top = df.orderBy(*_cols(order)).limit(k)
     w = Window.orderBy(*_cols(order))
-    return top.withColumn(rank_name, F.row_number().over(w))
+    return top.withColumn(rank_name, F.row_number().over(w).cast("bigint"))
