@@ -16,6 +16,7 @@ from tenantlake.functions.hashing import hash_guid
 from tenantlake.functions.text import path_part
 from tenantlake.operators.ordinal import rank_within_groups, with_ordinal
 from tenantlake.operators.summaries import keys_per_org
+from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.tables import Tables
 
 GUID = "[0-9A-Za-z-]+"
@@ -122,14 +123,8 @@ def destination_requests(calls: DataFrame) -> DataFrame:
                     F.when(F.col("op") != "remove", apps).alias("apps")))
 
 
-def apply_destination_changes(mappings: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply add, replace and remove requests; return (pairs, next mappings, rejects).
-
-    Per route the final set is: the apps of the last accepted replace (or the
-    current pairs if there is none), then for each app the last add or
-    remove after that replace decides.  Requests on different routes never
-    interact, so this equals replaying them in order.
-    """
+def check_destination_requests(mappings: DataFrame, calls: DataFrame) -> DataFrame:
+    """Captured destination requests with ``reason`` set when one must be rejected, else null."""
     req = destination_requests(calls).withColumn("ord", request_order())
     routes = mappings.select("route_guid").distinct().withColumn("_route_ok", F.lit(True))
     apps_known = mappings.select(F.col("app_guid").alias("app")).distinct().withColumn("_app_ok", F.lit(True))
@@ -146,11 +141,28 @@ def apply_destination_changes(mappings: DataFrame, calls: DataFrame) -> tuple[Da
               .when((F.col("op") == "remove") & (F.col("_map_route").isNull()
                                                   | (F.col("_map_route") != F.col("route_guid"))),
                     F.lit("unknown_mapping")))
-    checked = checked.withColumn("reason", reason)
-    rejects = checked.where(F.col("reason").isNotNull()).select("call_id", "op", "route_guid", "reason")
-    good = checked.where(F.col("reason").isNull())
+    return checked.withColumn("reason", reason)
+
+
+def destination_rejects(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select("call_id", "op", "route_guid", "reason")
+
+
+def apply_checked_destinations(mappings: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the accepted requests of ``checked``; return (pairs, next mappings).
+
+    Per route the final set is: the apps of the last accepted replace (or the
+    current pairs if there is none), then for each app the last add or
+    remove after that replace decides.  Requests on different routes never
+    interact, so this equals replaying them in order.
+    """
+    ensure_checkpoint_dir(checked.sparkSession)
+    # Accepted requests, the last replace per route and the per-pair outcomes are sized by the
+    # request batch, not by the mappings; each is materialized once so the branches below share it.
+    good = (checked.where(F.col("reason").isNull())
+            .select("call_id", "op", "route_guid", "apps", "_map_app", "ord").checkpoint(eager=True))
     last_replace = (good.where(F.col("op") == "replace").groupBy("route_guid")
-                    .agg(F.max("ord").alias("_replace_ord")))
+                    .agg(F.max("ord").alias("_replace_ord")).checkpoint(eager=True))
     replace_apps = (good.where(F.col("op") == "replace").join(last_replace, "route_guid")
                     .where(F.col("ord") == F.col("_replace_ord"))
                     .select("route_guid", F.explode("apps").alias("app_guid"))
@@ -162,7 +174,8 @@ def apply_destination_changes(mappings: DataFrame, calls: DataFrame) -> tuple[Da
     touches = (touches.join(last_replace, "route_guid", "left")
                .where(F.col("_replace_ord").isNull() | (F.col("ord") > F.col("_replace_ord")))
                .groupBy("route_guid", "app_guid").agg(F.max_by("op", "ord").alias("last_op"),
-                                                      F.max("ord").alias("last_ord")))
+                                                      F.max("ord").alias("last_ord"))
+               .checkpoint(eager=True))
     current = mappings.select("route_guid", "app_guid").distinct()
     untouched_routes = current.join(last_replace, "route_guid", "left_anti")
     base = untouched_routes.unionByName(replace_apps).distinct()
@@ -182,7 +195,14 @@ def apply_destination_changes(mappings: DataFrame, calls: DataFrame) -> tuple[Da
                         "domain_id", "space_id", "app_guid", F.lit("web").alias("process_type"),
                         F.lit(None).cast("int").alias("weight"), "created_at"))
     next_mappings = kept_rows.select(*new_rows.columns).unionByName(new_rows)
-    return pairs, next_mappings, rejects
+    return pairs, next_mappings
+
+
+def apply_destination_changes(mappings: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply add, replace and remove requests; return (pairs, next mappings, rejects)."""
+    checked = check_destination_requests(mappings, calls)
+    pairs, next_mappings = apply_checked_destinations(mappings, checked)
+    return pairs, next_mappings, destination_rejects(checked)
 
 
 # ---------------------------------------------------------------- annotations
