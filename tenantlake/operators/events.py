@@ -37,10 +37,10 @@ def last_page(events: DataFrame, k: int) -> DataFrame:
     w = Window.orderBy(F.col("id").desc())
     top = (events.select("id", "type", "timestamp").withColumn("_desc", F.dense_rank().over(w))
            .where(F.col("_desc") <= k).dropDuplicates(["id"]))
-    total = events.agg(F.count_distinct("id").alias("total_results"))
-    pages = ceil_div(F.col("total_results"), k)
-    # One-row totals, broadcast to at most k rows.
-    out = top.crossJoin(F.broadcast(total)).withColumn("total_pages", pages)
+    # The total is one number, counted first; the page size of the last page follows from it.
+    total = events.agg(F.count_distinct("id")).first()[0] or 0
+    out = (top.withColumn("total_results", F.lit(total).cast("bigint"))
+           .withColumn("total_pages", ceil_div(F.col("total_results"), k)))
     last_size = F.col("total_results") - (F.col("total_pages") - 1) * k
     out = out.where((F.col("total_results") > 0) & (F.col("_desc") <= last_size))
     return out.select("id", "type", "timestamp",

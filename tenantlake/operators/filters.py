@@ -83,10 +83,10 @@ def events_by_type(events: DataFrame, types: Keys, k: int) -> DataFrame:
     """The newest ``k`` distinct events of the listed types, with their rank and the match total."""
     matching = distinct_events(match_keys(events, "type", types), "type", "actor", "actee", "timestamp")
     top = global_top(matching, [F.col("timestamp").desc(), F.col("id").desc()], k, "rank")
-    total = matching.agg(F.count(F.lit(1)).alias("total_results"))
-    # The total is a single row, so pairing it with the page is a broadcast of one row.
-    return top.crossJoin(F.broadcast(total)).select("id", "type", "actor", "actee", "timestamp", "rank",
-                                                    "total_results")
+    # The match total is one number, counted first and attached to the page as a literal.
+    total = matching.count()
+    return top.select("id", "type", "actor", "actee", "timestamp", "rank",
+                      F.lit(total).cast("bigint").alias("total_results"))
 
 
 def events_by_target(events: DataFrame, targets: Keys) -> DataFrame:

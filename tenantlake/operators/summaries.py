@@ -201,7 +201,7 @@ def heavy_hitter_orgs(events: DataFrame, share: float = 0.01) -> DataFrame:
     pairs = events.select("organization_guid", "id").distinct()
     per_org = (pairs.where(F.col("organization_guid").isNotNull()).groupBy("organization_guid")
                .agg(F.count(F.lit(1)).alias("events")))
-    total = events.agg(F.count_distinct("id").alias("_total"))
-    # One-row total, broadcast to the per-organization counts.
-    return (per_org.crossJoin(F.broadcast(total)).where(F.col("events") > F.col("_total") * F.lit(share))
+    # The total is one number, counted first and compared as a literal.
+    total = events.agg(F.count_distinct("id")).first()[0] or 0
+    return (per_org.where(F.col("events") > F.lit(total).cast("bigint") * F.lit(share))
             .select("organization_guid", F.col("events").cast("double").alias("events")))
