@@ -22,12 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.functions.text import ceil_div
-from tenantlake.operators import access, filters, latency, purge, summaries
+from tenantlake.functions.text import ceil_div, has_prefix
+from tenantlake.operators import access, changes, filters, latency, purge, summaries
 from tenantlake.operators.paging import first_page_with_totals
 from tenantlake.operators.roles import all_roles
 from tenantlake.plans.params import draw_values
 from tenantlake.plans.scenarios import build_scenario
+from tenantlake.plans.seeding import START
 from tenantlake.sources.schemas import PLATFORM_TABLES
 from tenantlake.sources.snapshot import read_snapshot_table, store_root, write_snapshot
 from tenantlake.sources.tables import Tables
@@ -139,6 +140,97 @@ def _route_listing(t: Tables, who: int | None) -> DataFrame:
     return _first_page(rows, SMALL_PAGE)
 
 
+# ---------------------------------------------------------------- change and quota experiments
+#
+# A change experiment turns rows drawn from the seeded snapshot into request rows shaped like captured
+# API calls and runs the same change operator that applies captured calls; the timed plan is the next
+# table (or the decisions) it produces.
+
+CHANGE_BATCH = 10
+
+
+def _requests(rows: DataFrame, method: str, path: F.Column, body: F.Column | None = None) -> DataFrame:
+    """Successful request rows in the captured-call layout, one per input row."""
+    return rows.select(F.xxhash64(path).alias("call_id"), F.lit(START).cast("timestamp_ntz").alias("started_at"),
+                       F.lit(method).alias("method"), path.alias("path"),
+                       (body if body is not None else F.lit(None).cast("string")).alias("request_body"),
+                       F.lit(0).alias("exit_code"))
+
+
+def _drawn(t: Tables, table: str, column: str = "guid") -> DataFrame:
+    return draw_values(t[table].where(has_prefix("name")) if "name" in t[table].columns else t[table], column,
+                       CHANGE_BATCH, salt=f"change:{table}")
+
+
+def _annotate(kind: str) -> Experiment:
+    def run(t: Tables, who: int | None) -> DataFrame:
+        if kind == "domains":
+            targets = _drawn(t, "domains")
+        else:
+            targets = draw_values(t["organizations"], "isolation_segment_guid", CHANGE_BATCH, salt="change:segments") \
+                .withColumnRenamed("isolation_segment_guid", "guid")
+        body = F.to_json(F.struct(F.struct(F.create_map(F.lit("perf-note"), F.col("guid")).alias("annotations"))
+                                  .alias("metadata")))
+        calls = _requests(targets, "PATCH", F.concat(F.lit(f"/v3/{kind}/"), "guid"), body)
+        annotations, _ = changes.upsert_annotations(t["domains"], t["organizations"], calls)
+        return annotations
+    return run
+
+
+def _delete(kind: str) -> Experiment:
+    def run(t: Tables, who: int | None) -> DataFrame:
+        if kind == "domains":
+            targets = _drawn(t, "domains")
+        else:
+            targets = draw_values(access.space_security_groups(t["spaces"]), "guid", CHANGE_BATCH,
+                                  salt="change:groups")
+        calls = _requests(targets, "DELETE", F.concat(F.lit(f"/v3/{kind}/"), "guid"))
+        _, next_domains, next_mappings, next_spaces = changes.delete_resources(t, calls)
+        return next_domains.select("id").unionByName(next_mappings.select(F.col("domain_id").alias("id"))) \
+            if kind == "domains" else next_spaces
+    return run
+
+
+def _rename_groups(t: Tables, who: int | None) -> DataFrame:
+    targets = draw_values(access.space_security_groups(t["spaces"]), "guid", CHANGE_BATCH, salt="change:rename")
+    body = F.to_json(F.struct(F.concat(F.lit("perf-security-group-renamed-"), "guid").alias("name")))
+    calls = _requests(targets, "PATCH", F.concat(F.lit("/v3/security_groups/"), "guid"), body)
+    return changes.rename_security_groups(t["spaces"], calls)[1]
+
+
+def _create_keys(t: Tables, who: int | None) -> DataFrame:
+    """One key creation on the first instance of every test organization, decided against its quota."""
+    spaces = t["spaces"].select(F.col("id").alias("space_id"), "organization_id")
+    instances = (t["service_instances"].where(has_prefix("name")).join(spaces, "space_id")
+                 .groupBy("organization_id").agg(F.min_by("guid", "id").alias("guid")))
+    body = F.to_json(F.struct(F.lit("key").alias("type"), F.concat(F.lit("perf-service-key-"), "guid").alias("name"),
+                              F.struct(F.struct(F.struct("guid").alias("data")).alias("service_instance"))
+                              .alias("relationships")))
+    calls = _requests(instances, "POST", F.lit(changes.KEY_REQUEST_PATH), body).withColumn(
+        "call_id", F.xxhash64("request_body"))
+    return changes.admit_service_keys(t, calls)
+
+
+def _destination_change(op: str) -> Experiment:
+    def run(t: Tables, who: int | None) -> DataFrame:
+        mappings = t["route_mappings"]
+        routes = draw_values(mappings, "route_guid", CHANGE_BATCH, salt="change:routes")
+        if op == "remove":
+            chosen = mappings.join(routes, "route_guid", "left_semi").select("route_guid", "guid")
+            calls = _requests(chosen, "DELETE", F.concat(F.lit("/v3/routes/"), "route_guid",
+                                                         F.lit("/destinations/"), "guid"))
+        else:
+            # Every drawn route gets the app with the smallest guid as its added or only destination.
+            app = mappings.agg(F.min("app_guid")).first()[0]
+            rows = routes.withColumn("app_guid", F.lit(app))
+            body = F.to_json(F.struct(F.array(F.struct(F.struct(F.col("app_guid").alias("guid")).alias("app")))
+                                      .alias("destinations")))
+            calls = _requests(rows, "POST" if op == "add" else "PATCH",
+                              F.concat(F.lit("/v3/routes/"), "route_guid", F.lit("/destinations")), body)
+        return changes.apply_destination_changes(mappings, calls)[1]
+    return run
+
+
 def _standard(kind: str) -> dict[str, Experiment]:
     return {f"list {kind}": listing(kind, SMALL_PAGE), f"list {kind} large page": listing(kind, LARGE_PAGE)}
 
@@ -146,16 +238,21 @@ def _standard(kind: str) -> dict[str, Experiment]:
 EXPERIMENTS: dict[str, dict[str, Experiment]] = {
     "organizations": _standard("organizations"),
     "organization_quotas": _standard("organization_quotas"),
-    "domains": {**_standard("domains"), "domains of listed organizations": _org_domains},
-    "isolation_segments": {**_standard("isolation_segments"), "organizations of listed segments": _segment_orgs},
+    "domains": {**_standard("domains"), "domains of listed organizations": _org_domains,
+                "annotate domains": _annotate("domains"), "delete domains": _delete("domains")},
+    "isolation_segments": {**_standard("isolation_segments"), "organizations of listed segments": _segment_orgs,
+                           "annotate isolation segments": _annotate("isolation_segments")},
     "roles": {"list roles": _roles_listing, "roles of listed types": _roles_by_type},
-    "security_groups": {**_standard("security_groups"), "groups running in listed spaces": _groups_by_space},
+    "security_groups": {**_standard("security_groups"), "groups running in listed spaces": _groups_by_space,
+                        "rename security groups": _rename_groups, "delete security groups": _delete("security_groups")},
     "service_instances": {**_standard("service_instances"), "instances in listed spaces": _instances_by_space},
-    "service_keys": {"service key quota usage": _key_quota_usage},
+    "service_keys": {"service key quota usage": _key_quota_usage, "create service keys": _create_keys},
     "service_plans": {**_standard("service_plans"), "plans of listed offerings": _plans_by_offering},
     "users": {"users of organizations": _users_in_orgs, "users of spaces": _users_in_spaces},
     "audit_events": {**_standard("audit_events"), "events of listed types": _events_by_type},
-    "destinations": {"list route mappings": _route_listing},
+    "destinations": {"list route mappings": _route_listing, "add destinations": _destination_change("add"),
+                     "replace destinations": _destination_change("replace"),
+                     "remove destinations": _destination_change("remove")},
 }
 
 

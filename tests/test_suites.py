@@ -17,3 +17,18 @@ def test_suite_run(spark, sf_tiny, suite):
     assert all(r.n == 2 and len(r.samples) == 2 and r.min_seconds <= r.mean_seconds <= r.max_seconds for r in rows)
     orgs = read_snapshot_table(spark, purged, "organizations")
     assert orgs.where(F.col("name").startswith("perf-")).count() == 0
+
+
+def test_key_creation_follows_the_org_quota(spark, sf_tiny):
+    from tenantlake.plans import scenarios
+    from tenantlake.sources.schemas import PLATFORM_TABLES
+    from tenantlake.sources.tables import Tables
+    version, _ = scenarios.build_scenario(spark, sf_tiny, "service_keys", 0.001)
+    t = Tables(spark, version, {n: read_snapshot_table(spark, version, n) for n in PLATFORM_TABLES})
+    limits = (t["organizations"].where(F.col("name").startswith("perf-"))
+              .join(t["quota_definitions"].select(F.col("id").alias("quota_definition_id"), "total_service_keys"),
+                    "quota_definition_id")
+              .select(F.col("id").alias("organization_id"), "total_service_keys"))
+    decided = {r.total_service_keys: r.accepted
+               for r in suites._create_keys(t, None).join(limits, "organization_id").collect()}
+    assert decided == {-1: True, 0: False}
