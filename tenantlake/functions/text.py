@@ -20,7 +20,9 @@ def has_prefix(col: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
     plain characters, and the Parquet scan receives it as a pushed filter.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.startswith(f"{prefix}-"), F.lit(False))
+    # FALSE AND NULL is FALSE, so the test is never null and its negation is safe; unlike a coalesce,
+    # both halves reach the Parquet scan as pushed filters.
+    return c.isNotNull() & c.startswith(f"{prefix}-")
 
 
 def path_part(path: Column | str, pattern: str, group: int = 1) -> Column:
