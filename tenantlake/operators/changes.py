@@ -9,6 +9,8 @@ the work is a few joins and aggregates however many requests there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,29 @@ def body_field(path: str) -> Column:
     return F.get_json_object(F.col("request_body"), path)
 
 
+# ---------------------------------------------------------------- column updates
+
+
+def update_columns(df: DataFrame, updates: DataFrame, key: str, columns: Sequence[str],
+                   order: str | None = None) -> DataFrame:
+    """``df`` with ``columns`` taken from ``updates`` on rows whose ``key`` matches.
+
+    A matched row takes the update's value even when it is NULL, which a
+    ``coalesce`` could not do; unmatched rows are unchanged.  When a key is
+    updated more than once, the update with the largest ``order`` wins.
+    """
+    if order is None:
+        latest = updates.select(key, *columns).dropDuplicates([key])
+    else:
+        latest = updates.groupBy(key).agg(F.max_by(F.struct(*columns), order).alias("_u")).select(
+            key, *[F.col(f"_u.{c}").alias(c) for c in columns])
+    staged = latest.select(F.col(key).alias("_key"), F.lit(True).alias("_matched"),
+                           *[F.col(c).alias(f"_new_{c}") for c in columns])
+    joined = df.join(staged, df[key] == staged["_key"], "left")
+    return joined.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(
+        df.schema[c].dataType).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 # ---------------------------------------------------------------- service keys
 
 

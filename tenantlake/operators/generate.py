@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.hashing import hash_guid, hash_rank
 from tenantlake.functions.text import DEFAULT_PREFIX, ORG_ROLES, SPACE_ROLES, has_prefix
+from tenantlake.operators.changes import update_columns
 from tenantlake.operators.ordinal import with_ordinal, with_running_total
 from tenantlake.operators.sampling import sample_exact, sample_per_group
 
@@ -400,10 +401,9 @@ def generate_routes(spark: SparkSession, app_guid: str, space_id: int, domain_id
 
 def unlimited_routes_for_org(quotas: DataFrame, orgs: DataFrame, org_name: str) -> DataFrame:
     """``quotas`` with ``total_routes`` = -1 on the quota of the organization named ``org_name``."""
-    target = orgs.where(F.col("name") == org_name).select(F.col("quota_definition_id").alias("_qid")).distinct()
-    marked = quotas.join(target, quotas["id"] == target["_qid"], "left")
-    return marked.withColumn("total_routes", F.when(F.col("_qid").isNotNull(), F.lit(-1).cast("bigint"))
-                             .otherwise(F.col("total_routes"))).drop("_qid")
+    lifted = (orgs.where(F.col("name") == org_name).select(F.col("quota_definition_id").alias("id"))
+              .where(F.col("id").isNotNull()).distinct().withColumn("total_routes", F.lit(-1).cast("bigint")))
+    return update_columns(quotas, lifted, "id", ["total_routes"])
 
 
 def distribute_quotas(spark: SparkSession, orgs: DataFrame, quotas: DataFrame, n: int, seed: int = SEED,

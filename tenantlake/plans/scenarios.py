@@ -23,6 +23,7 @@ from tenantlake.functions.hashing import hash_guid
 from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, ORG_ROLES, has_prefix
 from tenantlake.operators import generate as G
 from tenantlake.operators import purge
+from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.plans.seeding import START, conform
 from tenantlake.sources.schemas import PLATFORM_TABLES, SCHEMAS
@@ -100,10 +101,9 @@ def _organization_quotas(s: Scenario, scale: float) -> None:
     quotas, assigned = G.distribute_quotas(s.spark, s.tables["organizations"], s.tables["quota_definitions"], 50,
                                            s.seed)
     s.add("quota_definitions", quotas)
-    moved = s.tables["organizations"].join(
-        assigned.select(F.col("organization_id").alias("id"), F.col("quota_definition_id").alias("_q")), "id", "left")
-    s.replace("organizations", moved.withColumn("quota_definition_id", F.coalesce("_q", "quota_definition_id"))
-              .select(*SCHEMAS["organizations"].fieldNames()))
+    s.replace("organizations", update_columns(
+        s.tables["organizations"], assigned.select(F.col("organization_id").alias("id"), "quota_definition_id"),
+        "id", ["quota_definition_id"]))
 
 
 def _domains(s: Scenario, scale: float) -> None:
@@ -117,11 +117,10 @@ def _isolation_segments(s: Scenario, scale: float) -> None:
     orgs = s.orgs(_n(20_000, scale))
     s.grant("org_manager", orgs, "id")
     links = G.assign_isolation_segments(s.spark, s.tables["organizations"], 500, _n(10_000, scale), s.seed)
-    linked = s.tables["organizations"].join(
-        links.select(F.col("organization_id").alias("id"), F.col("segment_guid").alias("_seg")), "id", "left")
-    s.replace("organizations", linked.withColumn("isolation_segment_guid",
-                                                 F.coalesce("_seg", "isolation_segment_guid"))
-              .select(*SCHEMAS["organizations"].fieldNames()))
+    s.replace("organizations", update_columns(
+        s.tables["organizations"],
+        links.select(F.col("organization_id").alias("id"), F.col("segment_guid").alias("isolation_segment_guid")),
+        "id", ["isolation_segment_guid"]))
 
 
 def _roles(s: Scenario, scale: float) -> None:
@@ -189,10 +188,8 @@ def _service_keys(s: Scenario, scale: float) -> None:
           memory_limit_mb=-1)
     orgs = s.orgs(2)
     # The two new organizations take the unlimited and the zero-key quota, in id order.
-    ranked = orgs.select("id", (F.col("id") - F.lit(G.max_id(orgs) - 1) + F.lit(first)).alias("_q"))
-    moved = s.tables["organizations"].join(ranked, "id", "left")
-    s.replace("organizations", moved.withColumn("quota_definition_id", F.coalesce("_q", "quota_definition_id"))
-              .select(*SCHEMAS["organizations"].fieldNames()))
+    ranked = orgs.select("id", (F.col("id") - F.lit(G.max_id(orgs) - 1) + F.lit(first)).alias("quota_definition_id"))
+    s.replace("organizations", update_columns(s.tables["organizations"], ranked, "id", ["quota_definition_id"]))
     spaces = s.spaces(orgs, 1)
     plans = _catalog(s, 1, 1, True, 0, s.select(orgs, 1), "perf-broker")
     instances = G.generate_service_instances(spaces, plans, s.tables["service_instances"], None, 1,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tenantlake.functions.hashing import hash_guid_sql, hash_rank_sql
 from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, has_prefix
 from tenantlake.operators import generate as G
+from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.sources.schemas import SCHEMAS
 from tenantlake.sources.snapshot import store_root, write_snapshot
@@ -483,9 +484,8 @@ def run_distribute_quotas(spark: SparkSession, root: str, n: int = 50, seed: int
     new_quotas, assigned = G.distribute_quotas(spark, orgs, t["quota_definitions"], n, seed)
     version = _publish(spark, root, "distribute_quotas", {"quota_assignment": assigned})
     stored = spark.read.parquet(f"{version}/quota_assignment.parquet")
-    moved = orgs.join(stored.select(F.col("organization_id").alias("id"), F.col("quota_definition_id").alias("_q")),
-                      "id", "left")
-    moved = moved.withColumn("quota_definition_id", F.coalesce("_q", "quota_definition_id")).drop("_q")
+    moved = update_columns(orgs, stored.select(F.col("organization_id").alias("id"), "quota_definition_id"), "id",
+                           ["quota_definition_id"])
     _publish(spark, root, "distribute_quotas_tables", {
         "quota_definitions": t["quota_definitions"].unionByName(conform(new_quotas, "quota_definitions",
                                                                         {"created_at": _stamp()})),

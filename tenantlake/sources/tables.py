@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tenantlake.sources.schemas import SCHEMAS
 
@@ -13,13 +13,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read ``name`` under ``root`` with its declared schema.
+def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None,
+               where: Column | None = None) -> DataFrame:
+    """Read ``name`` under ``root`` with its declared schema, optionally filtered and projected.
 
-    Projecting ``columns`` here, or any later ``select``, reaches the Parquet
-    scan as its read schema, and later filters reach it as pushed filters.
+    The filter and the projection, here or in any later ``where`` and
+    ``select``, reach the Parquet scan as pushed filters and read schema.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if where is not None:
+        df = df.where(where)
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -173,3 +173,14 @@ def test_load_snapshot_writes_kept_and_quarantined_rows(spark, odd, tmp_path):
     quarantined = spark.read.parquet(f"{version}/quarantine/role_grants.parquet")
     assert quarantined.count() == counts["role_grants"].rows_quarantined > 0
     assert quarantined.where(F.col("failed_reference").isNull()).count() == 0
+
+
+def test_update_columns_sets_nulls_and_keeps_the_latest(spark):
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", None)], "id bigint, name string, quota bigint")
+    # The second update of id 1 comes later and wins; id 2 is set to NULL on purpose; id 4 matches nothing.
+    updates = spark.createDataFrame([(1, "x", 11, 1), (1, "y", 12, 2), (2, None, None, 1), (4, "z", 40, 1)],
+                                    "id bigint, name string, quota bigint, seq int")
+    got = sorted(changes.update_columns(df, updates, "id", ["name", "quota"], order="seq").collect())
+    assert [tuple(r) for r in got] == [(1, "y", 12), (2, None, None), (3, "c", None)]
+    only_quota = sorted(changes.update_columns(df, updates.where("seq = 2"), "id", ["quota"]).collect())
+    assert [tuple(r) for r in only_quota] == [(1, "a", 12), (2, "b", 20), (3, "c", None)]
