@@ -33,9 +33,9 @@ def hash_guid(seed: int | str, salt: str, *keys: Column | str) -> Column:
                        F.substring(d, 17, 4), F.substring(d, 21, 12))
 
 
-def _key_sql(seed: int | str, salt: str, keys_sql: tuple[str, ...]) -> str:
+def _key_sql(seed: int | str, salt: str, keys_sql: tuple[str, ...], salt_sql: str | None = None) -> str:
     parts = ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys_sql)
-    return f"concat_ws(':', '{seed}', '{salt}', {parts})"
+    return f"concat_ws(':', '{seed}', {salt_sql or "'" + salt + "'"}, {parts})"
 
 
 def hash_rank_sql(seed: int | str, salt: str, *keys_sql: str) -> str:
@@ -43,8 +43,8 @@ def hash_rank_sql(seed: int | str, salt: str, *keys_sql: str) -> str:
     return f"CAST(('0x' || substr(md5({_key_sql(seed, salt, keys_sql)}), 1, 15)) AS BIGINT)"
 
 
-def hash_guid_sql(seed: int | str, salt: str, *keys_sql: str) -> str:
-    """The same guid as ``hash_guid`` written for DuckDB."""
-    d = f"md5({_key_sql(seed, salt, keys_sql)})"
+def hash_guid_sql(seed: int | str, salt: str, *keys_sql: str, salt_sql: str | None = None) -> str:
+    """The same guid as ``hash_guid`` written for DuckDB; ``salt_sql`` replaces the salt with an expression."""
+    d = f"md5({_key_sql(seed, salt, keys_sql, salt_sql)})"
     return (f"concat_ws('-', substr({d}, 1, 8), substr({d}, 9, 4), substr({d}, 13, 4), substr({d}, 17, 4), "
             f"substr({d}, 21, 12))")

@@ -78,10 +78,6 @@ def _per_group_sql(groups_sql: str, pool_sql: str, k: int, seed: int, salt: str)
      SELECT picks.g, pool.m FROM picks JOIN pool ON pool.slot = picks.slot)"""
 
 
-def _org_guid_sql(id_sql: str, salt: str) -> str:
-    return hash_guid_sql(SEED, salt, id_sql)
-
-
 # ---------------------------------------------------------------- organizations
 
 
@@ -102,7 +98,7 @@ def run_generate_orgs(spark: SparkSession, root: str, n: int | None = None, seed
 GENERATE_ORGS_SQL = f"""
 WITH b AS (SELECT greatest(coalesce(max(id), 0), 0) AS m, count(*) AS n FROM organizations),
 r AS (SELECT m + i + 1 AS id FROM (SELECT m, unnest(range(n)) AS i FROM b)),
-g AS (SELECT id, {_org_guid_sql('id', 'organization')} AS guid FROM r)
+g AS (SELECT id, {hash_guid_sql(SEED, 'organization', 'id')} AS guid FROM r)
 SELECT id, guid, 'perf-org-' || guid AS name, CAST(1 AS BIGINT) AS quota_definition_id FROM g"""
 
 
@@ -470,7 +466,7 @@ def run_generate_routes(spark: SparkSession, root: str, n: int | None = None, se
 GENERATE_ROUTES_SQL = f"""
 WITH a AS (SELECT app_guid, space_id FROM route_mappings ORDER BY app_guid, space_id LIMIT 1),
 n AS (SELECT count(DISTINCT route_guid) AS n FROM route_mappings),
-r AS (SELECT i, {hash_guid_sql(SEED, "route:' || (SELECT app_guid FROM a) || '", 'i')} AS route_guid
+r AS (SELECT i, {hash_guid_sql(SEED, '', 'i', salt_sql="'route:' || (SELECT app_guid FROM a)")} AS route_guid
       FROM n, unnest(range(n.n)) t(i))
 SELECT route_guid, 'perf-' || substr(route_guid, 1, 13) AS host, (SELECT min(id) FROM domains) AS domain_id,
        a.space_id, a.app_guid, 'web' AS process_type FROM r, a"""
