@@ -123,3 +123,56 @@ def test_generation_does_not_depend_on_partitioning(spark, sf_tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_zero_counts_and_empty_pools_give_no_rows(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    none = t["organizations"].limit(0)
+    assert G.generate_orgs(spark, t["organizations"], 0).count() == 0
+    assert G.generate_spaces(t["organizations"], t["spaces"], 0).count() == 0
+    assert G.generate_spaces(none, t["spaces"], 3).count() == 0
+    assert G.assign_isolation_segments(spark, t["organizations"], 0, 5).count() == 0
+    users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    assert G.assign_roles(users, "org_user", 4, none.select(F.col("id").alias("organization_id"))).count() == 0
+    weights = spark.createDataFrame([], "type string, count bigint")
+    assert G.generate_audit_events(weights, none.select("guid"), none.select("guid"), dt.datetime(2026, 2, 1),
+                                   1, 1).count() == 0
+    with pytest.raises(ValueError):
+        G.distribute_quotas(spark, t["organizations"], t["quota_definitions"], 0)
+
+
+def test_pick_larger_than_pool_takes_the_whole_pool(spark):
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
+    selected = spark.createDataFrame([(10,), (20,)], "organization_id bigint")
+    grants = G.assign_roles(users, "org_manager", 5, selected)
+    per_user = {r.user_id: sorted(r.orgs) for r in
+                grants.groupBy("user_id").agg(F.collect_list("organization_id").alias("orgs")).collect()}
+    assert per_user == {1: [10, 20], 2: [10, 20], 3: [10, 20]}
+
+
+def test_events_without_an_org_pool_have_no_org(spark):
+    weights = spark.createDataFrame([("app.create", 3)], "type string, count bigint")
+    pool = spark.createDataFrame([("s1",), ("s2",)], "guid string")
+    rows = G.generate_audit_events(weights, pool.limit(0), pool, dt.datetime(2026, 2, 1), 1_000_000, 5).collect()
+    assert len(rows) == 3 and {r.organization_guid for r in rows} == {None}
+    assert {r.space_guid for r in rows} <= {"s1", "s2"}
+    assert sorted(r.id for r in rows) == [5, 6, 7]
+
+
+def test_a_single_space_shares_nothing(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    rows = G.generate_service_instances(t["spaces"], t["service_plans"], t["service_instances"], 1, 2, 3, 5)
+    assert rows.count() == 6
+    assert rows.where(F.col("shared_space_id").isNotNull()).count() == 0
+
+
+def test_two_catalogs_in_a_row_do_not_collide(spark):
+    selected = spark.createDataFrame([(i,) for i in range(1, 8)], "organization_id bigint")
+    first, vis1 = G.generate_service_catalog(spark, selected, 3, "b", 4, True, 0, False, 1, 1)
+    second, vis2 = G.generate_service_catalog(spark, selected, 2, "b", 4, False, 3, True, 100, 13)
+    both = first.unionByName(second)
+    assert both.count() == 20 == both.select("id").distinct().count() == both.select("guid").distinct().count()
+    assert vis1.count() == 12 and vis1.where(F.col("organization_id").isNotNull()).count() == 0
+    assert vis2.groupBy("plan_guid").count().where(F.col("count") != 3).count() == 0
+    padded = second.select(F.length("create_instance_schema").alias("n")).distinct().collect()
+    assert [r.n for r in padded] == [G.PLAN_PADDING_CHARS]
