@@ -22,6 +22,7 @@ from tenantlake.functions.text import DEFAULT_PREFIX, ORG_ROLES, SPACE_ROLES, ha
 from tenantlake.operators.changes import update_columns
 from tenantlake.operators.ordinal import with_ordinal, with_running_total
 from tenantlake.operators.sampling import sample_exact, sample_per_group
+from tenantlake.session import ensure_checkpoint_dir
 
 SEED = 42
 
@@ -160,6 +161,24 @@ def assign_roles(users: DataFrame, role: str, n: int, selected: DataFrame, space
                         (F.col(key) if key == "space_id" else no_id).alias("space_id"))
 
 
+def assign_all_roles(users: DataFrame, roles: list[str] | tuple[str, ...], n: int, selected: DataFrame,
+                     spaces: DataFrame, seed: int = SEED, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """``assign_roles`` for several roles, building the organization and space pools once.
+
+    Both pools are checkpointed before the draws, so each role's draw reads
+    them instead of recomputing the selection and the space join.
+    """
+    ensure_checkpoint_dir(selected.sparkSession)
+    org_pool = selected.select("organization_id").checkpoint(eager=True)
+    space_pool = (spaces.where(has_prefix("name", prefix)).join(org_pool, "organization_id", "left_semi")
+                  .select("id", "name", "organization_id").checkpoint(eager=True))
+    grants = None
+    for role in roles:
+        part = assign_roles(users, role, n, org_pool, space_pool, seed, prefix)
+        grants = part if grants is None else grants.unionByName(part)
+    return grants
+
+
 def assign_disjoint_org_roles(selected: DataFrame, user_id: int | Column) -> DataFrame:
     """One organization role per selected organization, cycling the four roles by id rank."""
     ranked = with_ordinal(selected.select("organization_id").distinct(), ["organization_id"], "_rank")

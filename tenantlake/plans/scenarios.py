@@ -26,6 +26,7 @@ from tenantlake.operators import purge
 from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.plans.seeding import START, conform
+from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.schemas import PLATFORM_TABLES, SCHEMAS
 from tenantlake.sources.snapshot import new_version, publish_version, read_snapshot_table, store_root
 from tenantlake.sources.tables import Tables
@@ -44,6 +45,7 @@ class Scenario:
     def __init__(self, spark: SparkSession, base: Tables, seed: int):
         self.spark = spark
         self.seed = seed
+        ensure_checkpoint_dir(spark)
         self.tables = {name: base[name] for name in PLATFORM_TABLES}
         self.user_id = self._regular_user()
 
@@ -128,8 +130,7 @@ def _roles(s: Scenario, scale: float) -> None:
     s.spaces(orgs, 1)
     selected = s.select(orgs, _n(10_000, scale))
     user = s.spark.range(1).select(F.lit(s.user_id).cast("bigint").alias("user_id"))
-    for role in ALL_ROLES:
-        s.add("role_grants", G.assign_roles(user, role, _n(10_000, scale), selected, s.tables["spaces"], s.seed))
+    s.add("role_grants", G.assign_all_roles(user, ALL_ROLES, _n(10_000, scale), selected, s.tables["spaces"], s.seed))
 
 
 def _security_groups(s: Scenario, scale: float) -> None:

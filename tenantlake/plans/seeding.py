@@ -19,6 +19,7 @@ from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, has_prefix
 from tenantlake.operators import generate as G
 from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
+from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.schemas import SCHEMAS
 from tenantlake.sources.snapshot import store_root, write_snapshot
 from tenantlake.sources.tables import Tables
@@ -155,11 +156,9 @@ def run_assign_roles(spark: SparkSession, root: str, n: int = 10, seed: int = SE
     """Give every test user each of the eight roles in ``n`` random selected organizations or test spaces."""
     t = Tables(spark, root)
     selected = working_selection(t["organizations"], seed)
-    users = _test_users(t["users"])
-    grants = None
-    for role in ALL_ROLES:
-        part = G.assign_roles(users, role, n, selected, t["spaces"], seed)
-        grants = part if grants is None else grants.unionByName(part)
+    ensure_checkpoint_dir(spark)
+    users = _test_users(t["users"]).checkpoint(eager=True)
+    grants = G.assign_all_roles(users, ALL_ROLES, n, selected, t["spaces"], seed)
     version = _publish(spark, root, "assign_roles", {"new_role_grants": grants})
     return spark.read.parquet(f"{version}/new_role_grants.parquet")
 
