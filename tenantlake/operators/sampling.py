@@ -17,9 +17,10 @@ from tenantlake.functions.hashing import hash_rank
 from tenantlake.functions.text import DEFAULT_PREFIX, has_prefix
 from tenantlake.operators.ordinal import with_ordinal
 
-# Above this many rows a sample is cut by dense ordinal instead of a
-# top-k heap held in every task.
-TOP_K_LIMIT = 100_000
+# Up to this many rows a sample is a top-k: every task keeps its best k and
+# one task merges them, which costs tasks x k rows in that task.  Above it the
+# sample is cut by a distributed dense ordinal, which gives the same rows.
+TOP_K_LIMIT = 1_000
 
 
 def sample_exact(df: DataFrame, k: int, seed: int, key: Sequence[str] | str = "id", salt: str = "sample",

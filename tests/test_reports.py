@@ -95,3 +95,11 @@ def test_sample_per_group_distinct_and_bounded(spark):
     assert big == 30 * 8
     empty_pool = pool.where("m < 0")
     assert sampling.sample_per_group(groups, "g", empty_pool, "m", 5, 3).count() == 0
+
+
+def test_top_k_and_ordinal_samples_agree(spark, sf_tiny, monkeypatch):
+    orgs = Tables(spark, sf_tiny)["organizations"].select("id", "name")
+    by_heap = sorted(r.id for r in sampling.sample_exact(orgs, 40, 7).collect())
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 5)
+    by_ordinal = sorted(r.id for r in sampling.sample_exact(orgs, 40, 7).collect())
+    assert by_heap == by_ordinal and len(by_heap) == 40
