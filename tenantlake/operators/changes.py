@@ -314,6 +314,48 @@ def create_apps_and_routes(t: Tables, calls: DataFrame | None = None) -> DataFra
         "domain_id"), (reason == "accepted").alias("accepted"), reason.alias("reason"), "started_at")
 
 
+def routes_per_org(t: Tables) -> DataFrame:
+    """(organization_id, routes_used): distinct routes in each organization's spaces.
+
+    Mappings repeat their route once per destination, so they are reduced to
+    distinct (route, space) pairs before the join to spaces.
+    """
+    routes = t["route_mappings"].select("route_guid", "space_id").distinct()
+    spaces = t["spaces"].select(F.col("id").alias("space_id"), "organization_id")
+    return (routes.join(spaces, "space_id").groupBy("organization_id")
+            .agg(F.count_distinct("route_guid").alias("routes_used")))
+
+
+def admit_routes(t: Tables, calls: DataFrame | None = None) -> DataFrame:
+    """(call_id, host, space_id, organization_id, accepted, reason) for captured route creations.
+
+    A creation whose space and domain resolve counts against the route quota
+    of the space's organization: the routes it already has plus the request's
+    rank among that organization's requests, in (started_at, call_id) order,
+    must stay within ``total_routes``; -1 means unlimited.
+    """
+    created = create_apps_and_routes(t, calls).where(F.col("kind") == "route")
+    spaces = t["spaces"].select(F.col("id").alias("space_id"), F.col("organization_id").alias("space_org"))
+    orgs = t["organizations"].select(F.col("id").alias("space_org"), F.lit(True).alias("_org_ok"),
+                                     F.col("quota_definition_id").alias("quota_id"))
+    quotas = t["quota_definitions"].select(F.col("id").alias("quota_id"), F.col("total_routes").alias("route_limit"))
+    resolved = (created.join(spaces, "space_id", "left").join(orgs, "space_org", "left").join(quotas, "quota_id", "left")
+                .withColumn("organization_id", F.when(F.col("_org_ok") & F.col("accepted"), F.col("space_org"))))
+    ranked = rank_within_groups(resolved.where(F.col("organization_id").isNotNull())
+                                .select("call_id", "started_at", "organization_id"),
+                                ["organization_id"], ["started_at", "call_id"], "rank")
+    out = (resolved.join(ranked.select("call_id", "rank"), "call_id", "left")
+           .join(routes_per_org(t), "organization_id", "left")
+           .withColumn("routes_used", F.coalesce("routes_used", F.lit(0))))
+    fits = (F.col("route_limit") == -1) | (F.col("routes_used") + F.col("rank") <= F.col("route_limit"))
+    reason = (F.when(~F.col("accepted"), F.col("reason"))
+              .when(F.col("organization_id").isNull(), F.lit("unknown_organization"))
+              .when(F.col("route_limit").isNull(), F.lit("no_quota"))
+              .when(fits, F.lit("accepted")).otherwise(F.lit("quota_exceeded")))
+    return out.select("call_id", F.col("name").alias("host"), "space_id", "organization_id",
+                      (reason == "accepted").alias("accepted"), reason.alias("reason"))
+
+
 def number_created(outcomes: DataFrame, kind: str, existing_max: int = 0) -> DataFrame:
     """Accepted rows of one kind with consecutive new ids in (started_at, call_id) order."""
     rows = outcomes.where((F.col("kind") == kind) & F.col("accepted"))

@@ -15,6 +15,7 @@ from tenantlake.sources.tables import Tables
 
 CASES = [
     (U.run_admit_service_keys, U.ADMIT_SERVICE_KEYS_SQL),
+    (U.run_route_quota_admission, U.ROUTE_QUOTA_ADMISSION_SQL),
     (U.run_create_apps_and_routes, U.CREATE_APPS_AND_ROUTES_SQL),
     (U.run_rename_security_groups, U.RENAME_SECURITY_GROUPS_SQL),
     (U.run_delete_resources, U.DELETE_RESOURCES_SQL),
@@ -184,3 +185,31 @@ def test_update_columns_sets_nulls_and_keeps_the_latest(spark):
     assert [tuple(r) for r in got] == [(1, "y", 12), (2, None, None), (3, "c", None)]
     only_quota = sorted(changes.update_columns(df, updates.where("seq = 2"), "id", ["quota"]).collect())
     assert [tuple(r) for r in only_quota] == [(1, "a", 12), (2, "b", 20), (3, "c", None)]
+
+
+def test_route_admission_follows_each_quota(spark, sf_tiny):
+    quotas = spark.createDataFrame([(901, 0), (902, 1), (903, -1)], "id bigint, total_routes bigint")
+    orgs = spark.createDataFrame([(801, 901), (802, 902), (803, 903), (804, None)],
+                                 "id bigint, quota_definition_id bigint")
+    spaces = spark.createDataFrame([(701, "s-1", 801), (702, "s-2", 802), (703, "s-3", 803), (704, "s-4", 804)],
+                                   "id bigint, guid string, organization_id bigint")
+    domains = spark.createDataFrame([(601, "d-1")], "id bigint, guid string")
+    existing = spark.createDataFrame([], "route_guid string, space_id bigint")
+
+    def create(call_id, space, domain="d-1"):
+        body = json.dumps({"host": f"h{call_id}", "relationships": {"space": {"data": {"guid": space}},
+                                                                   "domain": {"data": {"guid": domain}}}})
+        return (call_id, "POST", "/v3/routes", body)
+
+    # Made-up requests: the zero-route org, two requests against a limit of one, an unlimited org,
+    # an org without a quota, an unknown space and an unknown domain.
+    calls = spark.createDataFrame([create(1, "s-1"), create(2, "s-2"), create(3, "s-2"), create(4, "s-3"),
+                                   create(5, "s-3"), create(6, "s-4"), create(7, "nowhere"), create(8, "s-3", "none")],
+                                  "call_id bigint, method string, path string, request_body string")
+    calls = calls.withColumn("started_at", F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    merged = Tables(spark, sf_tiny, {
+        "quota_definitions": quotas, "organizations": orgs, "spaces": spaces, "domains": domains,
+        "route_mappings": existing.withColumn("app_guid", F.lit("a"))})
+    got = {r.call_id: r.reason for r in changes.admit_routes(merged, calls).collect()}
+    assert got == {1: "quota_exceeded", 2: "accepted", 3: "quota_exceeded", 4: "accepted", 5: "accepted",
+                   6: "no_quota", 7: "unknown_space", 8: "unknown_domain"}
