@@ -8,7 +8,7 @@ mean and standard deviation, fixed labels and units; null fields are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labels and units of a request-time measurement in a report.
@@ -80,3 +80,32 @@ def latency_percentiles(calls: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("suite", "experiment", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99")))
+
+
+# A run counts as slower when its mean request time exceeds the previous run's by more than this share.
+SLOWDOWN_SHARE = 0.2
+
+
+def latency_changes(calls: DataFrame, slowdown: float = SLOWDOWN_SHARE) -> DataFrame:
+    """Per suite, experiment and run: the mean request time against the previous run of the suite.
+
+    Calls are reduced to one row per (run, suite, experiment) first, so the
+    window that finds the previous run sees one row per run, never the calls.
+    Runs are ordered by their first call, then run id.  ``slower`` is true
+    when the mean grew by more than ``slowdown``; the first run of an
+    experiment has no previous run and a null ``slower``.
+    """
+    timed = calls.where(F.col("seconds").isNotNull())
+    means = timed.groupBy("run_id", "suite", "experiment").agg(F.avg("seconds").alias("mean_seconds"),
+                                                               F.count(F.lit(1)).alias("samples"))
+    starts = calls.groupBy("run_id", "suite").agg(F.min("started_at").alias("run_started_at"))
+    rows = means.join(starts, ["run_id", "suite"])
+    w = Window.partitionBy("suite", "experiment").orderBy("run_started_at", "run_id")
+    rows = (rows.withColumn("previous_run_id", F.lag("run_id").over(w))
+            .withColumn("previous_mean_seconds", F.lag("mean_seconds").over(w)))
+    change = F.when(F.col("previous_mean_seconds") > 0,
+                    F.col("mean_seconds") / F.col("previous_mean_seconds") - F.lit(1.0))
+    return rows.select("suite", "experiment", "run_id", "run_started_at", "samples", "mean_seconds",
+                       "previous_run_id", "previous_mean_seconds", change.alias("change"),
+                       F.when(F.col("previous_run_id").isNotNull(), F.coalesce(change > F.lit(slowdown), F.lit(False)))
+                       .alias("slower"))

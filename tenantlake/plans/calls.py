@@ -92,3 +92,23 @@ SELECT id, valid, json_extract_string(m, '$.request.name') AS request_name,
        CASE WHEN json_type(m, '$.request.instances') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract(m, '$.request.instances') AS BIGINT) END AS request_instances
 FROM q"""
+
+
+def run_latency_regression(spark: SparkSession, root: str) -> DataFrame:
+    """How each run's mean request time per experiment changed against the suite's previous run."""
+    return latency.latency_changes(Tables(spark, root)["api_calls"])
+
+
+LATENCY_REGRESSION_SQL = """
+WITH m AS (SELECT run_id, suite, experiment, avg(seconds) AS mean_seconds, count(*) AS samples
+           FROM api_calls WHERE seconds IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT run_id, suite, min(started_at) AS run_started_at FROM api_calls GROUP BY 1, 2),
+r AS (SELECT m.*, s.run_started_at,
+             lag(m.run_id) OVER (PARTITION BY m.suite, m.experiment ORDER BY s.run_started_at, m.run_id) AS prev_run,
+             lag(m.mean_seconds) OVER (PARTITION BY m.suite, m.experiment ORDER BY s.run_started_at, m.run_id) AS prev_mean
+      FROM m JOIN s USING (run_id, suite))
+SELECT suite, experiment, run_id, run_started_at, samples, mean_seconds, prev_run AS previous_run_id,
+       prev_mean AS previous_mean_seconds,
+       CASE WHEN prev_mean > 0 THEN mean_seconds / prev_mean - 1.0 END AS change,
+       CASE WHEN prev_run IS NOT NULL THEN coalesce(mean_seconds / prev_mean - 1.0 > 0.2, FALSE) END AS slower
+FROM r"""

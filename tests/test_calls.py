@@ -99,8 +99,9 @@ def test_flatten_created_matches_python(spark, request, which):
 
 @pytest.mark.parametrize("job,sql", [(C.run_response_check, C.RESPONSE_CHECK_SQL),
                                      (C.run_latency_report, C.LATENCY_REPORT_SQL),
+                                     (C.run_latency_regression, C.LATENCY_REGRESSION_SQL),
                                      (C.run_parse_event_metadata, C.PARSE_EVENT_METADATA_SQL)],
-                         ids=["response_check", "latency_report", "parse_event_metadata"])
+                         ids=["response_check", "latency_report", "latency_regression", "parse_event_metadata"])
 @pytest.mark.parametrize("which", ["sf_tiny", "odd"])
 def test_calls_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -151,3 +152,17 @@ def test_percentile_ranks_within_one_percent(spark, sf_small):
             hi = sum(1 for v in values if v <= est)
             target = q * r.n
             assert lo - 0.01 * r.n - 1 <= target <= hi + 0.01 * r.n + 1
+
+
+def test_latency_changes_compare_consecutive_runs(spark):
+    from tenantlake.operators import latency
+    rows = [  # (call_id, run_id, suite, experiment, started_at, seconds): made-up timings
+        (1, "r1", "orgs", "list", "2026-03-01 10:00:00", 1.0), (2, "r1", "orgs", "list", "2026-03-01 10:00:01", 3.0),
+        (3, "r2", "orgs", "list", "2026-03-02 10:00:00", 2.1), (4, "r3", "orgs", "list", "2026-03-03 10:00:00", 2.0),
+        (5, "r4", "orgs", "list", "2026-03-04 10:00:00", None), (6, "r5", "orgs", "list", "2026-03-05 10:00:00", 9.0)]
+    calls = spark.createDataFrame(rows, "call_id bigint, run_id string, suite string, experiment string, "
+                                        "started_at string, seconds double")
+    calls = calls.withColumn("started_at", calls["started_at"].cast("timestamp_ntz"))
+    got = {r.run_id: (r.previous_run_id, r.slower) for r in latency.latency_changes(calls).collect()}
+    # r4 timed out on every call, so it has no mean and r5 compares with r3.
+    assert got == {"r1": (None, None), "r2": ("r1", False), "r3": ("r2", False), "r5": ("r3", True)}
