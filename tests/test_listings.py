@@ -47,3 +47,43 @@ def test_pages_concatenate_to_whole_listing(spark, sf_tiny):
     longest = rows.groupBy("viewer_id").count().agg({"count": "max"}).first()[0]
     assert longest <= 39 * 7, "test pages must cover the longest listing"
     assert got == sorted((r.viewer_id, r.id) for r in whole)
+
+
+def test_visibility_edge_cases(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from tenantlake.operators import access
+    from tenantlake.plans.seeding import conform
+    from tenantlake.sources.tables import Tables
+
+    def table(name, rows, schema):
+        return conform(spark.createDataFrame(rows, schema), name, {"created_at": F.lit(None)})
+
+    orgs = table("organizations", [(10, "org-a", "perf-org-a"), (20, "org-b", "perf-org-b")],
+                 "id bigint, guid string, name string")
+    spaces = table("spaces", [(11, "space-a1", "perf-space-a1", 10), (21, "space-b1", "perf-space-b1", 20)],
+                   "id bigint, guid string, name string, organization_id bigint")
+    users = table("users", [(1, "u-1"), (2, "u-2"), (3, "u-3")], "id bigint, guid string")
+    roles = ["org_manager", "org_billing_manager", "org_auditor", "org_user"]
+    space_roles = ["space_manager", "space_developer", "space_supporter", "space_auditor"]
+    grants = table("role_grants",
+                   [(r, 2, 10, None) for r in roles] + [(r, 2, None, 11) for r in space_roles]
+                   + [("space_auditor", 3, None, 21)],
+                   "role string, user_id bigint, organization_id bigint, space_id bigint")
+    # One instance is owned by space a1 and also shared into b1 (and, oddly, into its own space).
+    instances = table("service_instances", [(100, "si-1", "perf-si-1", 11, 1, ["space-b1", "space-a1", "space-b1"])],
+                      "id bigint, guid string, name string, space_id bigint, service_plan_id bigint, "
+                      "shared_space_guids array<string>")
+    # One event names org a but space b1, and appears twice.
+    events = table("audit_events", [(500, "e-1", "app.create", "org-a", "space-b1")] * 2,
+                   "id bigint, guid string, type string, organization_guid string, space_guid string")
+    t = Tables(spark, sf_tiny, {"organizations": orgs, "spaces": spaces, "users": users, "role_grants": grants,
+                                "service_instances": instances, "audit_events": events})
+
+    def pairs(df):
+        return sorted((r.viewer_id, r.id) for r in df.select("viewer_id", "id").collect())
+
+    assert pairs(access.visible_orgs(t)) == [(2, 10)]
+    assert pairs(access.visible_spaces(t)) == [(2, 11), (3, 21)]
+    assert pairs(access.visible_service_instances(t)) == [(2, 100), (3, 100)]
+    assert pairs(access.visible_events(t)) == [(2, 500), (3, 500)]
