@@ -87,3 +87,15 @@ def test_visibility_edge_cases(spark, sf_tiny):
     assert pairs(access.visible_spaces(t)) == [(2, 11), (3, 21)]
     assert pairs(access.visible_service_instances(t)) == [(2, 100), (3, 100)]
     assert pairs(access.visible_events(t)) == [(2, 500), (3, 500)]
+
+
+def test_paging_edges(spark):
+    from tenantlake.operators.paging import page_per_group, totals_per_group
+    rows = spark.createDataFrame([(1, i, 100 - i // 3) for i in range(10)], "viewer_id bigint, id bigint, ts bigint")
+    order = [rows["ts"].desc(), rows["id"].asc()]
+    pages = [sorted(r.id for r in page_per_group(rows, ["viewer_id"], order, p, 5).collect()) for p in (1, 2, 3)]
+    # Ten rows are exactly two full pages; equal timestamps are ordered by id; page three is empty.
+    assert pages == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], []]
+    totals = totals_per_group(rows, ["viewer_id"], "id", 5).collect()
+    assert [(r.total_results, r.total_pages) for r in totals] == [(10, 2)]
+    assert totals_per_group(rows.limit(0), ["viewer_id"], "id", 5).count() == 0

@@ -213,3 +213,24 @@ def test_route_admission_follows_each_quota(spark, sf_tiny):
     got = {r.call_id: r.reason for r in changes.admit_routes(merged, calls).collect()}
     assert got == {1: "quota_exceeded", 2: "accepted", 3: "quota_exceeded", 4: "accepted", 5: "accepted",
                    6: "no_quota", 7: "unknown_space", 8: "unknown_domain"}
+
+
+def test_null_names_survive_a_purge(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    nameless = t["organizations"].limit(1).withColumn("name", F.lit(None).cast("string")).withColumn("id", F.lit(-7))
+    out = purge.purge_perf_data(t.replace(organizations=t["organizations"].unionByName(nameless)))
+    assert out["organizations"].where(F.col("id") == -7).count() == 1
+
+
+def test_replace_with_an_empty_list_clears_the_route(spark, sf_tiny):
+    mappings = Tables(spark, sf_tiny)["route_mappings"]
+    route = mappings.select("route_guid").orderBy("route_guid").first().route_guid
+    # A made-up captured request that replaces the route's destinations with none.
+    calls = spark.createDataFrame([(1, "PATCH", f"/v3/routes/{route}/destinations", '{"destinations": []}', 0)],
+                                  "call_id bigint, method string, path string, request_body string, exit_code int")
+    calls = calls.withColumn("started_at", F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    pairs, next_mappings, rejects = changes.apply_destination_changes(mappings, calls)
+    assert rejects.count() == 0
+    assert next_mappings.where(F.col("route_guid") == route).count() == 0
+    others = mappings.where(F.col("route_guid") != route).select("route_guid", "app_guid").distinct().count()
+    assert pairs.count() == others
