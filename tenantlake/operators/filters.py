@@ -95,9 +95,17 @@ def events_by_target(events: DataFrame, targets: Keys) -> DataFrame:
 
 
 def events_after(events: DataFrame, instant: str, types: Keys = None) -> DataFrame:
-    """Distinct events of the listed types with ``timestamp`` strictly after ``instant`` (UTC)."""
+    """Distinct events of the listed types with ``timestamp`` strictly after ``instant`` (UTC).
+
+    On an audit table partitioned by ``event_date`` (as the streaming ingest
+    writes it), the same bound on the date prunes every earlier partition
+    before any file is opened.
+    """
     bound = F.lit(instant).cast("timestamp_ntz")
-    recent = match_keys(events.where(F.col("timestamp") > bound), "type", types)
+    recent = events.where(F.col("timestamp") > bound)
+    if "event_date" in events.columns:
+        recent = recent.where(F.col("event_date") >= F.to_date(bound))
+    recent = match_keys(recent, "type", types)
     return distinct_events(recent, "type", "timestamp", "created_at")
 
 

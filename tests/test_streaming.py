@@ -59,3 +59,17 @@ def test_replayed_batch_adds_nothing(spark, sf_tiny, tmp_path):
     audit.store_new_events(batch, table)
     stored = audit.read_stored_events(spark, table)
     assert stored.count() == batch.select("id").distinct().count()
+
+
+def test_time_filter_prunes_date_partitions_of_the_ingested_table(spark, sf_tiny, tmp_path):
+    from tenantlake.operators import filters
+    table = str(tmp_path / "events")
+    batch = spark.read.schema(SCHEMAS["audit_events"]).parquet(f"{sf_tiny}/audit_events.parquet")
+    audit.store_new_events(batch, table)
+    stored = audit.read_stored_events(spark, table)
+    instant = "2026-05-01 12:00:00"
+    got = filters.events_after(stored, instant)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
+    want = filters.events_after(batch, instant)
+    assert sorted(got.collect()) == sorted(want.collect())
