@@ -321,6 +321,9 @@ def generate_service_instances(spaces: DataFrame, plans: DataFrame, instances: D
     if n_spaces is not None:
         grid_spaces = grid_spaces.where(F.col("_s") < n_spaces)
     n_s = count_rows(grid_spaces)
+    if n_plans > BROADCAST_ROWS:
+        raise ValueError(f"the plan side of the grid is broadcast, so n_plans must stay within {BROADCAST_ROWS}")
+    # At most n_plans ids: the plan side of the grid is a parameter-sized list.
     first_plans = (plans.where(has_prefix("name", prefix)).select(F.col("id").alias("service_plan_id"))
                    .orderBy("service_plan_id").limit(max(n_plans, 0)).collect())
     plan_ids = [r.service_plan_id for r in first_plans]
