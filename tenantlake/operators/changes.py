@@ -90,6 +90,10 @@ def admit_service_keys(t: Tables, calls: DataFrame | None = None) -> DataFrame:
     resolved = (req.join(instances.dropDuplicates(["service_instance_guid"]), "service_instance_guid", "left")
                 .join(spaces, "space_id", "left").join(orgs, "space_org", "left").join(quotas, "quota_id", "left")
                 .withColumn("organization_id", F.when(F.col("_org_ok"), F.col("space_org"))))
+    # The resolved requests are sized by the request batch; materializing them once spares the ranking's
+    # sampling, numbering and final join from resolving them again.
+    ensure_checkpoint_dir(resolved.sparkSession)
+    resolved = resolved.checkpoint(eager=True)
     known = resolved.where(F.col("organization_id").isNotNull())
     ranked = rank_within_groups(known.select("call_id", "started_at", "organization_id"), ["organization_id"],
                                 ["started_at", "call_id"], "rank")
@@ -341,6 +345,8 @@ def admit_routes(t: Tables, calls: DataFrame | None = None) -> DataFrame:
     quotas = t["quota_definitions"].select(F.col("id").alias("quota_id"), F.col("total_routes").alias("route_limit"))
     resolved = (created.join(spaces, "space_id", "left").join(orgs, "space_org", "left").join(quotas, "quota_id", "left")
                 .withColumn("organization_id", F.when(F.col("_org_ok") & F.col("accepted"), F.col("space_org"))))
+    ensure_checkpoint_dir(resolved.sparkSession)
+    resolved = resolved.checkpoint(eager=True)
     ranked = rank_within_groups(resolved.where(F.col("organization_id").isNotNull())
                                 .select("call_id", "started_at", "organization_id"),
                                 ["organization_id"], ["started_at", "call_id"], "rank")
