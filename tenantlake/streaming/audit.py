@@ -21,6 +21,7 @@ the same checkpoint folder therefore neither loses nor repeats a row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +65,24 @@ def _stored_or_none(spark: SparkSession, table: str) -> DataFrame | None:
 def store_new_events(batch: DataFrame, table: str) -> list:
     """Append the batch's events not yet in ``table``; return the dates the batch touches."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["id"]).withColumn("event_date", F.to_date("timestamp"))
-    # One value per calendar day in the batch, so the list stays small however large the batch.
-    dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
-    if not dates:
-        return []
-    stored = _stored_or_none(spark, table)
-    if stored is not None:
-        stored = stored.where(F.col("event_date").isin(dates)).select("event_date", "id")
-        rows = rows.join(stored, ["event_date", "id"], "left_anti")
-    rows.select(*STORED_SCHEMA.fieldNames()).write.mode("append").partitionBy("event_date").parquet(table)
-    return dates
+    # The batch is read for its dates and again for the write; keeping it for the batch's duration reads
+    # the source once.  Lost blocks are recomputed from the batch's files.
+    rows = batch.dropDuplicates(["id"]).withColumn("event_date", F.to_date("timestamp")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One value per calendar day in the batch, so the list stays small however large the batch.
+        dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        if not dates:
+            return []
+        new = rows
+        stored = _stored_or_none(spark, table)
+        if stored is not None:
+            stored = stored.where(F.col("event_date").isin(dates)).select("event_date", "id")
+            new = rows.join(stored, ["event_date", "id"], "left_anti")
+        new.select(*STORED_SCHEMA.fieldNames()).write.mode("append").partitionBy("event_date").parquet(table)
+        return dates
+    finally:
+        rows.unpersist()
 
 
 def hourly_type_counts(events: DataFrame) -> DataFrame:
