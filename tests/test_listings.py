@@ -99,3 +99,22 @@ def test_paging_edges(spark):
     totals = totals_per_group(rows, ["viewer_id"], "id", 5).collect()
     assert [(r.total_results, r.total_pages) for r in totals] == [(10, 2)]
     assert totals_per_group(rows.limit(0), ["viewer_id"], "id", 5).count() == 0
+
+
+def test_a_new_grant_never_hides_a_row(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from tenantlake.operators import access
+    from tenantlake.sources.tables import Tables
+    t = Tables(spark, sf_tiny)
+    grants = t["role_grants"]
+    user = grants.agg(F.min("user_id")).first()[0]
+    org = t["organizations"].agg(F.max("id")).first()[0]
+    space = t["spaces"].agg(F.max("id")).first()[0]
+    extra = spark.createDataFrame([("org_auditor", user, org, None), ("space_developer", user, None, space)],
+                                  "role string, user_id bigint, organization_id bigint, space_id bigint")
+    more = t.replace(role_grants=grants.unionByName(extra.withColumn("created_at", F.lit(None).cast("timestamp_ntz"))))
+    for view in (access.visible_orgs, access.visible_spaces, access.visible_events, access.visible_service_instances):
+        before = view(t).select("viewer_id", "id")
+        after = view(more).select("viewer_id", "id")
+        assert before.exceptAll(after).count() == 0, view.__name__
