@@ -33,8 +33,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, checked by decoding them again."""
-    ranks = byte_pairs.rank_file()
-    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    coded = byte_pairs.encode_texts(docs, byte_pairs.rank_file())
     same = F.col("__bytes") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", F.col("__ids").alias("ids"), F.size("__ids").alias("n_tokens"),
                         same.alias("decodes"))

@@ -19,9 +19,8 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def run_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
-    ranks = byte_pairs.rank_file()
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    coded = byte_pairs.encode_texts(docs, byte_pairs.rank_file())
     return coded.select("doc_id", F.size("__ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("__ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("__bytes", 256).alias("decoded_sha256"))
