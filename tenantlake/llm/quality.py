@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 SPACES, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 
@@ -92,7 +91,7 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     words lie in repeated three-word windows; null and empty texts therefore
     fail.  The others stay if their probability reaches ``threshold``.
     """
-    text_features = F.pandas_udf(batch_features, FEATURES, PandasUDFType.SCALAR_ITER)
+    text_features = F.pandas_udf(batch_features, FEATURES)
     # The row's own columns stay inside a struct, so that none can clash with the counts.
     counted = (docs.select(F.struct(*docs.columns).alias("__row"), text_features("text").alias("__f"))
                .select("__row", "__f.*").withColumn("votes", votes()))

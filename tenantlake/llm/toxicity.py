@@ -164,4 +164,4 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
         for texts in batches:
             yield pd.Series([shared.value.probability(t) for t in texts], dtype=float)
 
-    return docs.withColumn("__toxicity", F.pandas_udf(probability, "double", F.PandasUDFType.SCALAR_ITER)("text"))
+    return docs.withColumn("__toxicity", F.pandas_udf(probability, "double")("text"))
