@@ -21,7 +21,7 @@ from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.schemas import SCHEMAS
-from tenantlake.sources.snapshot import store_root, write_snapshot
+from tenantlake.sources.snapshot import Added, store_root, write_snapshot
 from tenantlake.sources.tables import Tables
 
 SEED = 42
@@ -45,8 +45,8 @@ def conform(df: DataFrame, name: str, defaults: dict | None = None) -> DataFrame
     return df.select(*cols)
 
 
-def _publish(spark: SparkSession, root: str, job: str, tables: dict[str, DataFrame]) -> str:
-    return write_snapshot(spark, f"{store_root(spark, root)}/{job}", tables)
+def _publish(spark: SparkSession, root: str, job: str, tables: dict[str, DataFrame | Added]) -> str:
+    return write_snapshot(spark, f"{store_root(spark, root)}/{job}", tables, parent=root)
 
 
 def _stamp() -> F.Column:
@@ -91,7 +91,7 @@ def run_generate_orgs(spark: SparkSession, root: str, n: int | None = None, seed
     new = G.generate_orgs(spark, orgs, count, seed)
     full = conform(new, "organizations", {"status": F.lit("active"), "visible_plan_ids": F.array().cast("array<bigint>"),
                                           "created_at": _stamp(), "updated_at": _stamp()})
-    version = _publish(spark, root, "generate_orgs", {"organizations": orgs.unionByName(full),
+    version = _publish(spark, root, "generate_orgs", {"organizations": Added(full),
                                                      "new_organizations": new})
     return spark.read.parquet(f"{version}/new_organizations.parquet")
 
@@ -113,7 +113,7 @@ def run_generate_spaces(spark: SparkSession, root: str, per_org: int = 2, seed:
                                       "created_at": _stamp()})
     labels = stored.select(F.col("guid").alias("resource_guid"), F.col("label_key").alias("key_name"),
                            F.col("label_value").alias("value"))
-    _publish(spark, root, "generate_spaces_tables", {"spaces": t["spaces"].unionByName(full), "space_labels": labels})
+    _publish(spark, root, "generate_spaces_tables", {"spaces": Added(full), "space_labels": labels})
     return stored
 
 
@@ -228,7 +228,7 @@ def run_generate_users_with_roles(spark: SparkSession, root: str, n: int | None
     full_users = conform(new_users, "users", {"created_at": _stamp()})
     full_grants = conform(grants, "role_grants", {"created_at": _stamp()})
     version = _publish(spark, root, "users_with_roles", {
-        "users": users.unionByName(full_users), "role_grants": t["role_grants"].unionByName(full_grants),
+        "users": Added(full_users), "role_grants": Added(full_grants),
         "new_grants": grants.select("user_guid", "role", "organization_id", "space_id")})
     return spark.read.parquet(f"{version}/new_grants.parquet")
 
@@ -262,7 +262,7 @@ def run_generate_domains(spark: SparkSession, root: str, n_shared: int = 100, n_
     stored = spark.read.parquet(f"{version}/new_domains.parquet")
     full = conform(stored, "domains", {"internal": F.lit(False), "created_at": _stamp(),
                                        "annotations": F.array().cast(SCHEMAS["domains"]["annotations"].dataType)})
-    _publish(spark, root, "generate_domains_tables", {"domains": t["domains"].unionByName(full)})
+    _publish(spark, root, "generate_domains_tables", {"domains": Added(full)})
     return stored
 
 
@@ -318,7 +318,7 @@ def run_generate_service_catalog(spark: SparkSession, root: str, n_services: int
     plans, visibility = G.generate_service_catalog(spark, selected, n_services, "perf-broker", n_plans, public,
                                                    n_orgs, padded, first_service_id=first_plan,
                                                    first_plan_id=first_plan, seed=seed)
-    version = _publish(spark, root, "service_catalog", {"service_plans": plans_t.unionByName(plans),
+    version = _publish(spark, root, "service_catalog", {"service_plans": Added(plans),
                                                        "plan_visibility": visibility})
     return spark.read.parquet(f"{version}/plan_visibility.parquet")
 
@@ -355,7 +355,7 @@ def run_generate_service_instances(spark: SparkSession, root: str, n_plans: int
     full = conform(stored, "service_instances", {"shared_space_guids": shared, "created_at": _stamp(),
                                                  "updated_at": _stamp()})
     _publish(spark, root, "generate_service_instances_tables",
-             {"service_instances": t["service_instances"].unionByName(full)})
+             {"service_instances": Added(full)})
     return stored.select("id", "guid", "space_id", "service_plan_id", "shared_space_id")
 
 
@@ -384,7 +384,7 @@ def run_generate_service_keys(spark: SparkSession, root: str, per_instance: int
     version = _publish(spark, root, "generate_service_keys", {"new_keys": new})
     stored = spark.read.parquet(f"{version}/new_keys.parquet")
     _publish(spark, root, "generate_service_keys_tables",
-             {"service_keys": t["service_keys"].unionByName(conform(stored, "service_keys", {"created_at": _stamp()}))})
+             {"service_keys": Added(conform(stored, "service_keys", {"created_at": _stamp()}))})
     return stored
 
 
@@ -457,7 +457,7 @@ def run_generate_routes(spark: SparkSession, root: str, n: int | None = None, se
         tables["quota_definitions"] = G.unlimited_routes_for_org(t["quota_definitions"], t["organizations"],
                                                                  org.org_name)
     full = conform(routes.withColumn("guid", F.col("route_guid")), "route_mappings", {"created_at": _stamp()})
-    tables["route_mappings"] = mappings.unionByName(full)
+    tables["route_mappings"] = Added(full)
     version = _publish(spark, root, "generate_routes", tables)
     return spark.read.parquet(f"{version}/new_route_mappings.parquet")
 
@@ -482,7 +482,7 @@ def run_distribute_quotas(spark: SparkSession, root: str, n: int = 50, seed: int
     moved = update_columns(orgs, stored.select(F.col("organization_id").alias("id"), "quota_definition_id"), "id",
                            ["quota_definition_id"])
     _publish(spark, root, "distribute_quotas_tables", {
-        "quota_definitions": t["quota_definitions"].unionByName(conform(new_quotas, "quota_definitions",
+        "quota_definitions": Added(conform(new_quotas, "quota_definitions",
                                                                         {"created_at": _stamp()})),
         "organizations": moved.select(*orgs.columns)})
     return stored.select("organization_id", "quota_rank")

@@ -1,10 +1,14 @@
 """Versioned snapshots on shared storage.
 
-Parquet tables cannot be updated in place, so every change job writes the
-next version of its tables into a new folder and only then moves a small
-pointer to it.  A version is published only after all its tables and its
-manifest are written, so a reader sees either the old snapshot or the whole
-new one, and a job that dies half way leaves the previous version current.
+Parquet tables cannot be updated in place, so every change job publishes a new
+version: a folder with a manifest that lists, for each table, the folders that
+hold its rows.  A job writes only what it changes.  New rows become one more
+folder of their table, and untouched tables keep the folders of the snapshot the
+job read, so an append costs its new rows only.  A version folder is itself a
+snapshot, and the next job can read it like any other.
+
+Publishing adds a small numbered file and never overwrites one.  A job that dies
+half way leaves the previous version current and readable.
 """
 
 from __future__ import annotations
@@ -12,12 +16,21 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.session import checkpoint_root
-from tenantlake.sources.schemas import SCHEMAS
+from tenantlake.sources.schemas import PLATFORM_TABLES, SCHEMAS
+
+
+@dataclass
+class Added:
+    """Rows to add to a table of the snapshot that a new version builds on."""
+
+    rows: DataFrame
 
 
 def store_root(spark: SparkSession, source_root: str) -> str:
@@ -26,17 +39,19 @@ def store_root(spark: SparkSession, source_root: str) -> str:
     return f"{checkpoint_root(spark)}/tenantlake/store/{digest}"
 
 
-def _write_pointer(spark: SparkSession, folder: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{folder}/_current")
+def _read_json(spark: SparkSession, path: str) -> list[dict]:
+    """The objects in the text files under ``path``; none if there is no such path."""
+    try:
+        rows = spark.read.text(path).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [json.loads(r.value) for r in rows]
 
 
-def _read_pointer(spark: SparkSession, folder: str) -> dict | None:
-    try:
-        rows = spark.read.text(f"{folder}/_current").collect()
-    except Exception:
-        return None
-    return json.loads(rows[0].value) if rows else None
+def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
+    spark.createDataFrame([(json.dumps(payload),)], "value string").coalesce(1).write.text(path)
 
 
 def new_version(folder: str) -> str:
@@ -44,38 +59,56 @@ def new_version(folder: str) -> str:
     return f"{folder}/v-{uuid.uuid4().hex}"
 
 
-def publish_version(spark: SparkSession, folder: str, version: str, names: list[str]) -> None:
-    """Write the manifest of a fully written version, then point ``folder`` at it."""
-    manifest = {"tables": sorted(names)}
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(f"{version}/_manifest")
-    _write_pointer(spark, folder, {"version": version})
+def table_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that hold a table's rows, in a published version or a plain snapshot folder."""
+    root = root.rstrip("/")
+    manifest = _read_json(spark, f"{root}/_manifest") if root.rpartition("/")[2].startswith("v-") else []
+    return manifest[0]["tables"].get(name, []) if manifest else [f"{root}/{name}.parquet"]
+
+
+def publish_version(spark: SparkSession, folder: str, version: str, names: list[str],
+                    paths: dict[str, list[str]] | None = None) -> None:
+    """Write the manifest of a fully written version, then make it the current one of ``folder``.
+
+    Tables lie in the version's own folder unless ``paths`` says otherwise.
+    """
+    tables = {name: [f"{version}/{name}.parquet"] for name in names} | (paths or {})
+    _write_json(spark, f"{version}/_manifest", {"tables": tables})
+    number = max((p["number"] for p in _read_json(spark, f"{folder}/_published/*")), default=0) + 1
+    _write_json(spark, f"{folder}/_published/{number:08d}-{uuid.uuid4().hex}", {"number": number, "version": version})
+
 
+def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame | Added], parent: str | None = None) -> str:
+    """Write ``tables`` as a new version under ``folder`` and publish it; return the version folder.
 
-def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
-                   partition_by: dict[str, list[str]] | None = None) -> str:
-    """Write every table as a new version under ``folder`` and publish it; return the version folder."""
+    A DataFrame replaces its table and :class:`Added` rows join those in the
+    snapshot ``parent``, whose other platform tables the version keeps.
+    """
     version = new_version(folder)
+    paths = {name: table_paths(spark, parent, name) for name in PLATFORM_TABLES} if parent else {}
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{version}/{name}.parquet")
-    publish_version(spark, folder, version, list(tables))
+        path = f"{version}/{name}.parquet"
+        if isinstance(df, Added):
+            df.rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name])).write.parquet(path)
+            paths[name] = [*paths[name], path]
+        else:
+            df.write.parquet(path)
+            paths[name] = [path]
+    publish_version(spark, folder, version, [], paths)
     return version
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
-    pointer = _read_pointer(spark, folder)
-    return None if pointer is None else pointer["version"]
+    published = _read_json(spark, f"{folder}/_published/*")
+    return max(published, key=lambda p: (p["number"], p["version"]))["version"] if published else None
 
 
 def read_snapshot_table(spark: SparkSession, version: str, name: str) -> DataFrame:
-    """One table of a published version, with its declared schema when it is a platform table."""
+    """One table of a version, with its declared schema when it is a platform table."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(f"{version}/{name}.parquet")
+    return reader.parquet(*table_paths(spark, version, name))
 
 
 def publish_table(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:

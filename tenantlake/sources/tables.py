@@ -6,11 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tenantlake.sources.schemas import SCHEMAS
-
-
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+from tenantlake.sources.snapshot import read_snapshot_table
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None,
@@ -20,7 +16,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
     The filter and the projection, here or in any later ``where`` and
     ``select``, reach the Parquet scan as pushed filters and read schema.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = read_snapshot_table(spark, root, name)
     if where is not None:
         df = df.where(where)
     if columns is not None:
