@@ -67,6 +67,8 @@ def is_json_object(text: Column) -> Column:
     """True when the text parses as one complete JSON object.
 
     ``json_object_keys`` returns NULL for malformed or non-object text and an
-    array (possibly empty) for a valid object.
+    array (possibly empty) for a valid object.  It stops reading where the first
+    object ends, so the text must also count as one element of an array.
     """
-    return F.call_function("json_object_keys", text).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.call_function("json_object_keys", text).isNotNull() & F.coalesce(alone, F.lit(False))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlake.operators.paging import top_per_group
 from tenantlake.operators.roles import all_roles, readable_orgs, readable_spaces
 from tenantlake.sources.tables import Tables
 
@@ -176,3 +177,31 @@ def visible_roles(t: Tables) -> DataFrame:
     by_space = _spaces(t).join(space_grants, "space_id")
     cols = ["viewer_id", "role", "user_id", "organization_id", "space_id"]
     return by_org.select(*cols).unionByName(by_space.select(*cols))
+
+
+def newest_visible_events(t: Tables, k: int) -> DataFrame:
+    """(viewer_id, id, type, timestamp, rank, total_results): every user's ``k`` newest readable events.
+
+    A user's newest events are among the newest ``k`` of the organizations and
+    spaces that user can read, so only those meet the viewers, never all pairs
+    of viewer and event.  Totals add up event counts: those of readable
+    organizations and of readable spaces, less those counted by both.
+    """
+    newest = [F.col("timestamp").desc(), F.col("id").desc()]
+    events = distinct_events(t["audit_events"], "organization_guid", "space_guid", "type", "timestamp")
+    orgs = _orgs(t).join(t["organizations"].select(F.col("id").alias("organization_id"),
+                                                   F.col("guid").alias("organization_guid")), "organization_id")
+    spaces = _spaces(t).join(t["spaces"].select(F.col("id").alias("space_id"), F.col("guid").alias("space_guid")), "space_id")
+    sides = [(orgs.select("viewer_id", "organization_guid").distinct(), "organization_guid"),
+             (spaces.select("viewer_id", "space_guid").distinct(), "space_guid")]
+    counts = events.groupBy("organization_guid", "space_guid").agg(F.count(F.lit(1)).alias("n"))
+    pages, sums = [], []
+    for viewers, key in sides:
+        top = top_per_group(events.where(F.col(key).isNotNull()), [key], newest, k, "_newest")
+        pages.append(viewers.join(top, key).select("viewer_id", "id", "type", "timestamp"))
+        sums.append(viewers.join(counts.groupBy(key).agg(F.sum("n").alias("n")), key).select("viewer_id", "n"))
+    both = sides[1][0].join(counts, "space_guid").join(sides[0][0], ["viewer_id", "organization_guid"])
+    totals = (sums[0].unionByName(sums[1]).unionByName(both.select("viewer_id", (-F.col("n")).alias("n")))
+              .groupBy("viewer_id").agg(F.sum("n").alias("total_results")))
+    page = top_per_group(pages[0].unionByName(pages[1]).dropDuplicates(["viewer_id", "id"]), ["viewer_id"], newest, k)
+    return page.join(totals, "viewer_id")

@@ -118,9 +118,8 @@ def append_with_ids(table: DataFrame, rows: DataFrame, seq: str = "seq", id_col:
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max")).first()["_max"]
     base = max(int(top), 0)
     others = [c for c in rows.columns if c != seq]
-    numbered = with_ordinal(rows.withColumn("_tie", F.to_json(F.struct(*others)) if others else F.lit("")),
-                            [seq, "_tie"], "_ord")
-    return numbered.withColumn(id_col, F.col("_ord") + F.lit(base + 1)).drop("_ord", "_tie")
+    numbered = with_ordinal(rows, [seq, *others], "_ord")
+    return numbered.withColumn(id_col, F.col("_ord") + F.lit(base + 1)).drop("_ord")
 
 
 def accepted_key_rows(admitted: DataFrame, keys: DataFrame, seed: int = SEED) -> DataFrame:

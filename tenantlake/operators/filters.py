@@ -143,12 +143,16 @@ def _pair_with(small_keys: DataFrame, other: DataFrame) -> DataFrame:
     return other.crossJoin(small_keys)
 
 
-def org_domains(t: Tables, org_guids: Keys) -> DataFrame:
+def org_domains(t: Tables, org_guids: Keys, viewer_id: int | None = None) -> DataFrame:
     """(organization_guid, domain_id, domain_name, shared) for each listed existing organization:
-    its private domains plus every shared domain."""
+    its private domains plus every shared domain.  With a viewer, organizations that user cannot
+    read give no rows."""
     orgs = match_keys(t["organizations"].select(F.col("id").alias("organization_id"),
                                                 F.col("guid").alias("organization_guid")), "organization_guid", org_guids)
     orgs = orgs.distinct()
+    readable = _viewer_orgs(t, viewer_id)
+    if readable is not None:
+        orgs = orgs.join(readable, "organization_id", "left_semi")
     d = t["domains"].select(F.col("id").alias("domain_id"), F.col("name").alias("domain_name"),
                             F.col("owning_organization_id").alias("organization_id"))
     private = (d.where(F.col("organization_id").isNotNull()).join(orgs, "organization_id")

@@ -57,9 +57,9 @@ def report_documents(stats: DataFrame, started: DataFrame | None = None) -> Data
         docs = docs.join(started, ["run_id", "suite"], "left")
     else:
         docs = docs.withColumn("timestamp", F.lit(None).cast("bigint"))
-    return docs.select("run_id", "suite", "measurements", F.lit(None).cast("string").alias("cfDeploymentVersion"),
-                       "timestamp", F.lit(None).cast("string").alias("capiVersion"),
-                       F.lit(None).cast("string").alias("ccdbVersion"))
+    return docs.select("run_id", "suite", "measurements", F.lit(None).cast("string").alias("deployment_version"),
+                       "timestamp", F.lit(None).cast("string").alias("api_version"),
+                       F.lit(None).cast("string").alias("database_version"))
 
 
 def run_start_times(calls: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def run_start_times(calls: DataFrame) -> DataFrame:
 
 
 def write_reports(docs: DataFrame, folder: str) -> None:
-    """Write the documents as JSON, one folder per suite, keeping null fields."""
-    (docs.repartition("suite", "run_id").write.mode("errorifexists").option("ignoreNullFields", "false")
-     .partitionBy("suite").json(folder))
+    """Write each run's document to a JSON file of its own, in a folder per suite and run, keeping null fields."""
+    (docs.withColumn("run", F.col("run_id")).repartition("suite", "run").write.mode("errorifexists")
+     .option("ignoreNullFields", "false").partitionBy("suite", "run").json(folder))
 
 
 def latency_percentiles(calls: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -109,3 +109,42 @@ def latency_changes(calls: DataFrame, slowdown: float = SLOWDOWN_SHARE) -> DataF
                        "previous_run_id", "previous_mean_seconds", change.alias("change"),
                        F.when(F.col("previous_run_id").isNotNull(), F.coalesce(change > F.lit(slowdown), F.lit(False)))
                        .alias("slower"))
+
+
+def tail_latency_changes(calls: DataFrame, slowdown: float = SLOWDOWN_SHARE, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per run, suite and experiment: the 95th and 99th percentile request time against the suite's previous run.
+
+    The previous run is the one that started just before in the suite, whether or not it has the experiment.
+    """
+    q = F.percentile_approx("seconds", [0.95, 0.99], accuracy)
+    tails = (calls.where(F.col("seconds").isNotNull()).groupBy("run_id", "suite", "experiment")
+             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+             .select("run_id", "suite", "experiment", "n", F.col("_q")[0].alias("p95"), F.col("_q")[1].alias("p99")))
+    # One row per run and suite reaches the window, never the calls.
+    started = Window.partitionBy("suite").orderBy("started", "run_id")
+    runs = (calls.groupBy("run_id", "suite").agg(F.min("started_at").alias("started"))
+            .select("run_id", "suite", F.lag("run_id").over(started).alias("previous_run_id")))
+    before = tails.select(F.col("run_id").alias("previous_run_id"), "suite", "experiment",
+                          F.col("p95").alias("previous_p95"), F.col("p99").alias("previous_p99"))
+    rows = tails.join(runs, ["run_id", "suite"]).join(before, ["previous_run_id", "suite", "experiment"], "left")
+    return rows.select("run_id", "suite", "experiment", "n", "p95", "p99", "previous_run_id", "previous_p95", "previous_p99",
+                       *((F.col(p) > (1 + slowdown) * F.col(f"previous_{p}")).alias(f"{p}_slower") for p in ("p95", "p99")))
+
+
+GUID_SEGMENT = "(?i)(?<![^/])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![^/])"
+
+
+def slow_calls(calls: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Calls that timed out or took over ``deviations`` standard deviations longer than their endpoint's mean.
+
+    An endpoint is a method and a path without its query, where every guid segment counts as the same.
+    """
+    endpoint = F.regexp_replace(F.substring_index("path", "?", 1), GUID_SEGMENT, ":guid")
+    known = calls.select("call_id", "run_id", "method", endpoint.alias("endpoint"), "seconds",
+                         (F.col("exit_code") == 28).alias("timed_out"))
+    usual = known.groupBy("method", "endpoint").agg(
+        F.count("seconds").alias("endpoint_calls"), F.avg("seconds").alias("endpoint_mean_seconds"),
+        F.stddev_pop("seconds").alias("_spread"))
+    slow = F.col("seconds") > F.col("endpoint_mean_seconds") + deviations * F.col("_spread")
+    return known.join(usual, ["method", "endpoint"]).where(F.col("timed_out") | slow).select(
+        "call_id", "run_id", "method", "endpoint", "seconds", "timed_out", "endpoint_calls", "endpoint_mean_seconds")

@@ -57,10 +57,3 @@ def readable_spaces(role_grants: DataFrame, users: DataFrame, spaces: DataFrame,
              .select(F.col("user_id").alias("viewer_id"), "space_id").distinct())
     pairs = pairs.join(users.select(F.col("id").alias("viewer_id")), "viewer_id", "left_semi")
     return pairs.join(spaces.select(F.col("id").alias("space_id")), "space_id", "left_semi")
-
-
-def restrict_viewers(pairs: DataFrame, viewer_id: int | None) -> DataFrame:
-    """Keep one viewer's pairs; ``None`` keeps every viewer."""
-    if viewer_id is None:
-        return pairs
-    return pairs.where(F.col("viewer_id") == F.lit(viewer_id))

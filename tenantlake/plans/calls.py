@@ -112,3 +112,24 @@ SELECT suite, experiment, run_id, run_started_at, samples, mean_seconds, prev_ru
        CASE WHEN prev_mean > 0 THEN mean_seconds / prev_mean - 1.0 END AS change,
        CASE WHEN prev_run IS NOT NULL THEN coalesce(mean_seconds / prev_mean - 1.0 > 0.2, FALSE) END AS slower
 FROM r"""
+
+
+def run_latency_regression_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How each run's 95th and 99th percentile request time changed against the suite's previous run."""
+    return latency.tail_latency_changes(Tables(spark, root)["api_calls"])
+
+
+def run_slow_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Calls that timed out or took far longer than usual for their endpoint."""
+    return latency.slow_calls(Tables(spark, root)["api_calls"])
+
+
+SLOW_CALLS_SQL = r"""
+WITH c AS (SELECT call_id, run_id, method, seconds, exit_code = 28 AS timed_out,
+                  array_to_string(list_transform(string_split(split_part(path, '?', 1), '/'), lambda s: CASE WHEN
+                      regexp_full_match(lower(s), '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN ':guid' ELSE s END), '/')
+                      AS endpoint FROM api_calls),
+e AS (SELECT method, endpoint, count(seconds) AS endpoint_calls, avg(seconds) AS endpoint_mean_seconds,
+             stddev_pop(seconds) AS spread FROM c GROUP BY 1, 2)
+SELECT call_id, run_id, method, endpoint, seconds, timed_out, endpoint_calls, endpoint_mean_seconds
+FROM c JOIN e USING (method, endpoint) WHERE timed_out OR seconds > endpoint_mean_seconds + 3 * spread"""

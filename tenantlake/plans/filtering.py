@@ -8,6 +8,7 @@ given.  The ``*_SQL`` constants state the same results for checking.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantlake.operators import filters
 from tenantlake.plans.params import draw_values, draw_values_sql
@@ -130,6 +131,26 @@ UNION ALL
 SELECT o.guid, d.id, d.name, TRUE FROM o, domains d WHERE d.owning_organization_id IS NULL"""
 
 
+def run_org_domains_as_user(spark: SparkSession, root: str, viewer_id: int | None = None) -> DataFrame:
+    """The domains of every organization as one user sees them: by default the user with most organization grants."""
+    t = Tables(spark, root)
+    if viewer_id is None:
+        grants = t["role_grants"].where("role like 'org%' and organization_id is not null")
+        busiest = (grants.join(t["users"].select(F.col("id").alias("user_id")), "user_id").groupBy("user_id")
+                   .agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user_id").first())
+        viewer_id = busiest.user_id if busiest else -1
+    return filters.org_domains(t, t["organizations"].select("guid"), viewer_id)
+
+
+ORG_DOMAINS_AS_USER_SQL = """
+WITH v AS (SELECT g.user_id FROM role_grants g JOIN users u ON u.id = g.user_id
+           WHERE role LIKE 'org%' AND organization_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+o AS (SELECT DISTINCT o.id, o.guid FROM organizations o JOIN role_grants g ON g.organization_id = o.id
+      JOIN v USING (user_id) WHERE role LIKE 'org%')
+SELECT o.guid AS organization_guid, d.id AS domain_id, d.name AS domain_name, d.owning_organization_id IS NULL AS shared
+FROM o JOIN domains d ON d.owning_organization_id = o.id OR d.owning_organization_id IS NULL"""
+
+
 def run_segment_orgs(spark: SparkSession, root: str, viewer_id: int | None = None) -> DataFrame:
     """Organizations linked to twenty drawn isolation segments."""
     t = Tables(spark, root)

@@ -238,9 +238,7 @@ SELECT viewer_id, id, guid, name, position FROM r WHERE position > 5 AND positio
 
 def run_events_feed_per_viewer(spark: SparkSession, root: str, page_size: int = 50) -> DataFrame:
     """For every user, the newest page of readable audit events, with totals."""
-    rows = access.visible_events(Tables(spark, root))
-    page = first_page_with_totals(rows, "viewer_id", "id", [F.col("timestamp").desc(), F.col("id").desc()],
-                                  page_size)
+    page = access.newest_visible_events(Tables(spark, root), page_size)
     return page.select("viewer_id", "id", "type", "timestamp", "rank", "total_results")
 
 

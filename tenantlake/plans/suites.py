@@ -35,7 +35,7 @@ from tenantlake.sources.tables import Tables
 
 SMALL_PAGE = 50
 LARGE_PAGE = 500
-SAMPLES = 2
+SAMPLES = 5
 
 Experiment = Callable[[Tables, "int | None"], DataFrame]
 
@@ -75,7 +75,9 @@ def listing(kind: str, size: int) -> Experiment:
     def run(t: Tables, who: int | None) -> DataFrame:
         if who is None:
             return _first_page(_admin_rows(t, kind), size)
-        rows = _visible(kind)(t).where(F.col("viewer_id") == who)
+        # Shared domains and public plans have no viewer, as everyone sees them.
+        rows = _visible(kind)(t).where((F.col("viewer_id") == who) | F.col("viewer_id").isNull()).withColumn(
+            "viewer_id", F.lit(who).cast("bigint"))
         if "id" not in rows.columns:
             key = next(c for c in ("guid", "segment_guid", "group_guid") if c in rows.columns)
             rows = rows.withColumn("id", F.xxhash64(key))

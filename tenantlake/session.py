@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,14 +63,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not spark.sparkContext.getCheckpointDir():
         root = checkpoint_root(spark)
         spark.sparkContext.setCheckpointDir(root)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be listed by Python."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

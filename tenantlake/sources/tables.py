@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tenantlake.sources.snapshot import read_snapshot_table
 
 
+def table_path(root: str, name: str) -> str:
+    """Where a plain snapshot folder keeps a table."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None,
                where: Column | None = None) -> DataFrame:
     """Read ``name`` under ``root`` with its declared schema, optionally filtered and projected.

@@ -54,6 +54,10 @@ def read_stored_events(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(table)
 
 
+# Files that one micro-batch adds to a date at most.
+FILES_PER_DATE = 4
+
+
 def _stored_or_none(spark: SparkSession, table: str) -> DataFrame | None:
     """The stored events, or None before the first batch has created the table."""
     try:
@@ -79,7 +83,11 @@ def store_new_events(batch: DataFrame, table: str) -> list:
         if stored is not None:
             stored = stored.where(F.col("event_date").isin(dates)).select("event_date", "id")
             new = rows.join(stored, ["event_date", "id"], "left_anti")
-        new.select(*STORED_SCHEMA.fieldNames()).write.mode("append").partitionBy("event_date").parquet(table)
+        # Each date goes to a few tasks, so a batch adds at most that many files to a date, and a busy date
+        # is still written by more than one.
+        spread = F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DATE))
+        (new.select(*STORED_SCHEMA.fieldNames()).repartition("event_date", spread).write.mode("append")
+         .partitionBy("event_date").parquet(table))
         return dates
     finally:
         rows.unpersist()
