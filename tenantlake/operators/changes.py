@@ -25,10 +25,6 @@ GUID = "[0-9A-Za-z-]+"
 KEY_REQUEST_PATH = "/v3/service_credential_bindings"
 SEED = 42
 
-# Lists of changed keys up to this size are inlined into the plan as a literal
-# map or set; larger ones are applied with an explode and join.
-INLINE_KEY_LIMIT = 10_000
-
 
 def request_order() -> Column:
     """A sortable (started_at, call_id) pair: the order in which requests apply."""
@@ -404,9 +400,7 @@ def rename_requests(calls: DataFrame) -> DataFrame:
 def rename_security_groups(spaces: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply renames; return (groups after renames, next spaces, rejected requests).
 
-    The last rename per guid wins.  When the renamed set is small it is
-    inlined as a literal map and applied with ``transform``; otherwise the
-    lists are exploded, joined and rebuilt.
+    The last rename per guid wins.
     """
     entries = group_entries(spaces)
     groups = entries.where(F.col("guid").isNotNull()).groupBy("guid").agg(F.min("name").alias("name"))
@@ -418,19 +412,9 @@ def rename_security_groups(spaces: DataFrame, calls: DataFrame) -> tuple[DataFra
             .agg(F.max_by("new_name", request_order()).alias("new_name")))
     result = (groups.join(last, "guid", "left")
               .select("guid", F.coalesce("new_name", "name").alias("name"), F.col("new_name").isNotNull().alias("renamed")))
-    renames = last.collect() if last.count() <= INLINE_KEY_LIMIT else None
-    if renames is not None:
-        if renames:
-            lookup = F.create_map(*[x for r in renames for x in (F.lit(r.guid), F.lit(r.new_name))])
-            renamed = F.transform("security_groups", lambda g: F.struct(
-                g["guid"].alias("guid"), F.coalesce(F.element_at(lookup, g["guid"]), g["name"]).alias("name")))
-            next_spaces = spaces.withColumn("security_groups", renamed)
-        else:
-            next_spaces = spaces
-    else:
-        changed = (entries.join(last, "guid", "left")
-                   .select("space_id", "pos", "guid", F.coalesce("new_name", "name").alias("name")))
-        next_spaces = rebuild_group_lists(spaces, changed)
+    changed = (entries.join(last, "guid", "left")
+               .select("space_id", "pos", "guid", F.coalesce("new_name", "name").alias("name")))
+    next_spaces = rebuild_group_lists(spaces, changed)
     return result, next_spaces, rejects
 
 
@@ -474,15 +458,5 @@ def delete_resources(t: Tables, calls: DataFrame | None = None) -> tuple[DataFra
     next_domains = domains.join(gone_domains, "guid", "left_anti")
     next_mappings = mappings.join(gone_ids, "domain_id", "left_anti")
     gone_groups = req.where(F.col("kind") == "security_group").select("guid").distinct()
-    n_gone = gone_groups.count()
-    if n_gone == 0:
-        next_spaces = spaces
-    elif n_gone <= INLINE_KEY_LIMIT:
-        doomed = F.array(*[F.lit(r.guid) for r in gone_groups.collect()])
-        next_spaces = spaces.withColumn("security_groups", F.filter("security_groups",
-                                                                    lambda g: ~F.coalesce(F.array_contains(doomed, g["guid"]),
-                                                                                           F.lit(False))))
-    else:
-        kept = entries.join(gone_groups, "guid", "left_anti")
-        next_spaces = rebuild_group_lists(spaces, kept)
+    next_spaces = rebuild_group_lists(spaces, entries.join(gone_groups, "guid", "left_anti"))
     return outcomes, next_domains, next_mappings, next_spaces

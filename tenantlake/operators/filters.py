@@ -23,10 +23,6 @@ from tenantlake.sources.tables import Tables
 
 Keys = Sequence | DataFrame | None
 
-# Key lists up to this many rows are broadcast when they must be paired with
-# every row of another table; larger lists fall back to a distributed product.
-BROADCAST_KEY_LIMIT = 100_000
-
 
 def match_keys(df: DataFrame, column: str, keys: Keys) -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of ``keys``."""
@@ -136,13 +132,6 @@ def roles_by_scope(t: Tables, org_guids: Keys = None, space_guids: Keys = None)
     return grants.select("role", "user_id", "organization_id", "space_id")
 
 
-def _pair_with(small_keys: DataFrame, other: DataFrame) -> DataFrame:
-    """Every (key, row) pair between a bounded key list and ``other``."""
-    if small_keys.count() <= BROADCAST_KEY_LIMIT:
-        return other.crossJoin(F.broadcast(small_keys))
-    return other.crossJoin(small_keys)
-
-
 def org_domains(t: Tables, org_guids: Keys, viewer_id: int | None = None) -> DataFrame:
     """(organization_guid, domain_id, domain_name, shared) for each listed existing organization:
     its private domains plus every shared domain.  With a viewer, organizations that user cannot
@@ -158,7 +147,8 @@ def org_domains(t: Tables, org_guids: Keys, viewer_id: int | None = None) -> Dat
     private = (d.where(F.col("organization_id").isNotNull()).join(orgs, "organization_id")
                .select("organization_guid", "domain_id", "domain_name", F.lit(False).alias("shared")))
     shared_domains = d.where(F.col("organization_id").isNull()).drop("organization_id")
-    shared = (_pair_with(orgs.select("organization_guid"), shared_domains)
+    # The result is every such pair, so there is no key to join on.
+    shared = (orgs.select("organization_guid").crossJoin(shared_domains)
               .select("organization_guid", "domain_id", "domain_name", F.lit(True).alias("shared")))
     return private.unionByName(shared)
 

@@ -26,10 +26,6 @@ from tenantlake.session import ensure_checkpoint_dir
 
 SEED = 42
 
-# Pools or lookup tables up to this many rows are broadcast to every task;
-# the size is always a counted or parameter-given row count, never a guess.
-BROADCAST_ROWS = 1_000_000
-
 # Audit events are generated in chunks of at most this many rows, so a type
 # with a hundred thousand events spreads over many tasks.
 EVENT_CHUNK = 10_000
@@ -63,10 +59,6 @@ def _fan_out(df: DataFrame, n: int, name: str = "_j") -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def _numbered(spark: SparkSession, n: int, first_id: int, seed: int, salt: str) -> DataFrame:
     """``n`` rows with ids ``first_id`` .. ``first_id + n - 1`` and hashed guids."""
     return (spark.range(max(n, 0)).select((F.col("id") + F.lit(first_id)).alias("id"))
@@ -86,7 +78,7 @@ def pick_from_pool(df: DataFrame, pool: DataFrame, key: str, n: int, seed: int,
         return df.withColumn(out, F.lit(None).cast(pool.schema["_member"].dataType))
     slots = pool.select(F.col("_slot").alias(f"_{out}_slot"), F.col("_member").alias(out))
     return (df.withColumn(f"_{out}_slot", F.pmod(hash_rank(seed, salt, by), F.lit(n)))
-            .join(_maybe_broadcast(slots, n), f"_{out}_slot").drop(f"_{out}_slot"))
+            .join(slots, f"_{out}_slot").drop(f"_{out}_slot"))
 
 
 # ---------------------------------------------------------------- organizations and spaces
@@ -111,11 +103,13 @@ def generate_spaces(orgs: DataFrame, spaces: DataFrame, per_org: int, seed: int
                        F.lit(prefix).alias("label_key"), F.col("guid").alias("label_value"))
 
 
-def generate_security_groups(spark: SparkSession, n_groups: int, seed: int = SEED,
-                             prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """``n_groups`` groups with the fixed rule list; ``ordinal`` numbers them from 0."""
+def generate_security_groups(spark: SparkSession, n_groups: int, seed: int = SEED, prefix: str = DEFAULT_PREFIX,
+                             batch: str = "") -> DataFrame:
+    """``n_groups`` groups with the fixed rule list; ``ordinal`` numbers them from 0.
+
+    Calls with another ``batch`` name other guids."""
     return (spark.range(max(n_groups, 0)).select(F.col("id").alias("ordinal"))
-            .withColumn("guid", hash_guid(seed, "security_group", "ordinal"))
+            .withColumn("guid", hash_guid(seed, "security_group", F.lit(batch), "ordinal"))
             .withColumn("name", F.concat(F.lit(f"{prefix}-security-group-"), "guid"))
             .withColumn("rules", F.lit(SECURITY_GROUP_RULES)))
 
@@ -240,25 +234,25 @@ def generate_domains(spark: SparkSession, orgs: DataFrame, domains: DataFrame, n
     return shared.unionByName(private)
 
 
-def isolation_segments(spark: SparkSession, n_segments: int, seed: int = SEED,
-                       prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """``n_segments`` segments numbered by ``_slot`` from 0."""
+def isolation_segments(spark: SparkSession, n_segments: int, seed: int = SEED, prefix: str = DEFAULT_PREFIX,
+                       batch: str = "") -> DataFrame:
+    """``n_segments`` segments numbered by ``_slot`` from 0; another ``batch`` has other guids."""
     return (spark.range(max(n_segments, 0)).select(F.col("id").alias("_slot"))
-            .withColumn("segment_guid", hash_guid(seed, "isolation_segment", "_slot"))
+            .withColumn("segment_guid", hash_guid(seed, "isolation_segment", F.lit(batch), "_slot"))
             .withColumn("segment_name", F.concat(F.lit(f"{prefix}-isolation-segment-"), "segment_guid")))
 
 
 def assign_isolation_segments(spark: SparkSession, orgs: DataFrame, n_segments: int, n_orgs: int, seed: int = SEED,
-                              prefix: str = DEFAULT_PREFIX) -> DataFrame:
+                              prefix: str = DEFAULT_PREFIX, batch: str = "") -> DataFrame:
     """``n_segments`` segments; ``min(n_orgs, N)`` distinct prefixed orgs each linked to one, with replacement."""
-    segments = isolation_segments(spark, n_segments, seed, prefix)
+    segments = isolation_segments(spark, n_segments, seed, prefix, batch)
     chosen = sample_exact(orgs.select(F.col("id").alias("organization_id"), "name"), n_orgs, seed,
                           "organization_id", "segment-orgs", has_prefix("name", prefix)).select("organization_id")
     if n_segments <= 0:
         return chosen.select("organization_id", F.lit(None).cast("string").alias("segment_guid"),
                              F.lit(None).cast("string").alias("segment_name")).limit(0)
     picked = chosen.withColumn("_slot", F.pmod(hash_rank(seed, "segment-pick", "organization_id"), F.lit(n_segments)))
-    return picked.join(_maybe_broadcast(segments, n_segments), "_slot").select(
+    return picked.join(segments, "_slot").select(
         "organization_id", "segment_guid", "segment_name")
 
 
@@ -311,8 +305,7 @@ def generate_service_instances(spaces: DataFrame, plans: DataFrame, instances: D
     shared into one random other space of the grid.
 
     The grid is built without a cross join: each space fans out to
-    ``plans x per_pair`` rows and joins the (parameter-bounded) plan list on
-    its ordinal.  ``n_spaces=None`` takes every prefixed space.
+    ``plans x per_pair`` rows and joins the plan list on its ordinal.  ``n_spaces=None`` takes every prefixed space.
     """
     base = max_id(instances)
     grid_spaces = with_ordinal(spaces.where(has_prefix("name", prefix)).select(
@@ -320,17 +313,11 @@ def generate_service_instances(spaces: DataFrame, plans: DataFrame, instances: D
     if n_spaces is not None:
         grid_spaces = grid_spaces.where(F.col("_s") < n_spaces)
     n_s = count_rows(grid_spaces)
-    if n_plans > BROADCAST_ROWS:
-        raise ValueError(f"the plan side of the grid is broadcast, so n_plans must stay within {BROADCAST_ROWS}")
-    # At most n_plans ids: the plan side of the grid is a parameter-sized list.
-    first_plans = (plans.where(has_prefix("name", prefix)).select(F.col("id").alias("service_plan_id"))
-                   .orderBy("service_plan_id").limit(max(n_plans, 0)).collect())
-    plan_ids = [r.service_plan_id for r in first_plans]
-    width = len(plan_ids) * max(per_pair, 0)
-    spark = spaces.sparkSession
-    plan_slots = spark.createDataFrame([(i, p) for i, p in enumerate(plan_ids)], "_p bigint, service_plan_id bigint")
+    grid_plans = with_ordinal(plans.where(has_prefix("name", prefix)).select(F.col("id").alias("service_plan_id")),
+                              ["service_plan_id"], "_p").where(F.col("_p") < n_plans)
+    width = count_rows(grid_plans) * max(per_pair, 0)
     rows = _fan_out(grid_spaces, width, "_j").withColumn("_p", F.floor(F.col("_j") / F.lit(max(per_pair, 1))))
-    rows = rows.join(F.broadcast(plan_slots), "_p")
+    rows = rows.join(grid_plans, "_p")
     rows = (rows.withColumn("id", F.lit(base + 1) + F.col("_s") * F.lit(width) + F.col("_j"))
             .withColumn("guid", hash_guid(seed, "service_instance", "id")))
     if n_s >= 2 and shares_per_space > 0:
@@ -411,9 +398,11 @@ def generate_audit_events(weights: DataFrame, org_pool: DataFrame, space_pool: D
 
 
 def generate_routes(spark: SparkSession, app_guid: str, space_id: int, domain_id: int, n: int, seed: int = SEED,
-                    prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """``n`` routes on ``domain_id``, each mapped once to ``app_guid`` as a ``web`` process."""
-    rows = spark.range(max(n, 0)).withColumn("route_guid", hash_guid(seed, f"route:{app_guid}", "id"))
+                    prefix: str = DEFAULT_PREFIX, batch: str = "") -> DataFrame:
+    """``n`` routes on ``domain_id``, each mapped once to ``app_guid`` as a ``web`` process.
+
+    Calls for the same app with another ``batch`` make other routes."""
+    rows = spark.range(max(n, 0)).withColumn("route_guid", hash_guid(seed, f"route:{app_guid}", F.lit(batch), "id"))
     return rows.select("route_guid", F.concat(F.lit(f"{prefix}-"), F.substring("route_guid", 1, 13)).alias("host"),
                        F.lit(domain_id).cast("bigint").alias("domain_id"),
                        F.lit(space_id).cast("bigint").alias("space_id"), F.lit(app_guid).alias("app_guid"),

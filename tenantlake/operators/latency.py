@@ -8,9 +8,14 @@ mean and standard deviation, fixed labels and units; null fields are kept.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantlake.operators.ordinal import with_running_total
+from tenantlake.sources.tables import Tables
+
 # Labels and units of a request-time measurement in a report.
 MEASUREMENT_NAME = "request time"
 SMALLEST_LABEL = "Smallest"
@@ -18,6 +23,15 @@ LARGEST_LABEL = "Largest"
 AVERAGE_LABEL = "Average"
 UNITS = "Seconds"
 
+# The table whose size a suite's request times are set against.
+SUITE_TABLES = {
+    "organizations": "organizations", "spaces": "spaces", "users": "users", "domains": "domains",
+    "service_instances": "service_instances", "service_keys": "service_keys", "audit_events": "audit_events",
+    "roles": "role_grants", "destinations": "route_mappings",
+}
+# Tables that may repeat a row: what makes two rows the same one.
+REPEATED_BY = {"audit_events": ["id"], "role_grants": ["role", "user_id", "organization_id", "space_id"]}
+
 # Rank accuracy of the percentile sketch: rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -148,3 +162,40 @@ def slow_calls(calls: DataFrame, deviations: float = 3.0) -> DataFrame:
     slow = F.col("seconds") > F.col("endpoint_mean_seconds") + deviations * F.col("_spread")
     return known.join(usual, ["method", "endpoint"]).where(F.col("timed_out") | slow).select(
         "call_id", "run_id", "method", "endpoint", "seconds", "timed_out", "endpoint_calls", "endpoint_mean_seconds")
+
+
+def _rows_by_time(t: Tables, suite: str) -> DataFrame:
+    """(suite, at, n): rows that the suite's table gained at each moment."""
+    name = SUITE_TABLES[suite]
+    rows = t[name].select("created_at", *REPEATED_BY.get(name, []))
+    if name in REPEATED_BY:
+        rows = rows.groupBy(*REPEATED_BY[name]).agg(F.min("created_at").alias("created_at"))
+    return (rows.where(F.col("created_at").isNotNull()).groupBy(F.col("created_at").alias("at"))
+            .agg(F.count(F.lit(1)).alias("n")).select(F.lit(suite).alias("suite"), "at", "n"))
+
+
+def latency_by_size(t: Tables) -> DataFrame:
+    """Each experiment's mean request time and the rows its suite's table had when the run began.
+
+    ``outgrown`` tells that the time grew by a larger factor than the table
+    since the experiment's previous run.  Table sizes come from one running
+    total over all tables' rows in time order, with the runs' starts among
+    them, so no run is compared with every row.
+    """
+    calls = t["api_calls"]
+    starts = calls.groupBy("run_id").agg(F.min("started_at").alias("run_started_at"))
+    timed = (calls.where(F.col("seconds").isNotNull() & F.col("suite").isin(*SUITE_TABLES))
+             .groupBy("run_id", "suite", "experiment")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("seconds").alias("mean_seconds")).join(starts, "run_id"))
+    moments = timed.select("suite", F.col("run_started_at").alias("at"), F.lit(0).cast("bigint").alias("n"))
+    gained = reduce(DataFrame.unionByName, [_rows_by_time(t, suite) for suite in SUITE_TABLES], moments)
+    totals = with_running_total(gained.groupBy("suite", "at").agg(F.sum("n").alias("n")), ["suite", "at"], "n", "_before")
+    # The total runs on from suite to suite; each suite's own begins at its first moment.
+    firsts = totals.groupBy("suite").agg(F.min("_before").alias("_first"))
+    sizes = totals.join(F.broadcast(firsts), "suite").select(
+        "suite", F.col("at").alias("run_started_at"), (F.col("_before") + F.col("n") - F.col("_first")).alias("table_rows"))
+    w = Window.partitionBy("suite", "experiment").orderBy("run_started_at", "run_id")
+    outgrown = (F.col("mean_seconds") * F.lag("table_rows").over(w)
+                > F.lag("mean_seconds").over(w) * F.col("table_rows"))
+    return timed.join(sizes, ["suite", "run_started_at"]).select(
+        "run_id", "suite", "experiment", "run_started_at", "table_rows", "n", "mean_seconds", outgrown.alias("outgrown"))

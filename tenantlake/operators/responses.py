@@ -16,6 +16,18 @@ LIST_RESPONSE = ("struct<pagination:struct<total_results:bigint,total_pages:bigi
                  "resources:array<struct<guid:string,name:string,username:string>>>")
 CREATE_RESPONSE = "struct<guid:string,destinations:array<struct<guid:string,app:struct<guid:string>>>>"
 
+# What each request of an experiment must give: (exit code, text in its trace).  Others must just succeed.
+EXPECTED_RESPONSES = {
+    "create key zero quota": (22, "You have exceeded your organization's limit for service binding of type key."),
+    "create key unlimited quota": (0, "202 Accepted"),
+    "create app": (0, "201 Created"),
+    "create route": (0, "201 Created"),
+    "add destination": (0, "200 OK"),
+    "replace destinations": (0, "200 OK"),
+    "remove destination": (0, "204 No Content"),
+}
+TIMED_OUT = 28
+
 # The text after the first blank line that follows the response marker line.
 _RESPONSE_TEXT = r"(?s)(?:^|\n)RESPONSE: [^\n]*\n.*?\r?\n\r?\n(.*)$"
 
@@ -81,3 +93,25 @@ def response_check(calls: DataFrame) -> DataFrame:
                  F.count_if(F.col("exit_code") != 0).alias("failures"),
                  F.count_if(F.col("exit_code") == 28).alias("timeouts"),
                  F.count_if(F.coalesce(bad_body, F.lit(False))).alias("truncated")))
+
+
+def experiment_verdicts(calls: DataFrame, expected: dict[str, tuple[int, str]] = EXPECTED_RESPONSES) -> DataFrame:
+    """Whether every call of an experiment run gave the exit code and text it must give.
+
+    A failed run names its first failed call, by sample and then call id, and why that call failed.
+    """
+    code, text = F.lit(0), F.lit("")
+    for experiment, (exit_code, required) in expected.items():
+        named = F.col("experiment") == experiment
+        code = F.when(named, F.lit(exit_code)).otherwise(code)
+        text = F.when(named, F.lit(required)).otherwise(text)
+    has_text = F.coalesce(F.contains("response_trace", text), text == "")
+    reason = (F.when(F.col("exit_code") == TIMED_OUT, F.lit("timeout"))
+              .when(~F.col("exit_code").eqNullSafe(code), F.lit("exit_code"))
+              .when(~has_text, F.lit("missing_text")))
+    failed = F.when(F.col("_reason").isNotNull(), F.struct("sample_idx", "call_id", "_reason"))
+    first = F.col("_first")
+    return (calls.withColumn("_reason", reason).groupBy("run_id", "suite", "experiment")
+            .agg(F.count(F.lit(1)).alias("calls"), F.count("_reason").alias("failed_calls"), F.min(failed).alias("_first"))
+            .select("run_id", "suite", "experiment", "calls", "failed_calls", first.isNull().alias("passed"),
+                    first["call_id"].alias("first_failed_call_id"), first["_reason"].alias("reason")))

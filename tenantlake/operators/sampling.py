@@ -58,11 +58,11 @@ def sample_per_group(groups: DataFrame, group_key: str, pool: DataFrame, pool_ke
                      salt: str = "per-group") -> DataFrame:
     """For each group, ``min(k, N)`` distinct pool rows, uniformly and repeatably.
 
-    The pool is put in one random order and numbered densely; each group
-    takes ``min(k, N)`` consecutive positions (wrapping) from a random start.
-    Every pool row is equally likely for every group, the rows within a group
-    are distinct, and the work is groups x k plus one numbering of the pool,
-    never groups x pool.
+    The pool is put in one random order and numbered densely.  Each group cuts
+    that circle into ``min(k, N)`` stretches, starting at a random position of
+    its own, and takes one random row of every stretch.  Every pool row is
+    equally likely for every group, the rows within a group are distinct, and
+    the work is groups x k plus one numbering of the pool, never groups x pool.
     """
     numbered = with_ordinal(pool.select(F.col(pool_key).alias("_member"))
                             .withColumn("_draw", hash_rank(seed, f"{salt}:pool", "_member")),
@@ -72,9 +72,12 @@ def sample_per_group(groups: DataFrame, group_key: str, pool: DataFrame, pool_ke
     if n == 0 or k <= 0:
         return groups.select(F.col(group_key), F.lit(None).cast(pool.schema[pool_key].dataType).alias(pool_key)).limit(0)
     take = min(k, n)
-    starts = (groups.select(F.col(group_key).alias("_group")).distinct()
-              .withColumn("_start", F.pmod(hash_rank(seed, f"{salt}:start", "_group"), F.lit(n)))
-              .withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(take - 1).cast("bigint")))))
-    picks = starts.select("_group", F.pmod(F.col("_start") + F.col("_j"), F.lit(n)).alias("_slot"))
+    draws = (groups.select(F.col(group_key).alias("_group")).distinct()
+             .withColumn("_start", F.pmod(hash_rank(seed, f"{salt}:start", "_group"), F.lit(n)))
+             .withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(take - 1).cast("bigint"))))
+             .withColumn("_low", F.expr(f"_j * {n} div {take}"))
+             .withColumn("_width", F.expr(f"(_j + 1) * {n} div {take}") - F.col("_low")))
+    step = F.pmod(hash_rank(seed, f"{salt}:pick", "_group", "_j"), F.col("_width"))
+    picks = draws.select("_group", F.pmod(F.col("_start") + F.col("_low") + step, F.lit(n)).alias("_slot"))
     return (picks.join(numbered.select("_slot", "_member"), "_slot")
             .select(F.col("_group").alias(group_key), F.col("_member").alias(pool_key)))

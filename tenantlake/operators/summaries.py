@@ -8,9 +8,12 @@ hot key costs one partial aggregate per task instead of a skewed shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantlake.functions.text import ORG_ROLES
 from tenantlake.operators.access import org_plan_grants
 from tenantlake.operators.roles import readable_orgs, readable_spaces
 from tenantlake.sources.tables import Tables
@@ -205,3 +208,34 @@ def heavy_hitter_orgs(events: DataFrame, share: float = 0.01) -> DataFrame:
     total = events.agg(F.count_distinct("id")).first()[0] or 0
     return (per_org.where(F.col("events") > F.lit(total).cast("bigint") * F.lit(share))
             .select("organization_guid", F.col("events").cast("double").alias("events")))
+
+
+def fanout_profile(t: Tables) -> DataFrame:
+    """(relation, children, parents): how many parents of each relation have that many children, 0 included.
+
+    Children are counted per parent key before they meet the parents, so a
+    parent with very many children costs one partial count per task.
+    """
+    grants = t["role_grants"].where(F.col("role").isin(*ORG_ROLES)).select("organization_id", "user_id").distinct()
+    plans = t["organizations"].select(F.explode(F.array_distinct("visible_plan_ids")).alias("plan_id"))
+    relations = {
+        "quota_organizations": ("quota_definitions", t["organizations"], "quota_definition_id"),
+        "organization_spaces": ("organizations", t["spaces"], "organization_id"),
+        "organization_domains": ("organizations", t["domains"], "owning_organization_id"),
+        "organization_members": ("organizations", grants.where(F.col("user_id").isNotNull()), "organization_id"),
+        "space_instances": ("spaces", t["service_instances"], "space_id"),
+        "plan_organizations": ("service_plans", plans, "plan_id"),
+        "plan_instances": ("service_plans", t["service_instances"], "service_plan_id"),
+        "instance_keys": ("service_instances", t["service_keys"], "service_instance_id"),
+    }
+    sizes = []
+    for relation, (parent, children, key) in relations.items():
+        counted = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(
+            F.count(F.lit(1)).alias("children"))
+        sizes.append(t[parent].select("id").join(counted, "id", "left").select(
+            F.lit(relation).alias("relation"), F.coalesce("children", F.lit(0)).cast("bigint").alias("children")))
+    groups = F.array_distinct(F.filter(F.transform("security_groups", lambda g: g["guid"]), lambda g: g.isNotNull()))
+    sizes.append(t["spaces"].select(F.lit("space_security_groups").alias("relation"),
+                                    F.when(F.col("security_groups").isNull(), F.lit(0)).otherwise(F.size(groups))
+                                    .cast("bigint").alias("children")))
+    return reduce(DataFrame.unionByName, sizes).groupBy("relation", "children").agg(F.count(F.lit(1)).alias("parents"))

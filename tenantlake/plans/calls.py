@@ -133,3 +133,50 @@ e AS (SELECT method, endpoint, count(seconds) AS endpoint_calls, avg(seconds) AS
              stddev_pop(seconds) AS spread FROM c GROUP BY 1, 2)
 SELECT call_id, run_id, method, endpoint, seconds, timed_out, endpoint_calls, endpoint_mean_seconds
 FROM c JOIN e USING (method, endpoint) WHERE timed_out OR seconds > endpoint_mean_seconds + 3 * spread"""
+
+
+def run_experiment_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which experiments of each benchmark run passed, and the first call that failed the others."""
+    return responses.experiment_verdicts(Tables(spark, root)["api_calls"])
+
+
+EXPERIMENT_VERDICTS_SQL = """
+WITH e AS (SELECT * FROM (VALUES
+    ('create key zero quota', 22, 'You have exceeded your organization''s limit for service binding of type key.'),
+    ('create key unlimited quota', 0, '202 Accepted'), ('create app', 0, '201 Created'),
+    ('create route', 0, '201 Created'), ('add destination', 0, '200 OK'), ('replace destinations', 0, '200 OK'),
+    ('remove destination', 0, '204 No Content')) v(experiment, code, required)),
+c AS (SELECT a.*, CASE WHEN exit_code = 28 THEN 'timeout' WHEN exit_code <> coalesce(e.code, 0) THEN 'exit_code'
+                       WHEN e.required IS NOT NULL AND NOT coalesce(contains(response_trace, e.required), FALSE)
+                       THEN 'missing_text' END AS why
+      FROM api_calls a LEFT JOIN e USING (experiment))
+SELECT run_id, suite, experiment, count(*) AS calls, count(why) AS failed_calls, count(why) = 0 AS passed,
+       first(call_id ORDER BY sample_idx, call_id) FILTER (WHERE why IS NOT NULL) AS first_failed_call_id,
+       first(why ORDER BY sample_idx, call_id) FILTER (WHERE why IS NOT NULL) AS reason
+FROM c GROUP BY 1, 2, 3"""
+
+
+def run_latency_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Each experiment's request time against the rows its table had when the run began."""
+    return latency.latency_by_size(Tables(spark, root))
+
+
+LATENCY_BY_SIZE_SQL = """
+WITH rows_at AS (
+  SELECT 'organizations' AS suite, created_at FROM organizations UNION ALL SELECT 'spaces', created_at FROM spaces
+  UNION ALL SELECT 'users', created_at FROM users UNION ALL SELECT 'domains', created_at FROM domains
+  UNION ALL SELECT 'service_instances', created_at FROM service_instances
+  UNION ALL SELECT 'service_keys', created_at FROM service_keys
+  UNION ALL SELECT 'destinations', created_at FROM route_mappings
+  UNION ALL SELECT 'audit_events', min(created_at) FROM audit_events GROUP BY id
+  UNION ALL SELECT 'roles', min(created_at) FROM role_grants GROUP BY role, user_id, organization_id, space_id),
+s AS (SELECT run_id, min(started_at) AS run_started_at FROM api_calls GROUP BY 1),
+m AS (SELECT run_id, suite, experiment, count(*) AS n, avg(seconds) AS mean_seconds
+      FROM api_calls WHERE seconds IS NOT NULL AND suite IN (SELECT suite FROM rows_at) GROUP BY 1, 2, 3),
+z AS (SELECT k.suite, k.run_started_at, count(r.created_at) AS table_rows
+      FROM (SELECT DISTINCT suite, run_started_at FROM m JOIN s USING (run_id)) k
+      LEFT JOIN rows_at r ON r.suite = k.suite AND r.created_at <= k.run_started_at GROUP BY 1, 2)
+SELECT run_id, suite, experiment, run_started_at, table_rows, n, mean_seconds,
+       mean_seconds * lag(table_rows) OVER w > lag(mean_seconds) OVER w * table_rows AS outgrown
+FROM m JOIN s USING (run_id) JOIN z USING (suite, run_started_at)
+WINDOW w AS (PARTITION BY suite, experiment ORDER BY run_started_at, run_id)"""

@@ -14,6 +14,7 @@ from tenantlake.operators import events as ev
 from tenantlake.operators import sampling, summaries
 from tenantlake.operators.roles import all_roles
 from tenantlake.plans.listings import ALL_ROLES_SQL, READABLE_ORGS_SQL, READABLE_SPACES_SQL
+from tenantlake.plans.seeding import per_group_sql
 from tenantlake.sources.snapshot import publish_table, store_root
 from tenantlake.sources.tables import Tables
 
@@ -213,13 +214,9 @@ def run_sample_per_group(spark: SparkSession, root: str, k: int = 20, seed: int
 
 
 SAMPLE_PER_GROUP_SQL = f"""
-WITH pool AS (SELECT id, row_number() OVER (ORDER BY {hash_rank_sql(SEED, 'per-group:pool', 'id')}, id) - 1 AS slot
-              FROM organizations WHERE starts_with(name, 'perf-')),
-n AS (SELECT count(*) AS n FROM pool),
-g AS (SELECT DISTINCT id AS plan FROM service_plans WHERE NOT public),
-picks AS (SELECT g.plan, ({hash_rank_sql(SEED, 'per-group:start', 'g.plan')} % n.n + j) % n.n AS slot
-          FROM g, n, unnest(range(CAST(least(20, n.n) AS BIGINT))) t(j) WHERE n.n > 0)
-SELECT picks.plan AS service_plan_id, pool.id AS organization_id FROM picks JOIN pool ON pool.slot = picks.slot"""
+SELECT g AS service_plan_id, m AS organization_id FROM {per_group_sql(
+    "SELECT id AS g FROM service_plans WHERE NOT public", "SELECT id AS m FROM organizations WHERE starts_with(name, 'perf-')",
+    20, SEED, 'per-group')}"""
 
 
 def run_select_orgs(spark: SparkSession, root: str, n: int = 100, seed: int = SEED) -> DataFrame:
@@ -233,3 +230,31 @@ def run_select_orgs(spark: SparkSession, root: str, n: int = 100, seed: int = SE
 SELECT_ORGS_SQL = f"""
 SELECT id AS organization_id FROM organizations WHERE starts_with(name, 'perf-')
 ORDER BY {hash_rank_sql(SEED, 'selected', 'id')}, id LIMIT 100"""
+
+
+def run_fanout_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many parents have how many children, for every relation of the platform."""
+    return summaries.fanout_profile(Tables(spark, root))
+
+
+FANOUT_PROFILE_SQL = """
+WITH c AS (
+  SELECT 'quota_organizations' AS relation, q.id, count(o.id) AS children
+  FROM quota_definitions q LEFT JOIN organizations o ON o.quota_definition_id = q.id GROUP BY q.id
+  UNION ALL SELECT 'organization_spaces', o.id, count(s.id)
+  FROM organizations o LEFT JOIN spaces s ON s.organization_id = o.id GROUP BY o.id
+  UNION ALL SELECT 'organization_domains', o.id, count(d.id)
+  FROM organizations o LEFT JOIN domains d ON d.owning_organization_id = o.id GROUP BY o.id
+  UNION ALL SELECT 'organization_members', o.id, count(DISTINCT g.user_id)
+  FROM organizations o LEFT JOIN role_grants g ON g.organization_id = o.id AND starts_with(g.role, 'org_') GROUP BY o.id
+  UNION ALL SELECT 'space_instances', s.id, count(i.id)
+  FROM spaces s LEFT JOIN service_instances i ON i.space_id = s.id GROUP BY s.id
+  UNION ALL SELECT 'space_security_groups', id, len(list_distinct([g.guid FOR g IN coalesce(security_groups, [])])) FROM spaces
+  UNION ALL SELECT 'plan_organizations', p.id, count(v.org)
+  FROM service_plans p LEFT JOIN (SELECT DISTINCT id AS org, unnest(visible_plan_ids) AS plan FROM organizations) v
+       ON v.plan = p.id GROUP BY p.id
+  UNION ALL SELECT 'plan_instances', p.id, count(i.id)
+  FROM service_plans p LEFT JOIN service_instances i ON i.service_plan_id = p.id GROUP BY p.id
+  UNION ALL SELECT 'instance_keys', i.id, count(k.id)
+  FROM service_instances i LEFT JOIN service_keys k ON k.service_instance_id = i.id GROUP BY i.id)
+SELECT relation, children, count(*) AS parents FROM c GROUP BY 1, 2"""

@@ -8,8 +8,7 @@ snapshot that is published only when all tables are written.
 
 Counts scale with ``scale``: a recipe's organization, user, instance and
 key counts are its full-size counts times ``scale`` (at least one), while
-structural counts such as quotas, segments and groups stay fixed.  The
-default scale follows the snapshot: its organization count over 100,000.
+structural counts such as quotas, segments and groups stay fixed.
 """
 
 from __future__ import annotations
@@ -265,7 +264,7 @@ RECIPES: dict[str, Callable[[Scenario, float], None]] = {
 SCENARIOS = tuple(RECIPES) + ("audit_events",)
 
 
-def build_scenario(spark: SparkSession, root: str, name: str, scale: float | None = None,
+def build_scenario(spark: SparkSession, root: str, name: str, scale: float = 1.0,
                    seed: int = SEED) -> tuple[str, DataFrame]:
     """Build scenario ``name`` on the snapshot under ``root`` and publish it as a complete snapshot.
 
@@ -274,8 +273,6 @@ def build_scenario(spark: SparkSession, root: str, name: str, scale: float | Non
     if name not in SCENARIOS:
         raise ValueError(f"unknown scenario {name!r}; choose one of {', '.join(SCENARIOS)}")
     t = Tables(spark, root)
-    if scale is None:
-        scale = G.count_rows(t["organizations"]) / FULL_SIZE_ORGS
     folder = f"{store_root(spark, root)}/scenarios/{name}"
     version = new_version(folder)
     # The purged base is written once, so every recipe step reads it instead of the purge plan.
@@ -309,6 +306,6 @@ def build_scenario(spark: SparkSession, root: str, name: str, scale: float | Non
 
 
 def run_build_scenario(spark: SparkSession, root: str, name: str = "roles") -> DataFrame:
-    """Build the roles scenario at the snapshot's scale and return its per-table counts."""
+    """Build the roles scenario at its full size and return its per-table counts."""
     _, counts = build_scenario(spark, root, name)
     return counts

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.functions.hashing import hash_guid_sql, hash_rank_sql
+from tenantlake.functions.hashing import hash_guid_sql, hash_rank, hash_rank_sql
 from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, has_prefix
 from tenantlake.operators import generate as G
-from tenantlake.operators.changes import update_columns
+from tenantlake.operators.changes import group_entries, update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.schemas import SCHEMAS
@@ -49,6 +49,15 @@ def _publish(spark: SparkSession, root: str, job: str, tables: dict[str, DataFra
     return write_snapshot(spark, f"{store_root(spark, root)}/{job}", tables, parent=root)
 
 
+def table_state(df: DataFrame, column: str) -> str:
+    """A number that changes when a guid of ``column`` comes or goes; it keeps the guids of later batches apart."""
+    return str(df.agg(F.coalesce(F.sum(hash_rank(SEED, "state", column).cast("decimal(38,0)")), F.lit(0))).first()[0])
+
+
+def table_state_sql(table: str, column: str) -> str:
+    return f"(SELECT coalesce(sum({hash_rank_sql(SEED, 'state', column)}), 0) FROM {table})"
+
+
 def _stamp() -> F.Column:
     return F.lit(START).cast("timestamp_ntz")
 
@@ -68,14 +77,16 @@ SELECT id AS organization_id FROM (
   FROM organizations WHERE starts_with(name, 'perf-')) WHERE rn <= k"""
 
 
-def _per_group_sql(groups_sql: str, pool_sql: str, k: int, seed: int, salt: str) -> str:
+def per_group_sql(groups_sql: str, pool_sql: str, k: int, seed: int, salt: str) -> str:
     """SQL for ``sample_per_group``: ``groups_sql`` yields column g, ``pool_sql`` column m; output (g, m)."""
     return f"""(WITH pool AS (SELECT m, row_number() OVER (ORDER BY {hash_rank_sql(seed, salt + ':pool', 'm')}, m) - 1
                            AS slot FROM ({pool_sql})),
      n AS (SELECT count(*) AS n FROM pool),
      gs AS (SELECT DISTINCT g FROM ({groups_sql})),
-     picks AS (SELECT gs.g, ({hash_rank_sql(seed, salt + ':start', 'gs.g')} % n.n + j) % n.n AS slot
-               FROM gs, n, unnest(range(CAST(least({k}, n.n) AS BIGINT))) t(j) WHERE n.n > 0)
+     lows AS (SELECT gs.g, n.n, j, {hash_rank_sql(seed, salt + ':start', 'gs.g')} % n.n AS start,
+                     j * n.n // least({k}, n.n) AS low, (j + 1) * n.n // least({k}, n.n) AS high
+              FROM gs, n, unnest(range(CAST(least({k}, n.n) AS BIGINT))) t(j) WHERE n.n > 0),
+     picks AS (SELECT g, (start + low + {hash_rank_sql(seed, salt + ':pick', 'g', 'j')} % (high - low)) % n AS slot FROM lows)
      SELECT picks.g, pool.m FROM picks JOIN pool ON pool.slot = picks.slot)"""
 
 
@@ -130,16 +141,25 @@ def run_generate_security_group_links(spark: SparkSession, root: str, n_groups:
                                       seed: int = SEED) -> DataFrame:
     """Create security groups with the fixed rules and link every test space to distinct random groups."""
     t = Tables(spark, root)
-    groups = G.generate_security_groups(spark, n_groups, seed)
+    known = table_state(group_entries(t["spaces"]).select("guid").distinct(), "guid")
+    groups = G.generate_security_groups(spark, n_groups, seed, batch=known)
     links = G.link_security_groups(t["spaces"], groups, per_space, seed)
-    version = _publish(spark, root, "security_group_links", {"security_groups": groups.drop("ordinal"),
-                                                            "space_security_groups": links})
+    per_space_links = links.groupBy(F.col("space_id").alias("id")).agg(
+        F.collect_list(F.struct(F.col("group_guid").alias("guid"), F.col("group_name").alias("name"))).alias("_new"))
+    spaces = t["spaces"]
+    linked = spaces.join(per_space_links, "id", "left").withColumn("security_groups", F.when(
+        F.col("_new").isNull(), F.col("security_groups")).otherwise(F.concat(F.coalesce("security_groups", F.array()), "_new")))
+    version = _publish(spark, root, "security_group_links", {
+        "security_groups": groups.drop("ordinal"), "space_security_groups": links,
+        "spaces": linked.select(*spaces.columns)})
     return spark.read.parquet(f"{version}/space_security_groups.parquet")
 
 
 GENERATE_SECURITY_GROUP_LINKS_SQL = f"""
-WITH grp AS (SELECT i AS ordinal, {hash_guid_sql(SEED, 'security_group', 'i')} AS guid FROM range(500) t(i)),
-links AS {_per_group_sql("SELECT id AS g FROM spaces WHERE starts_with(name, 'perf-')",
+WITH known AS (SELECT DISTINCT g.guid FROM (SELECT unnest(security_groups) AS g FROM spaces)),
+grp AS (SELECT i AS ordinal, {hash_guid_sql(SEED, 'security_group', table_state_sql('known', 'guid'), 'i')} AS guid
+        FROM range(500) t(i)),
+links AS {per_group_sql("SELECT id AS g FROM spaces WHERE starts_with(name, 'perf-')",
                          "SELECT ordinal AS m FROM grp", 10, SEED, 'security-group')}
 SELECT links.g AS space_id, grp.guid AS group_guid, 'perf-security-group-' || grp.guid AS group_name
 FROM links JOIN grp ON grp.ordinal = links.m"""
@@ -174,7 +194,7 @@ def _assign_roles_sql() -> str:
             pool = ("SELECT id AS m FROM spaces WHERE starts_with(name, 'perf-') "
                     "AND organization_id IN (SELECT organization_id FROM sel)")
             cols = "p.g AS user_id, CAST(NULL AS BIGINT) AS organization_id, p.m AS space_id"
-        parts.append(f"SELECT '{role}' AS role, {cols} FROM {_per_group_sql(users, pool, 10, SEED, 'role:' + role)} p")
+        parts.append(f"SELECT '{role}' AS role, {cols} FROM {per_group_sql(users, pool, 10, SEED, 'role:' + role)} p")
     return f"WITH sel AS ({WORKING_SELECTION_SQL})\n" + "\nUNION ALL\n".join(parts)
 
 
@@ -287,10 +307,16 @@ def run_assign_isolation_segments(spark: SparkSession, root: str, n_segments: in
     t = Tables(spark, root)
     if n_orgs is None:
         n_orgs = G.count_rows(t["organizations"].where(has_prefix("name"))) // 2
-    links = G.assign_isolation_segments(spark, t["organizations"], n_segments, n_orgs, seed)
-    segments = G.isolation_segments(spark, n_segments, seed).select(F.col("segment_guid").alias("guid"),
-                                                                    F.col("segment_name").alias("name"))
-    version = _publish(spark, root, "isolation_segments", {"isolation_segments": segments, "segment_links": links})
+    orgs = t["organizations"]
+    batch = table_state(orgs, "isolation_segment_guid")
+    links = G.assign_isolation_segments(spark, orgs, n_segments, n_orgs, seed, batch=batch)
+    linked = update_columns(orgs, links.select(F.col("organization_id").alias("id"),
+                                               F.col("segment_guid").alias("isolation_segment_guid")), "id",
+                            ["isolation_segment_guid"])
+    segments = G.isolation_segments(spark, n_segments, seed, batch=batch).select(
+        F.col("segment_guid").alias("guid"), F.col("segment_name").alias("name"))
+    version = _publish(spark, root, "isolation_segments", {
+        "isolation_segments": segments, "segment_links": links, "organizations": linked.select(*orgs.columns)})
     return spark.read.parquet(f"{version}/segment_links.parquet")
 
 
@@ -299,7 +325,8 @@ WITH pool AS (SELECT id FROM organizations WHERE starts_with(name, 'perf-')),
 k AS (SELECT count(*) // 2 AS k FROM pool),
 chosen AS (SELECT id FROM (SELECT id, row_number() OVER (ORDER BY {hash_rank_sql(SEED, 'segment-orgs', 'id')}, id) AS rn
                            FROM pool) WHERE rn <= (SELECT k FROM k)),
-seg AS (SELECT i AS slot, {hash_guid_sql(SEED, 'isolation_segment', 'i')} AS guid FROM range(500) t(i))
+seg AS (SELECT i AS slot, {hash_guid_sql(SEED, 'isolation_segment', table_state_sql('organizations', 'isolation_segment_guid'),
+                                         'i')} AS guid FROM range(500) t(i))
 SELECT chosen.id AS organization_id, seg.guid AS segment_guid, 'perf-isolation-segment-' || seg.guid AS segment_name
 FROM chosen JOIN seg ON seg.slot = {hash_rank_sql(SEED, 'segment-pick', 'chosen.id')} % 500"""
 
@@ -333,7 +360,7 @@ b AS (SELECT greatest(coalesce(max(id), 0), 0) + 1 AS f FROM service_plans),
 sv0 AS (SELECT b.f + i AS sid FROM b, range(10) t(i)),
 sv AS (SELECT sid, {hash_guid_sql(SEED, 'service', 'sid')} AS sguid FROM sv0),
 {plans},
-v AS {_per_group_sql("SELECT pguid AS g FROM plg", pool, 20, SEED, 'plan-visibility')}
+v AS {per_group_sql("SELECT pguid AS g FROM plg", pool, 20, SEED, 'plan-visibility')}
 SELECT plg.sguid AS service_guid, plg.pguid AS plan_guid, FALSE AS public, v.m AS organization_id
 FROM v JOIN plg ON plg.pguid = v.g"""
 
@@ -451,7 +478,8 @@ def run_generate_routes(spark: SparkSession, root: str, n: int | None = None, se
                  "organization_id").select("org_name").first())
     count = mappings.select(F.countDistinct("route_guid")).first()[0] if n is None else n
     domain_id = t["domains"].agg(F.min("id")).first()[0]
-    routes = G.generate_routes(spark, first.app_guid, first.space_id, domain_id, count, seed)
+    routes = G.generate_routes(spark, first.app_guid, first.space_id, domain_id, count, seed,
+                               batch=table_state(mappings, "route_guid"))
     tables = {"new_route_mappings": routes}
     if org is not None:
         tables["quota_definitions"] = G.unlimited_routes_for_org(t["quota_definitions"], t["organizations"],
@@ -465,7 +493,8 @@ def run_generate_routes(spark: SparkSession, root: str, n: int | None = None, se
 GENERATE_ROUTES_SQL = f"""
 WITH a AS (SELECT app_guid, space_id FROM route_mappings ORDER BY app_guid, space_id LIMIT 1),
 n AS (SELECT count(DISTINCT route_guid) AS n FROM route_mappings),
-r AS (SELECT i, {hash_guid_sql(SEED, '', 'i', salt_sql="'route:' || (SELECT app_guid FROM a)")} AS route_guid
+r AS (SELECT i, {hash_guid_sql(SEED, '', table_state_sql('route_mappings', 'route_guid'), 'i',
+                               salt_sql="'route:' || (SELECT app_guid FROM a)")} AS route_guid
       FROM n, unnest(range(n.n)) t(i))
 SELECT route_guid, 'perf-' || substr(route_guid, 1, 13) AS host, (SELECT min(id) FROM domains) AS domain_id,
        a.space_id, a.app_guid, 'web' AS process_type FROM r, a"""

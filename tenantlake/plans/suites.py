@@ -1,9 +1,9 @@
 """One benchmark suite end to end: seed, time, report, purge.
 
 A suite run builds its scenario (see :mod:`tenantlake.plans.scenarios`),
-then times each of its experiments, for the administrator (who reads every
-row) and for the scenario's regular user (who reads what the visibility
-rules allow).  Each timing runs the experiment's whole plan to the ``noop``
+then times each of its experiments for the administrator, who reads every
+row, and those with a narrower result for the scenario's regular user, who
+reads what the visibility rules allow.  Each timing runs the experiment's whole plan to the ``noop``
 sink, so it measures the cluster work without moving rows to the driver.
 The samples become latency statistics and one JSON report document per run,
 and finally the scenario's test data is purged into the next snapshot.
@@ -40,6 +40,12 @@ SAMPLES = 5
 Experiment = Callable[[Tables, "int | None"], DataFrame]
 
 
+def also_as_user(experiment: Experiment) -> Experiment:
+    """Mark an experiment that gives a regular user only what that user may read, so it is timed for both."""
+    experiment.also_as_user = True
+    return experiment
+
+
 def _first_page(rows: DataFrame, size: int) -> DataFrame:
     """Page 1 by id with totals, per viewer, or over everything when there is no viewer column."""
     if "viewer_id" not in rows.columns:
@@ -72,6 +78,7 @@ def _admin_rows(t: Tables, kind: str) -> DataFrame:
 
 def listing(kind: str, size: int) -> Experiment:
     """List ``kind`` as the viewer sees it: the whole table for the administrator."""
+    @also_as_user
     def run(t: Tables, who: int | None) -> DataFrame:
         if who is None:
             return _first_page(_admin_rows(t, kind), size)
@@ -85,13 +92,11 @@ def listing(kind: str, size: int) -> Experiment:
     return run
 
 
-def _viewer_only(df: DataFrame, who: int | None) -> DataFrame:
-    return df if who is None or "viewer_id" not in df.columns else df.where(F.col("viewer_id") == who)
-
-
+@also_as_user
 def _roles_listing(t: Tables, who: int | None) -> DataFrame:
-    rows = access.visible_roles(t) if who is not None else all_roles(t["role_grants"], t["spaces"])
-    return _viewer_only(rows, who).groupBy().agg(F.count(F.lit(1)).alias("total_results")).withColumn(
+    rows = (all_roles(t["role_grants"], t["spaces"]) if who is None
+            else access.visible_roles(t).where(F.col("viewer_id") == who))
+    return rows.groupBy().agg(F.count(F.lit(1)).alias("total_results")).withColumn(
         "total_pages", ceil_div(F.col("total_results"), SMALL_PAGE))
 
 
@@ -105,13 +110,15 @@ def _users_in_spaces(t: Tables, who: int | None) -> DataFrame:
 
 def _events_by_type(t: Tables, who: int | None) -> DataFrame:
     types = [r.type for r in draw_values(t["audit_events"], "type", 14).collect()]
-    return _viewer_only(filters.events_by_type(t["audit_events"], types, SMALL_PAGE), who)
+    return filters.events_by_type(t["audit_events"], types, SMALL_PAGE)
 
 
+@also_as_user
 def _org_domains(t: Tables, who: int | None) -> DataFrame:
-    return _viewer_only(filters.org_domains(t, draw_values(t["organizations"], "guid")), who)
+    return filters.org_domains(t, draw_values(t["organizations"], "guid"), who)
 
 
+@also_as_user
 def _segment_orgs(t: Tables, who: int | None) -> DataFrame:
     segments = draw_values(t["organizations"], "isolation_segment_guid")
     return filters.segment_orgs(t, segments, who)
@@ -125,6 +132,7 @@ def _instances_by_space(t: Tables, who: int | None) -> DataFrame:
     return filters.instances_by_space(t, draw_values(t["spaces"], "guid"))
 
 
+@also_as_user
 def _plans_by_offering(t: Tables, who: int | None) -> DataFrame:
     return filters.plans_by_offering(t, draw_values(t["service_plans"], "service_guid"), who)
 
@@ -133,6 +141,21 @@ def _roles_by_type(t: Tables, who: int | None) -> DataFrame:
     return filters.roles_by_type(t["role_grants"], t["spaces"], ["org_manager", "space_developer"])
 
 
+@also_as_user
+def _key_listing(t: Tables, who: int | None) -> DataFrame:
+    """A user reads the keys of the instances that user can read."""
+    keys = t["service_keys"]
+    if who is not None:
+        instances = access.visible_service_instances(t).where(F.col("viewer_id") == who)
+        keys = keys.join(instances.select(F.col("id").alias("service_instance_id")), "service_instance_id", "left_semi")
+    return _first_page(keys.select("id", "guid"), SMALL_PAGE)
+
+
+def _keys_of_instances(t: Tables, who: int | None) -> DataFrame:
+    listed = draw_values(t["service_keys"], "service_instance_id")
+    return t["service_keys"].select("id", "guid", "service_instance_id").join(listed, "service_instance_id", "left_semi")
+
+
 def _key_quota_usage(t: Tables, who: int | None) -> DataFrame:
     return summaries.service_key_usage_by_org(t)
 
@@ -248,7 +271,8 @@ EXPERIMENTS: dict[str, dict[str, Experiment]] = {
     "security_groups": {**_standard("security_groups"), "groups running in listed spaces": _groups_by_space,
                         "rename security groups": _rename_groups, "delete security groups": _delete("security_groups")},
     "service_instances": {**_standard("service_instances"), "instances in listed spaces": _instances_by_space},
-    "service_keys": {"service key quota usage": _key_quota_usage, "create service keys": _create_keys},
+    "service_keys": {"list service keys": _key_listing, "keys of listed instances": _keys_of_instances,
+                     "service key quota usage": _key_quota_usage, "create service keys": _create_keys},
     "service_plans": {**_standard("service_plans"), "plans of listed offerings": _plans_by_offering},
     "users": {"users of organizations": _users_in_orgs, "users of spaces": _users_in_spaces},
     "audit_events": {**_standard("audit_events"), "events of listed types": _events_by_type},
@@ -260,7 +284,7 @@ EXPERIMENTS: dict[str, dict[str, Experiment]] = {
 
 def time_experiments(spark: SparkSession, t: Tables, suite: str, user_id: int, samples: int,
                      run_id: str) -> DataFrame:
-    """Run every experiment of ``suite`` ``samples`` times for the administrator and the user.
+    """Run every experiment of ``suite`` ``samples`` times for the administrator and, where it matters, the user.
 
     Returns one row per timed call, in the captured-call layout the latency
     reports read.
@@ -268,7 +292,8 @@ def time_experiments(spark: SparkSession, t: Tables, suite: str, user_id: int, s
     rows = []
     call = 0
     for name, experiment in EXPERIMENTS[suite].items():
-        for who, label in ((None, "as admin"), (user_id, "as user")):
+        viewers = [(None, "as admin"), (user_id, "as user")]
+        for who, label in viewers if hasattr(experiment, "also_as_user") else viewers[:1]:
             for idx in range(samples):
                 started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 clock = time.perf_counter()
@@ -280,7 +305,7 @@ def time_experiments(spark: SparkSession, t: Tables, suite: str, user_id: int, s
     return spark.createDataFrame(rows, schema)
 
 
-def run_suite(spark: SparkSession, root: str, suite: str, scale: float | None = None,
+def run_suite(spark: SparkSession, root: str, suite: str, scale: float = 1.0,
               samples: int = SAMPLES) -> tuple[str, DataFrame]:
     """Seed, time, report and purge one suite; return (purged snapshot version, latency statistics)."""
     version, _ = build_scenario(spark, root, suite, scale)
@@ -300,7 +325,7 @@ def run_suite(spark: SparkSession, root: str, suite: str, scale: float | None =
     return purged, stats
 
 
-def run_benchmark_suite_run(spark: SparkSession, root: str, suite: str = "organizations") -> DataFrame:
-    """Run the organizations suite at the snapshot's scale and return its latency statistics."""
+def run_benchmark_suite_run(spark: SparkSession, root: str, suite: str = "service_keys") -> DataFrame:
+    """Run the service keys suite at its full size and return its latency statistics."""
     _, stats = run_suite(spark, root, suite)
     return stats

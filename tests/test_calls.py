@@ -100,8 +100,11 @@ def test_flatten_created_matches_python(spark, request, which):
 @pytest.mark.parametrize("job,sql", [(C.run_response_check, C.RESPONSE_CHECK_SQL),
                                      (C.run_latency_report, C.LATENCY_REPORT_SQL),
                                      (C.run_latency_regression, C.LATENCY_REGRESSION_SQL),
+                                     (C.run_experiment_verdicts, C.EXPERIMENT_VERDICTS_SQL),
+                                     (C.run_latency_by_size, C.LATENCY_BY_SIZE_SQL),
                                      (C.run_parse_event_metadata, C.PARSE_EVENT_METADATA_SQL)],
-                         ids=["response_check", "latency_report", "latency_regression", "parse_event_metadata"])
+                         ids=["response_check", "latency_report", "latency_regression", "experiment_verdicts", "latency_by_size",
+                              "parse_event_metadata"])
 @pytest.mark.parametrize("which", ["sf_tiny", "odd"])
 def test_calls_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -166,3 +169,15 @@ def test_latency_changes_compare_consecutive_runs(spark):
     got = {r.run_id: (r.previous_run_id, r.slower) for r in latency.latency_changes(calls).collect()}
     # r4 timed out on every call, so it has no mean and r5 compares with r3.
     assert got == {"r1": (None, None), "r2": ("r1", False), "r3": ("r2", False), "r5": ("r3", True)}
+
+
+def test_verdicts_name_the_first_failed_call(spark):
+    # Made-up calls for the test: a missing text, a wrong exit code, a timeout, and an experiment that only has to succeed.
+    rows = [("r", "keys", "create app", 2, 1, 0, "HTTP/1.1 200 OK"), ("r", "keys", "create app", 1, 5, 0, None),
+            ("r", "keys", "create app", 0, 9, 0, "201 Created"), ("r", "keys", "create route", 0, 2, 22, "201 Created"),
+            ("r", "keys", "add destination", 0, 3, 28, ""), ("r", "keys", "list keys", 0, 4, 0, None)]
+    calls = spark.createDataFrame(rows, "run_id string, suite string, experiment string, sample_idx long, call_id long, "
+                                        "exit_code int, response_trace string")
+    got = {r.experiment: tuple(r)[3:] for r in responses.experiment_verdicts(calls).collect()}
+    assert got == {"create app": (3, 2, False, 5, "missing_text"), "create route": (1, 1, False, 2, "exit_code"),
+                   "add destination": (1, 1, False, 3, "timeout"), "list keys": (1, 0, True, None, None)}

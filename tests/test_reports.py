@@ -3,6 +3,8 @@ partition-independence checks."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ CASES = [
     (R.run_sample_by_fanout, R.SAMPLE_BY_FANOUT_SQL),
     (R.run_sample_per_group, R.SAMPLE_PER_GROUP_SQL),
     (R.run_select_orgs, R.SELECT_ORGS_SQL),
+    (R.run_fanout_profile, R.FANOUT_PROFILE_SQL),
 ]
 
 
@@ -103,3 +106,17 @@ def test_top_k_and_ordinal_samples_agree(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_K_LIMIT", 5)
     by_ordinal = sorted(r.id for r in sampling.sample_exact(orgs, 40, 7).collect())
     assert by_heap == by_ordinal and len(by_heap) == 40
+
+
+def test_groups_draw_many_different_sets_evenly(spark):
+    groups = spark.range(0, 2000).withColumnRenamed("id", "g")
+    pool = spark.range(0, 20).withColumnRenamed("id", "m")
+    draws, times = {}, Counter()
+    for r in sampling.sample_per_group(groups, "g", pool, "m", 5, 3).collect():
+        draws.setdefault(r.g, set()).add(r.m)
+        times[r.m] += 1
+    assert len(draws) == 2000 and all(len(v) == 5 for v in draws.values())
+    assert len({frozenset(v) for v in draws.values()}) > 1200
+    assert all(400 < times[m] < 600 for m in range(20))
+    again = sampling.sample_per_group(groups.repartition(7), "g", pool.repartition(3), "m", 5, 3).collect()
+    assert all(r.m in draws[r.g] for r in again) and len(again) == 10_000

@@ -176,3 +176,13 @@ def test_two_catalogs_in_a_row_do_not_collide(spark):
     assert vis2.groupBy("plan_guid").count().where(F.col("count") != 3).count() == 0
     padded = second.select(F.length("create_instance_schema").alias("n")).distinct().collect()
     assert [r.n for r in padded] == [G.PLAN_PADDING_CHARS]
+
+
+def test_a_second_batch_has_guids_of_its_own(spark, sf_tiny):
+    for job, guid in ((S.run_generate_routes, "route_guid"), (S.run_assign_isolation_segments, "segment_guid"),
+                      (S.run_generate_security_group_links, "group_guid")):
+        first = job(spark, sf_tiny)
+        version = first.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+        second = job(spark, version)
+        assert first.select(guid).join(second.select(guid), guid).count() == 0
+        assert second.count() > 0

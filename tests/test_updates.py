@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, duck_for
-from tenantlake.operators import changes, purge
+from tenantlake.operators import changes, enlarge, purge, teardown
 from tenantlake.plans import updates as U
 from tenantlake.sources.tables import Tables
 
@@ -19,6 +19,8 @@ CASES = [
     (U.run_create_apps_and_routes, U.CREATE_APPS_AND_ROUTES_SQL),
     (U.run_rename_security_groups, U.RENAME_SECURITY_GROUPS_SQL),
     (U.run_delete_resources, U.DELETE_RESOURCES_SQL),
+    (U.run_destination_teardown, U.DESTINATION_TEARDOWN_SQL),
+    (U.run_enlarge_snapshot, U.ENLARGE_SNAPSHOT_SQL),
     (U.run_purge_perf_data, U.PURGE_PERF_DATA_SQL),
     (U.run_purge_identity_users, U.PURGE_IDENTITY_USERS_SQL),
 ]
@@ -234,3 +236,29 @@ def test_replace_with_an_empty_list_clears_the_route(spark, sf_tiny):
     assert next_mappings.where(F.col("route_guid") == route).count() == 0
     others = mappings.where(F.col("route_guid") != route).select("route_guid", "app_guid").distinct().count()
     assert pairs.count() == others
+
+
+def test_teardown_accounts_for_every_lost_mapping(spark, odd):
+    t = Tables(spark, odd)
+    outcome, left = teardown.tear_down_destinations(t["route_mappings"], t["api_calls"])
+    removed = outcome.agg(F.sum("mappings_removed")).first()[0]
+    assert removed == t["route_mappings"].count() - left.count() > 0
+    again, _ = teardown.tear_down_destinations(left, t["api_calls"])
+    assert again.where("found OR mappings_removed > 0").count() == 0
+
+
+def test_copies_keep_their_links_to_themselves(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    stride = enlarge.id_stride(t)
+    spaces, orgs = (enlarge.copies(t, name, 3, stride) for name in ("spaces", "organizations"))
+    instances = enlarge.copies(t, "service_instances", 3, stride)
+    named = orgs.select(F.col("id").alias("organization_id"), F.col("name").alias("org_name"))
+    source = t["spaces"].join(t["organizations"].select(F.col("id").alias("organization_id"),
+                                                        F.col("name").alias("org_name")), "organization_id")
+    pairs = spaces.join(named, "organization_id").groupBy("name", "org_name").count()
+    assert pairs.where("count % 2 = 1").count() == 0
+    assert pairs.agg(F.sum("count")).first()[0] == 2 * source.count()
+    shares = lambda i, s: i.select(F.explode("shared_space_guids").alias("guid")).join(s.select("guid"), "guid").count()
+    assert shares(instances, spaces) == 2 * shares(t["service_instances"], t["spaces"])
+    assert shares(instances, t["spaces"]) == 0
+    assert enlarge.copies(t, "spaces", 1, stride).count() == 0
