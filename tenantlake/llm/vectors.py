@@ -1,9 +1,10 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Every tree projects the vectors on a random direction and splits at the median,
-again and again; vectors close to a split go to both sides.  Two similar
-vectors therefore share a leaf in nearly every tree.  Within leaves all pairs
-are compared exactly, so no false link is ever made.
+again and again; vectors within the link distance of a split go to both sides.
+Two similar vectors therefore share a leaf in nearly every tree, however
+densely others lie around them.  Within leaves all pairs are compared exactly,
+so no false link is ever made.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tenantlake.operators.ordinal import with_ordinal
 TREES, DEPTH, LEAF = 4, 12, 1000
 # Vectors used to place the splits; all vectors are then indexed.
 SAMPLE = 20_000
-# Share of a branch's vectors, on each side of the median, that go to both sides.
-SPILL = 0.06
+# Share of a branch of evenly spread vectors that one side of a split gets at the default link distance.
+SIDE = 0.58
 
 
 def unit_vectors(column: pd.Series) -> list[np.ndarray | None]:
@@ -49,21 +50,31 @@ def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Forest:
-    """Random directions, one for each tree and level, and the split points that a sample gives."""
+    """Random directions, one for each tree and level, and the split points that a sample gives.
 
-    def __init__(self, sample: np.ndarray, seed: int = 5):
+    Along a standard normal direction, 95% of the pairs at distance ``reach`` lie
+    less than twice ``reach`` apart, so a margin of ``reach`` on either side of a
+    split keeps them together.  A dense group fits into the margins; where that
+    leaves no fewer pairs to compare than before, the branch stays whole.
+    """
+
+    def __init__(self, sample: np.ndarray, reach: float, seed: int = 5):
         self.directions = np.random.default_rng(seed).standard_normal((TREES, DEPTH, sample.shape[1]))
-        self.splits: list[dict[int, tuple[float, float, float]]] = []
+        self.splits: list[dict[int, tuple[float, float]]] = []
         for tree in range(TREES):
             splits, branches = {}, {1: np.arange(len(sample))}
             for level in range(DEPTH):
                 along, below = sample @ self.directions[tree, level], {}
                 for branch, rows in branches.items():
                     if len(rows) >= 40:
-                        low, mid, high = np.quantile(along[rows], [0.5 - SPILL, 0.5, 0.5 + SPILL])
-                        splits[branch] = (low, mid, high)
-                        below[2 * branch] = rows[along[rows] <= high]
-                        below[2 * branch + 1] = rows[along[rows] >= low]
+                        middle = np.median(along[rows])
+                        left, right = rows[along[rows] <= middle + reach], rows[along[rows] >= middle - reach]
+                        if len(left) ** 2 + len(right) ** 2 < len(rows) ** 2:
+                            splits[branch] = (middle - reach, middle + reach)
+                            below[2 * branch], below[2 * branch + 1] = left, right
+                        else:  # all go left, and the next level tries another direction
+                            splits[branch] = (np.inf, np.inf)
+                            below[2 * branch] = rows
                 branches = below
             self.splits.append(splits)
 
@@ -79,7 +90,7 @@ class Forest:
                     if b not in split:
                         found.append(TREES * b + tree)
                         continue
-                    if along[level] <= split[b][2]:
+                    if along[level] <= split[b][1]:
                         below.append(2 * b)
                     if along[level] >= split[b][0]:
                         below.append(2 * b + 1)
@@ -129,13 +140,14 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     chosen = stored(alike.join(own, ["first", "label"]).dropDuplicates(["node"])
                     .withColumn("dims", F.size("embedding")), "distinct-vectors")
     sizes = chosen.groupBy("label", "dims").agg(F.count(F.lit(1)).alias("rows"))
-    # Each level leaves 0.56 of a branch; a label's trees end where its leaves hold about LEAF vectors.
-    depth = F.least(F.lit(DEPTH), F.greatest(F.lit(0), F.ceil(F.log(F.col("rows") / LEAF) / -np.log(0.5 + SPILL))))
+    # A label's trees end where its leaves hold about LEAF vectors.
+    depth = F.least(F.lit(DEPTH), F.greatest(F.lit(0), F.ceil(F.log(F.col("rows") / LEAF) / -np.log(SIDE))))
     placed = chosen.join(sizes.select("label", "dims", depth.cast("int").alias("depth")), ["label", "dims"])
     sample = chosen.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    forests = {}
+    forests, reach = {}, float(np.sqrt(max(0.0, 2 - 2 * least)))
     for dims in {len(v) for v in sample}:
-        forests[dims] = Forest(np.stack([u for u in unit_vectors(v for v in sample if len(v) == dims) if u is not None]))
+        units = [u for u in unit_vectors(v for v in sample if len(v) == dims) if u is not None]
+        forests[dims] = Forest(np.stack(units), reach)
     shared = spark.sparkContext.broadcast(forests)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

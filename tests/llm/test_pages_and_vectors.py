@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tenantlake.llm import vectors, warc
 
@@ -56,3 +57,16 @@ def test_vectors_link_as_in_brute_force(spark, monkeypatch):
     assert found[906] == found[907] == (1, 906)
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert vectors.similar_vectors(empty).count() == 0
+
+
+def test_links_inside_a_dense_group_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 60)
+    rng = np.random.default_rng(4)
+    group = rng.standard_normal(32) + 0.08 * rng.standard_normal((800, 32))
+    unit = np.concatenate([group, rng.standard_normal((1600, 32))])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    found = vectors.similar_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(unit)], "vec_id bigint, embedding array<double>, label int"))
+    links = (unit @ unit.T >= 0.98).sum() - len(unit)
+    assert links > 500_000
+    assert 0.99 * links <= found.agg(F.sum("n_links")).first()[0] <= links
