@@ -80,7 +80,7 @@ TRAINING = 60_000
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's probability of being toxic, learned from two thirds of the labels."""
+    """Every document's probability of being toxic and its toxic passages, learned from two thirds of the labels."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(3)) == 1
     labels = (read_corpus(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull())
@@ -89,4 +89,4 @@ def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.join(F.broadcast(labels), "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("__toxicity").alias("score"),
-        (F.col("__toxicity") >= 0.7).cast("int").alias("predicted"))
+        (F.col("__toxicity") >= 0.7).cast("int").alias("predicted"), spans.written("__passages").alias("passages"))

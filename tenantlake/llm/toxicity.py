@@ -2,10 +2,10 @@
 
 Each word scores the log-odds of standing in a toxic rather than a clean text,
 shrunk by a Dirichlet prior towards the rate of all texts; words without
-evidence cost a little.  One linear scan finds every passage whose score
-cannot be raised by extending or cutting it.  Long clean texts reach high
-scores by chance, so a text's best passage is judged by the extreme-value law
-for the best segment of a clean text of its length.
+evidence cost a little.  The passage with the highest score is taken first,
+then those on either side of it.  Long clean texts reach high scores by chance,
+so each passage is judged by the extreme-value law for the best segment of a
+clean text of that length.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlake.llm.spans import SPANS
+
 WORDS = re.compile(r"[^\W\d_]+")
 # Besides whole words, their first letters are scored, which carries over to inflected forms.
 STEMS = (4, 5, 6, 7)
@@ -46,6 +49,40 @@ class Gains(dict):
         return gain
 
 
+def best_run(hits: list[tuple[int, str, float]], cost: float) -> tuple[float, int, int]:
+    """The run of ``hits`` (position, word, gain) with the highest score, as (score, first hit, last hit).
+
+    A word counts once in a run.  Its repeats there are no further evidence and
+    cost as much as any other word.
+    """
+    scores = np.zeros(len(hits))  # of the runs from each hit to the current one
+    best, low, last = (0.0, 0, 0), 0, {}
+    for i, (at, word, gain) in enumerate(hits):
+        if i:
+            scores[low:i] -= cost * (at - hits[i - 1][0] - 1)
+        fresh = max(low, last.get(word, -1) + 1)
+        scores[low:fresh] -= cost
+        scores[fresh:i + 1] += gain
+        last[word] = i
+        # What has no positive score so far only burdens a later run.
+        while scores[low] <= 0:
+            low += 1
+        top = low + int(scores[low:i + 1].argmax())
+        if scores[top] > best[0]:
+            best = (float(scores[top]), top, i)
+    return best
+
+
+def word_places(text: str) -> list[tuple[int, int]]:
+    """Start and end in ``text`` of each word of its lower-case form, which can be longer."""
+    lower = text.lower()
+    places = [m.span() for m in WORDS.finditer(lower)]
+    if len(lower) == len(text):
+        return places
+    origin = [i for i, c in enumerate(text) for _ in c.lower()]
+    return [(origin[a], origin[b - 1] + 1) for a, b in places]
+
+
 @dataclass
 class ToxicModel:
     """Scores of the telling terms, the cost of any other word, and the law of clean texts' best passages."""
@@ -58,40 +95,31 @@ class ToxicModel:
     def __post_init__(self):
         self.gains = Gains(self.scores)
 
-    def passages(self, text: str | None) -> tuple[int, list[tuple[float, int, int]]]:
-        """The number of words and every maximal passage as (score, first word, last word).
+    def chance(self, score: float, n_words: int) -> float:
+        """Chance that a passage is toxic: its score against the clean ones expected in a text of ``n_words``."""
+        expected = math.exp(min(700.0, math.log(n_words + 1) - self.decay * score))
+        by_chance = -math.expm1(-expected)
+        return self.odds / (self.odds + by_chance)
 
-        A word counts where it first occurs, as its repeats are no further evidence.
-        """
+    def passages(self, text: str | None, least: float = 0.7) -> tuple[float, list[tuple[int, int]]]:
+        """The chance of the best passage, and start and end of every passage whose chance is ``least`` or more."""
         words = WORDS.findall((text or "").lower())
-        segments, total, before, seen = [], 0.0, -1, set()
-        # Each segment keeps the running total before and after it; a new one absorbs those it improves on.
-        for i, gain in enumerate(map(self.gains.__getitem__, words)):
-            if not gain or words[i] in seen:
-                continue
-            seen.add(words[i])
-            total -= self.cost * (i - before - 1)
-            start, first = total, i
-            total += gain
-            before = i
-            while segments:
-                j = len(segments) - 1
-                while j >= 0 and segments[j][0] >= start:
-                    j -= 1
-                if j < 0 or segments[j][1] >= total:
-                    break
-                start, first = segments[j][0], segments[j][2]
-                del segments[j:]
-            segments.append((start, total, first, i))
-        return len(words), [(high - low, a, b) for low, high, a, b in segments]
+        hits = [(i, w, gain) for i, (w, gain) in enumerate(zip(words, map(self.gains.__getitem__, words))) if gain]
+        best, found, parts = self.chance(0.0, len(words)), [], [hits]
+        while parts:
+            if part := parts.pop():
+                score, a, b = best_run(part, self.cost)
+                chance = self.chance(score, len(words))
+                best = max(best, chance)
+                if chance >= least:
+                    found.append((part[a][0], part[b][0]))
+                    parts += [part[:a], part[b + 1:]]
+        places = word_places(text) if found else []
+        return best, [(places[a][0], places[b][1]) for a, b in sorted(found)]
 
     def probability(self, text: str | None) -> float:
-        """Chance that the text is toxic: its passages against the clean ones expected in a text of its length."""
-        n, found = self.passages(text)
-        best = max((s for s, _, _ in found), default=0.0)
-        expected = math.exp(min(700.0, math.log(n + 1) - self.decay * best))
-        by_chance = -math.expm1(-expected)
-        return self.odds / (self.odds + by_chance)
+        """Chance that the text is toxic, which is that of its best passage."""
+        return self.passages(text)[0]
 
 
 def solve_decay(scores: np.ndarray, rates: np.ndarray, cost: float) -> float:
@@ -156,12 +184,22 @@ def fit(labelled: DataFrame, prior: float = 20.0, certainty: float = 1.6, tellin
     return ToxicModel(dict(zip(scored["term"], scores.tolist())), cost, decay, toxic / clean)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
-    """Add ``__toxicity``, the probability of each whole text being toxic; null and empty texts get the lowest."""
+def score_toxicity(docs: DataFrame, model: ToxicModel, least: float = 0.7) -> DataFrame:
+    """Add ``__toxicity``, the probability of each whole text being toxic, and ``__passages``.
+
+    The passages are all those that are toxic with a probability of ``least`` or
+    more.  Null and empty texts have none and get the lowest probability.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    kind = pa.struct([("probability", pa.float64()), ("passages", pa.list_(span))])
 
-    def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(f"struct<probability:double,passages:{SPANS}>")
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([shared.value.probability(t) for t in texts], dtype=float)
+            rows = [shared.value.passages(t.as_py(), least) for t in texts]
+            yield pa.array([{"probability": p, "passages": [{"start": a, "rank": 0, "end": b, "kind": "toxic"} for a, b in found]}
+                            for p, found in rows], kind)
 
-    return docs.withColumn("__toxicity", F.pandas_udf(probability, "double")("text"))
+    return (docs.withColumn("__judged", judged("text")).withColumn("__toxicity", F.col("__judged.probability"))
+            .withColumn("__passages", F.col("__judged.passages")).drop("__judged"))
