@@ -1,10 +1,10 @@
 """Personal data in text, and the words that give it away.
 
 Addresses and numbers are found by form.  Each distinct one is an entity to
-protect.  How much a nearby word reveals of it is measured over the whole corpus:
-their pointwise mutual information, divided by the entity's own information
-content.  A share of 1 means that the word occurs only with that entity, so
-that leaving it in the text would identify what was taken out.
+protect.  How much a word of the same text reveals of it is measured over the
+whole corpus: their pointwise mutual information by document, divided by the
+entity's own information content.  A share of 1 means that the word occurs only
+with that entity, so that leaving it in the text would identify what was taken out.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlake.llm.spans import SPANS
-from tenantlake.llm.tables import stored
+from tenantlake.llm.tables import stored, text_hash
 
 # The forms, with the test that a match must pass.  A match can only begin where the previous one ended or
 # where its first run of characters begins; saying so keeps long runs from being tried at each position.
@@ -29,8 +29,8 @@ KINDS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "length(regexp_replace(m, '[^0-9]', '')) between 10 and 15"),
 }
 TERM = r"\p{L}{4,}"
-# Characters on either side of an entity in which a word counts as said about it.
-NEAR = 80
+# Characters on either side of an entity, and long words on either side of a word, that are its surroundings.
+NEAR, AROUND = 80, 10
 
 
 def matches(text: str, pattern: str, kind: str, rank: int, test: str = "true") -> Column:
@@ -64,33 +64,50 @@ def personal_spans(text: str = "text") -> Column:
 
 
 def revealing_terms(docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
-    """``doc_id, terms``: the words in each document that reveal one of its entities.
+    """``doc_id, terms``: the words that reveal an entity of the document, wherever in the text they stand.
 
-    A word must stand near the entity in ``min_contexts`` different
-    surroundings, as one passage copied many times is evidence of nothing.
+    One passage copied many times is evidence of nothing.  A word must
+    therefore share ``min_contexts`` texts with the entity that differ both around the
+    word and as a whole, or stand near the entity in as many different surroundings.
     """
     about = F.expr(f"""transform(spans, s -> struct(
         lower(substring(text, s.start + 1, s.end - s.start)) as entity,
         lower(concat(substring(text, greatest(s.start - {NEAR}, 0) + 1, least(s.start, {NEAR})), ' ',
                      substring(text, s.end + 1, {NEAR}))) as context))""")
-    seen = (docs.select("doc_id", "text", F.col("__spans").alias("spans")).where("size(spans) > 0")
-            .select("doc_id", F.explode(about).alias("x"))
-            .select("doc_id", F.xxhash64("x.entity").alias("entity"), F.xxhash64("x.context").alias("context"),
-                    F.array_distinct(F.regexp_extract_all("x.context", F.lit(TERM), F.lit(0))).alias("terms")))
-    seen = stored(seen, "entities")
-    near = (seen.withColumn("term", F.explode("terms")).groupBy("entity", "term", "context", "doc_id").agg(F.lit(1))
-            .groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                           F.count_distinct("doc_id").alias("together"))
-            .where(F.col("contexts") >= min_contexts))
-    entities = seen.groupBy("entity").agg(F.count_distinct("doc_id").alias("mentions"))
+    texts = stored(docs.select("doc_id", "text", F.col("__spans").alias("spans")).where("size(spans) > 0")
+                   .select("doc_id", "text", text_hash().alias("copy"), about.alias("about")), "entities")
+    seen = texts.select("doc_id", "copy", F.explode("about").alias("x")).select(
+        "doc_id", "copy", F.xxhash64("x.entity").alias("entity"), F.xxhash64("x.context").alias("context"),
+        F.array_distinct(F.regexp_extract_all("x.context", F.lit(TERM), F.lit(0))).alias("terms"))
+    near = (seen.select("entity", "context", F.explode("terms").alias("term")).groupBy("entity", "term")
+            .agg(F.count_distinct("context").alias("near")).where(F.col("near") >= min_contexts))
+    # Equal texts are worked on once and counted as often as they occur.  Entities in too few places drop out here.
+    held = (seen.groupBy("entity", "copy").agg(F.count_distinct("context").alias("places"))
+            .join(texts.groupBy("copy").agg(F.count(F.lit(1)).alias("n")), "copy"))
+    entities = held.groupBy("entity").agg(F.sum("n").alias("mentions"), F.sum("places").alias("places")).where(
+        F.col("places") >= min_contexts).drop("places")
+    held = stored(held.drop("places").join(entities, "entity"), "recurring-entities")
+    # Each word of their texts with its first surroundings, and the least pair of words, which near copies share.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))
+    told = (texts.join(held.select("copy").distinct(), "copy", "left_semi").select("copy", words.alias("words"))
+            .select("copy", F.expr("array_min(transform(words, (w, i) -> xxhash64(w, get(words, i + 1))))").alias("sketch"),
+                    F.explode(F.expr(f"""transform(words, (w, i) -> struct(w as term, i as at, xxhash64(
+                        slice(words, greatest(i + 1 - {AROUND}, 1), least(i, {AROUND}) + 1 + {AROUND})) as context))""")).alias("x"))
+            .groupBy("copy", F.col("x.term").alias("term"))
+            .agg(F.min_by("x.context", "x.at").alias("context"), F.min("sketch").alias("sketch")))
     # In how many documents each word of the corpus occurs.  Words travel as hashes, summed before the shuffle.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    common = docs.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(
+    common = docs.select(F.explode(F.array_distinct(words)).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(
         F.count(F.lit(1)).alias("documents"))
     total = docs.count()
+    # A word in more documents than this can't reach the threshold, even if it is in all that mention the entity.
+    rare = F.expr(f"documents <= 1.001D * {total}D * pow(mentions / {total + 1}D, {threshold}D)")
     share = F.expr(f"ln(together * {total}D / (mentions * documents)) / ln({total + 1}D / mentions)")
-    risky = (near.join(entities, "entity").join(common, F.xxhash64("term") == common["word"])
-             .where(share >= threshold).select("entity", "term"))
+    risky = (told.join(common, F.xxhash64("term") == common["word"]).join(held, "copy").where(rare)
+             .groupBy("entity", "term", "mentions", "documents")
+             .agg(F.sum("n").alias("together"), F.count_distinct("context").alias("contexts"),
+                  F.count_distinct("sketch").alias("sketches"))
+             .where(share >= threshold).join(near, ["entity", "term"], "left")
+             .where(F.col("near").isNotNull() | (F.least("contexts", "sketches") >= min_contexts)).select("entity", "term"))
     return seen.select("doc_id", "entity").distinct().join(risky, "entity").groupBy("doc_id").agg(
         F.array_sort(F.collect_set("term")).alias("terms"))
 
