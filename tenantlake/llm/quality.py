@@ -29,7 +29,7 @@ RULES = [
     ("duplicate lines", "b", "n_dup_lines > 0.3 * n_lines"),
     ("capitals", "b", "n_upper > n_lower"),
     ("word length", "b", "word_chars > 15 * n_words or word_chars < 2 * n_words"),
-    ("vocabulary", "b", "n_distinct < 0.2 * n_words and n_words < 1000"),
+    ("vocabulary", "b", "n_distinct < 0.2 * least(n_words, 1000)"),
     ("prose", "g", "n_symbols < 0.02 * n_words and n_upper < 0.3 * n_lower + 10 and n_distinct > 0.3 * least(n_words, 1000)"
                    " and word_chars between 3 * n_words and 10 * n_words"),
 ]
