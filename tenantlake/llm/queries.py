@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm import (byte_pairs, line_runs, mixing, near_duplicates, personal_data, quality, secret_scan, spans,
-                            toxicity, vectors, warc)
+                            toxicity, vectors, warc, whitening, word_vectors)
 from tenantlake.llm.tables import read_corpus
 
 
@@ -75,18 +75,46 @@ def run_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
         "kept", F.expr("vec_id = component_id"))
 
 
-# Labelled documents the toxicity model is fitted on at most.
+# Labelled documents that a model is fitted on, about: more are thinned out by a hash of their id.
 TRAINING = 60_000
 
 
+def about(labels: DataFrame, n: int) -> DataFrame:
+    """All of ``labels``, or a repeatable sample of about ``n`` of them; no task sees more than its own rows."""
+    share = n / max(1, labels.count())
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
+
+
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being toxic and its toxic passages, learned from two thirds of the labels."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(3)) == 1
     labels = (read_corpus(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(TRAINING))
-    # At most TRAINING rows of two numbers, so the texts need no shuffle to meet them.
-    model = toxicity.fit(docs.join(F.broadcast(labels), "doc_id"))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # About TRAINING rows of two numbers, so the texts need no shuffle to meet them.
+    model = toxicity.fit(docs.join(F.broadcast(about(labels, TRAINING)), "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("__toxicity").alias("score"),
         (F.col("__toxicity") >= 0.7).cast("int").alias("predicted"), spans.written("__passages").alias("passages"))
+
+
+def run_whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's first 16 whitened components, one a row, with the exact distance from the mean."""
+    rows = read_corpus(spark, root, "embeddings").select("vec_id", whitening.on_grid("embedding").alias("grid"))
+    white = whitening.whiten(rows.where("grid is not null"), "grid")
+    return white.select("vec_id", "__white", F.posexplode("__white.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "__white.n", F.expr("try_cast(__white.deviation as bigint)").alias("deviation"),
+        "whitened", F.expr("__white.explained[at]").alias("explained"), "__white.identity_error")
+
+
+def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being of good quality, learned from three quarters of the labels."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
+    labels = (read_corpus(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    vectors = word_vectors.learn_word_vectors(docs)
+    network = word_vectors.fit_quality(docs.join(F.broadcast(about(labels, TRAINING)), "doc_id"), vectors)
+    return word_vectors.score_quality(docs, vectors, network).select(
+        "doc_id", held_out.alias("held_out"), F.col("__probability").alias("score"),
+        (F.col("__probability") >= 0.7).cast("int").alias("predicted"))
