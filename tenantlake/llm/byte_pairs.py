@@ -13,7 +13,6 @@ import base64
 import math
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 # position can match both them and a contraction, so the order of these two does not matter.
 PATTERN = regex.compile(r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 
-# Pieces remembered by one worker.
+# Pieces remembered during one task.
 REMEMBERED = 150_000
 
 
@@ -182,12 +181,6 @@ class TextEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
-def text_encoder(ranks: bytes) -> TextEncoder:
-    """A worker's encoder, which keeps what it remembers from one task to the next."""
-    return TextEncoder(Vocabulary(parse_ranks(ranks)))
-
-
 def portions(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in lists of about ``size`` characters, null as empty."""
     part, length = [], 0
@@ -223,15 +216,14 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.arrow_udf("struct<ids:array<int>,bytes:binary>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(shared.value)
+        # What the encoder remembers goes when the task ends, as the worker may serve other jobs next.
+        encoder = TextEncoder(Vocabulary(parse_ranks(shared.value)))
         for texts in batches:
-            found = []
             for part in portions(texts):
                 encoded = [np.array(ids, np.int32) for ids in encoder.encode(part)]
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in encoded])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *encoded])))
-                found.append(pa.StructArray.from_arrays([ids, decoded(encoder.vocabulary.tokens, ids)], ["ids", "bytes"]))
-            yield pa.concat_arrays(found)
+                yield pa.StructArray.from_arrays([ids, decoded(encoder.vocabulary.tokens, ids)], ["ids", "bytes"])
 
     return (docs.withColumn("__coded", coded("text")).withColumn("__ids", F.col("__coded.ids"))
             .withColumn("__bytes", F.col("__coded.bytes")).drop("__coded"))

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlake.llm.tables import stored
+
 SPACES, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 
 FEATURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, " \
@@ -92,8 +94,9 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     fail.  The others stay if their probability reaches ``threshold``.
     """
     text_features = F.pandas_udf(batch_features, FEATURES)
-    # The row's own columns stay inside a struct, so that none can clash with the counts.
-    counted = (docs.select(F.struct(*docs.columns).alias("__row"), text_features("text").alias("__f"))
+    # The row's own columns stay inside a struct, so that none can clash with the counts.  The counts are
+    # written with it, as both the votes' accuracies and the verdicts need them.
+    counted = (stored(docs.select(F.struct(*docs.columns).alias("__row"), text_features("text").alias("__f")), "quality-counts")
                .select("__row", "__f.*").withColumn("votes", votes()))
     # One row per vote pattern: at most 2 ** len(RULES) of them, whatever the corpus size.
     patterns = {r["votes"]: r["n"] for r in counted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}

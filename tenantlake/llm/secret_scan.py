@@ -31,9 +31,12 @@ WINDOW = 20
 # Twenty random characters have about 3.2 bits as hex digits and 4.0 as letters and digits.
 CLASSES = [(frozenset("0123456789abcdef"), 2.9), (frozenset("0123456789ABCDEF"), 2.9),
            (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.7)]
-# Not secret: plain words joined by dashes and the like, numbers, UUIDs, and placeholders from manuals.
+# Not secret: plain words joined by dashes and the like, numbers and UUIDs.
 ALLOWED = [r"[A-Za-z]+(?:[+/_=-]+[A-Za-z]+)*[+/_=-]*", r"[0-9+/_=-]+",
-           r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*(?:EXAMPLE|example|xxxx|XXXX).*"]
+           r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"]
+# Placeholders from manuals.  Only the suspect part counts: plain words before and after it, as in a path, say nothing of it.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|xxxx|XXXX")
+BESIDE = re.compile(r"^(?:(?:[A-Z]?[a-z]*|[A-Z]+)[/=]+)+|(?:[/=]+(?:[A-Z]?[a-z]*|[A-Z]+))+$")
 SHARE = [n * math.log2(n) / WINDOW if n else 0.0 for n in range(WINDOW + 1)]
 
 
@@ -80,8 +83,9 @@ def secret_spans(text: str | None, allowed: re.Pattern) -> list[dict]:
         windows = sorted({w for characters, bits in CLASSES for w in random_windows(m[0], characters, bits)})
         reach = 0
         for start, end in windows:
+            example = PLACEHOLDER.search(BESIDE.sub("", m[0][start:end]))
             start, end = m.start() + max(start, reach), m.start() + end
-            if end > start and not any(a <= start and end <= b for a, _, b in known):
+            if end > start and not example and not any(a <= start and end <= b for a, _, b in known):
                 found.append((start, 3, end))
             reach = max(reach, end - m.start())
     names = [*KINDS, "entropy"]

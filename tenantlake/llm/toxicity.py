@@ -135,13 +135,13 @@ def solve_decay(scores: np.ndarray, rates: np.ndarray, cost: float) -> float:
     return low
 
 
-def fit(labelled: DataFrame, prior: float = 20.0, certainty: float = 1.6, telling: float = 1.0, most_terms: int = 50_000) -> ToxicModel:
+def fit(labelled: DataFrame, prior: float = 20.0, certainty: float = 1.6, telling: float = 1.0) -> ToxicModel:
     """Learn from ``text, toxic``.
 
     Terms count once a document.  A term is kept if its log-odds stay above
     ``telling`` after subtracting ``certainty`` standard errors, which leaves out the
-    common words of whatever language or subject has more toxic texts;
-    ``most_terms`` bounds the model.
+    common words of whatever language or subject has more toxic texts.  The model
+    has at most the terms of the labelled texts, so their number bounds it.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -174,7 +174,7 @@ def fit(labelled: DataFrame, prior: float = 20.0, certainty: float = 1.6, tellin
     a, b = F.col("toxic") + share, F.col("clean") + share
     odds = F.log(a / (toxic + prior - a)) - F.log(b / (clean + prior - b))
     scored = (counted.where("term not in ('', ' ') and toxic > 0").withColumn("score", odds - certainty * F.sqrt(1 / a + 1 / b))
-              .where(F.col("score") > telling).orderBy(F.desc("score"), "term").limit(most_terms).toPandas())
+              .where(F.col("score") > telling).toPandas().sort_values("term"))
     counted.unpersist()
     # How often clean texts use each term, with a little added for those that never do.
     rates = (scored["clean"].to_numpy(float) + 0.1) / (totals[" "]["clean"] + 1)

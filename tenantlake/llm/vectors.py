@@ -22,7 +22,7 @@ from tenantlake.llm.tables import stored
 from tenantlake.operators.ordinal import with_ordinal
 
 TREES, DEPTH, LEAF = 4, 12, 1000
-# Vectors used to place the splits; all vectors are then indexed.
+# Vectors used to place the splits, about; all vectors are then indexed.
 SAMPLE = 20_000
 # Share of a branch of evenly spread vectors that one side of a split gets at the default link distance.
 SIDE = 0.58
@@ -46,7 +46,7 @@ def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = [None if unit is None else hashlib.blake2b(np.asarray(v, float).tobytes(), digest_size=16).hexdigest()
                 for v, unit in zip(batch["embedding"], unit_vectors(batch["embedding"]))]
-        yield batch[["vec_id", "label"]].assign(key=keys)
+        yield batch.assign(key=keys)
 
 
 class Forest:
@@ -127,23 +127,24 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     Vectors link when their labels are equal and not null, their lengths are
     equal and their cosine is ``least`` or more.  Vectors that are null, empty, zero
     or hold a null, infinite or NaN component link with nothing.  ``component_id`` is
-    the smallest vec_id within reach.
+    the smallest vec_id within reach.  Each row is a vector of its own, also where
+    several share an id or have none.
     """
     spark = vectors.sparkSession
-    rows = stored(vectors.select("vec_id", "label", "embedding").mapInPandas(
-        keyed, f"vec_id {dict(vectors.dtypes)['vec_id']}, label {dict(vectors.dtypes)['label']}, key string"), "vector-keys")
+    columns = ", ".join(f"{c} {dict(vectors.dtypes)[c]}" for c in ("vec_id", "label", "embedding"))
+    rows = stored(vectors.select("vec_id", "label", "embedding").mapInPandas(keyed, columns + ", key string"), "vector-keys")
+    # One row for each class of equal vectors, with any of them.
     alike = rows.where("key is not null and label is not null").groupBy("label", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("vec_id").alias("first"))
+        F.count(F.lit(1)).alias("n"), F.min("vec_id").alias("first"), F.first("embedding").alias("embedding"))
     alike = stored(with_ordinal(alike, ["label", "key"], "node"), "vector-classes")
-    # The vectors themselves are fetched again for one row of each class of equal ones.
-    own = vectors.select(F.col("vec_id").alias("first"), "label", "embedding")
-    chosen = stored(alike.join(own, ["first", "label"]).dropDuplicates(["node"])
-                    .withColumn("dims", F.size("embedding")), "distinct-vectors")
+    chosen = alike.withColumn("dims", F.size("embedding"))
     sizes = chosen.groupBy("label", "dims").agg(F.count(F.lit(1)).alias("rows"))
     # A label's trees end where its leaves hold about LEAF vectors.
     depth = F.least(F.lit(DEPTH), F.greatest(F.lit(0), F.ceil(F.log(F.col("rows") / LEAF) / -np.log(SIDE))))
     placed = chosen.join(sizes.select("label", "dims", depth.cast("int").alias("depth")), ["label", "dims"])
-    sample = chosen.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    share = min(1.0, SAMPLE / max(1, chosen.count()))
+    drawn = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = chosen.where(drawn).select("embedding").toPandas()["embedding"]
     forests, reach = {}, float(np.sqrt(max(0.0, 2 - 2 * least)))
     for dims in {len(v) for v in sample}:
         units = [u for u in unit_vectors(v for v in sample if len(v) == dims) if u is not None]

@@ -70,3 +70,13 @@ def test_links_inside_a_dense_group_are_kept(spark, monkeypatch):
     links = (unit @ unit.T >= 0.98).sum() - len(unit)
     assert links > 500_000
     assert 0.99 * links <= found.agg(F.sum("n_links")).first()[0] <= links
+
+
+def test_vectors_that_share_an_id_or_have_none(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(5, a), (5, b), (6, a), (7, b), (7, [0.0, 1.0, 0.001]), (8, None), (8, c), (9, c), (None, c), (None, [0.1, 0.1, 0.0])]
+    found = vectors.similar_vectors(spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id bigint, embedding array<double>, label int"))
+    units = [np.array(v) / np.linalg.norm(v) if v else None for _, v in rows]
+    near = [[j for j, v in enumerate(units) if u is not None and v is not None and u @ v >= 0.98] for u in units]
+    want = [(i, max(0, len(x) - 1), min((rows[j][0] for j in x if rows[j][0] is not None), default=i)) for (i, _), x in zip(rows, near)]
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in found.collect())
