@@ -106,11 +106,16 @@ def instance_space_links(t: Tables) -> DataFrame:
     return owned.unionByName(shared)
 
 
+def reachable_instances(t: Tables) -> DataFrame:
+    """(viewer_id, instance_id, owned) for instances owned by, or shared into, a readable space."""
+    return (_spaces(t).join(instance_space_links(t), "space_id")
+            .groupBy("viewer_id", "instance_id").agg(F.max(F.col("owned").cast("int")).alias("owned")))
+
+
 def visible_service_instances(t: Tables) -> DataFrame:
     """(viewer_id, id, guid, name, space_id, service_plan_id, shared) for instances owned by,
     or shared into, a readable space.  ``shared`` is true when sharing is the only way in."""
-    reach = (_spaces(t).join(instance_space_links(t), "space_id")
-             .groupBy("viewer_id", "instance_id").agg(F.max(F.col("owned").cast("int")).alias("owned")))
+    reach = reachable_instances(t)
     payload = t["service_instances"].select(F.col("id").alias("instance_id"), "guid", "name", "space_id",
                                             "service_plan_id")
     return (reach.join(payload, "instance_id")
@@ -142,29 +147,40 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.select(*cols).dropDuplicates(["id"])
 
 
-def visible_event_ids(t: Tables, *columns: str) -> DataFrame:
-    """Distinct (viewer_id, id, *columns) for events whose organization or space is readable.
+def org_viewers(t: Tables) -> DataFrame:
+    """Distinct (viewer_id, organization_guid) of readable organizations, as events name them."""
+    guids = t["organizations"].select(F.col("id").alias("organization_id"), F.col("guid").alias("organization_guid"))
+    return _orgs(t).join(guids, "organization_id").select("viewer_id", "organization_guid").distinct()
+
+
+def space_viewers(t: Tables) -> DataFrame:
+    """Distinct (viewer_id, space_guid) of readable spaces, as events name them."""
+    guids = t["spaces"].select(F.col("id").alias("space_id"), F.col("guid").alias("space_guid"))
+    return _spaces(t).join(guids, "space_id").select("viewer_id", "space_guid").distinct()
+
 
-    The two checks are separate equi-joins (an OR across join keys would be
-    a nested-loop join), unioned and deduplicated once.  Copies of an event
-    are identical, so deduplicating (viewer, event) also removes them.
+def event_class_viewers(t: Tables) -> DataFrame:
+    """Distinct (organization_guid, space_guid, viewer_id): who can read the events of each visibility class.
+
+    Events that name the same organization and the same space are readable by
+    the same users, so who they are is settled once for all of them.
     """
-    ev = t["audit_events"]
-    cols = ["id"] + [c for c in columns if c != "id"]
-    org_guid = t["organizations"].select(F.col("id").alias("organization_id"), F.col("guid").alias("organization_guid"))
-    space_guid = t["spaces"].select(F.col("id").alias("space_id"), F.col("guid").alias("space_guid"))
-    by_org = (_orgs(t).join(org_guid, "organization_id")
-              .join(ev.where(F.col("organization_guid").isNotNull()), "organization_guid")
-              .select("viewer_id", *cols))
-    by_space = (_spaces(t).join(space_guid, "space_id")
-                .join(ev.where(F.col("space_guid").isNotNull()), "space_guid")
-                .select("viewer_id", *cols))
-    return by_org.unionByName(by_space).dropDuplicates(["viewer_id", "id"])
+    classes = t["audit_events"].select("organization_guid", "space_guid").distinct()
+    by_org = classes.join(org_viewers(t), "organization_guid")
+    by_space = classes.join(space_viewers(t), "space_guid")
+    return by_org.unionByName(by_space).distinct()
 
 
 def visible_events(t: Tables) -> DataFrame:
-    """(viewer_id, id, type, timestamp) for every readable event."""
-    return visible_event_ids(t, "type", "timestamp")
+    """(viewer_id, id, type, timestamp) for every readable event.
+
+    Events and the viewers of their classes meet in the last join, which makes
+    every pair of viewer and event just once.  So no pair is ever shuffled.
+    """
+    events = distinct_events(t["audit_events"], "organization_guid", "space_guid", "type", "timestamp")
+    viewers = event_class_viewers(t).select("viewer_id", F.col("organization_guid").alias("_org"), F.col("space_guid").alias("_space"))
+    same_class = events["organization_guid"].eqNullSafe(viewers["_org"]) & events["space_guid"].eqNullSafe(viewers["_space"])
+    return events.join(viewers, same_class).select("viewer_id", "id", "type", "timestamp")
 
 
 def visible_roles(t: Tables) -> DataFrame:
@@ -189,11 +205,7 @@ def newest_visible_events(t: Tables, k: int) -> DataFrame:
     """
     newest = [F.col("timestamp").desc(), F.col("id").desc()]
     events = distinct_events(t["audit_events"], "organization_guid", "space_guid", "type", "timestamp")
-    orgs = _orgs(t).join(t["organizations"].select(F.col("id").alias("organization_id"),
-                                                   F.col("guid").alias("organization_guid")), "organization_id")
-    spaces = _spaces(t).join(t["spaces"].select(F.col("id").alias("space_id"), F.col("guid").alias("space_guid")), "space_id")
-    sides = [(orgs.select("viewer_id", "organization_guid").distinct(), "organization_guid"),
-             (spaces.select("viewer_id", "space_guid").distinct(), "space_guid")]
+    sides = [(org_viewers(t), "organization_guid"), (space_viewers(t), "space_guid")]
     counts = events.groupBy("organization_guid", "space_guid").agg(F.count(F.lit(1)).alias("n"))
     pages, sums = [], []
     for viewers, key in sides:

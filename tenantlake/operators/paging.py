@@ -44,6 +44,35 @@ def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     return ranked.where(F.col(position_name) > (page - 1) * size)
 
 
+def range_width(table: DataFrame, key: str, ranges: int = 1024) -> int:
+    """How wide a key range is when ``ranges`` of them cover the whole numbers in ``key``."""
+    low, high = table.agg(F.min(key), F.max(key)).first()
+    return 1 if low is None else (high - low) // ranges + 1
+
+
+def page_by_position(df: DataFrame, group: str, key: str, page: int, size: int, width: int,
+                     position_name: str = "position") -> DataFrame:
+    """Page ``page`` (from 1) of ``size`` rows of each group in order of the whole number ``key``, at any depth.
+
+    Counting each group's rows by key range, ``width`` keys wide, tells at which
+    position a range begins.  Only the rows of the ranges that hold the page are
+    then sorted and numbered, so page 1,000 costs no more than page 1.  ``df`` must be
+    distinct on (group, key).
+    """
+    if page < 1 or size < 1:
+        raise ValueError("page and size start at 1")
+    rows = df.withColumn("_range", F.expr(f"{key} div {width}"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    index = (rows.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    wanted = index.where((F.col("_before") < page * size) & (F.col("_before") + F.col("_rows") > (page - 1) * size))
+    within = Window.partitionBy(group, "_range").orderBy(key)
+    return (rows.join(wanted.drop("_rows"), [group, "_range"])
+            .withColumn(position_name, F.col("_before") + F.row_number().over(within))
+            .where(F.col(position_name).between((page - 1) * size + 1, page * size))
+            .select(*df.columns, position_name))
+
+
 def totals_per_group(df: DataFrame, group: Sequence[str], key: str, size: int) -> DataFrame:
     """``total_results`` (distinct ``key`` values) and ``total_pages`` per group."""
     return (df.groupBy(*group).agg(F.count_distinct(key).alias("total_results"))

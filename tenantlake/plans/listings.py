@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.text import ceil_div
 from tenantlake.operators import access
-from tenantlake.operators.paging import first_page_with_totals, page_per_group
+from tenantlake.operators.paging import first_page_with_totals, page_by_position, range_width
 from tenantlake.sources.tables import Tables
 
 ORG_ROLE_LIST_SQL = "('org_manager', 'org_billing_manager', 'org_auditor', 'org_user')"
@@ -225,9 +225,11 @@ SELECT viewer_id, listing, total_results, CAST(ceil(total_results / 50.0) AS BIG
 
 def run_page_of_results(spark: SparkSession, root: str, page: int = 2, page_size: int = 5) -> DataFrame:
     """Page ``page`` of every user's service instance listing, by instance id."""
-    rows = access.visible_service_instances(Tables(spark, root))
-    paged = page_per_group(rows, ["viewer_id"], ["id"], page, page_size)
-    return paged.select("viewer_id", "id", "guid", "name", "position")
+    t = Tables(spark, root)
+    instances = t["service_instances"].select("id", "guid", "name")
+    keys = access.reachable_instances(t).select("viewer_id", F.col("instance_id").alias("id"))
+    paged = page_by_position(keys, "viewer_id", "id", page, page_size, range_width(instances, "id"))
+    return paged.join(instances, "id").select("viewer_id", "id", "guid", "name", "position")
 
 
 PAGE_OF_RESULTS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sqlcheck import assert_same_rows, duck_for
@@ -49,6 +51,29 @@ def test_pages_concatenate_to_whole_listing(spark, sf_tiny):
     assert got == sorted((r.viewer_id, r.id) for r in whole)
 
 
+@pytest.mark.parametrize("width", [1, 13, 10_000])
+def test_pages_at_any_depth_hold_their_positions(spark, width):
+    import random
+
+    from tenantlake.operators.paging import page_by_position
+    rng = random.Random(3)
+    listing = {g: sorted(rng.sample(range(-50, 400), n)) for g, n in ((1, 230), (2, 7), (None, 40))}
+    rows = spark.createDataFrame([(g, i) for g, ids in listing.items() for i in ids], "viewer_id bigint, id bigint").where(
+        "viewer_id is not null").repartition(3)
+    for page in (1, 2, 23, 33, 34):
+        found = sorted((r.viewer_id, r.id, r.position) for r in page_by_position(rows, "viewer_id", "id", page, 7, width).collect())
+        assert found == [(g, i, k + 1) for g in (1, 2) for k, i in enumerate(listing[g]) if k // 7 == page - 1]
+
+
+def test_no_shuffle_carries_pairs_of_viewer_and_event(spark, sf_tiny):
+    from tenantlake.operators.access import visible_events
+    from tenantlake.sources.tables import Tables
+    plan = visible_events(Tables(spark, sf_tiny))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", block.strip())]
+    assert len(shuffles) > 5 and not [s for s in shuffles if "viewer_id#" in s and re.search(r"[\[ ]id#", s)]
+
+
 def test_visibility_edge_cases(spark, sf_tiny):
     from pyspark.sql import functions as F
 
