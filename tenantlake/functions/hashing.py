@@ -5,6 +5,10 @@ in the library is a hash of (seed, salt, key) instead.  ``hash_rank`` reads
 the first 15 hex digits of an MD5 digest as a non-negative long, which any SQL
 engine with ``md5`` can reproduce; ``hash_guid`` formats the whole digest as
 a 36-character lower-case guid.
+
+``shuffled`` draws without replacement: it maps the positions 0 to n - 1 onto each
+other in a random order, one position at a time, so the first k positions of a
+shuffled pool are known without shuffling it.
 """
 
 from __future__ import annotations
@@ -33,6 +37,33 @@ def hash_guid(seed: int | str, salt: str, *keys: Column | str) -> Column:
                        F.substring(d, 17, 4), F.substring(d, 21, 12))
 
 
+# Rounds of swaps in a shuffle; each moves a position with even odds.
+ROUNDS = 32
+PRIME, HALF = 2 ** 31 - 1, 2 ** 30
+
+
+def shuffle_rounds(seed: int | str, salt: str, n: int, *keys: Column | str) -> Column:
+    """The random numbers of one shuffle of ``n`` positions; each value of ``keys`` has a shuffle of its own."""
+    def numbers(i: Column) -> Column:
+        bits = hash_rank(seed, f"{salt}:odds", *keys, i)
+        return F.struct(F.pmod(hash_rank(seed, f"{salt}:pair", *keys, i), F.lit(n)).alias("pair"),
+                        (F.pmod(bits, F.lit(HALF)) + 1).alias("factor"), F.shiftright(bits, 30).alias("term"))
+    return F.transform(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), numbers)
+
+
+def shuffled(position: Column, n: int, rounds: Column) -> Column:
+    """Where ``position`` goes when ``n`` positions are shuffled.
+
+    Every round pairs all positions up, those that add up to the round's number
+    modulo ``n``, and swaps about half of the pairs.
+    """
+    def swap(at: Column, r: Column) -> Column:
+        other = F.pmod(r["pair"] - at, F.lit(n))
+        coin = (r["factor"] * (F.greatest(at, other) % PRIME) + r["term"]) % PRIME % 2
+        return F.when(coin == 1, other).otherwise(at)
+    return F.aggregate(rounds, position.cast("bigint"), swap)
+
+
 def _key_sql(seed: int | str, salt: str, keys_sql: tuple[str, ...], salt_sql: str | None = None) -> str:
     parts = ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys_sql)
     return f"concat_ws(':', '{seed}', {salt_sql or "'" + salt + "'"}, {parts})"
@@ -48,3 +79,12 @@ def hash_guid_sql(seed: int | str, salt: str, *keys_sql: str, salt_sql: str | No
     d = f"md5({_key_sql(seed, salt, keys_sql, salt_sql)})"
     return (f"concat_ws('-', substr({d}, 1, 8), substr({d}, 9, 4), substr({d}, 13, 4), substr({d}, 17, 4), "
             f"substr({d}, 21, 12))")
+
+
+def shuffled_sql(position_sql: str, n_sql: str, seed: int | str, salt: str, *keys_sql: str) -> str:
+    """The same position as ``shuffled`` written for DuckDB."""
+    bits = hash_rank_sql(seed, f"{salt}:odds", *keys_sql, "r")
+    other = f"({hash_rank_sql(seed, f'{salt}:pair', *keys_sql, 'r')} % {n_sql} - x + {n_sql}) % {n_sql}"
+    coin = f"(({bits} % {HALF} + 1) * (greatest(x, {other}) % {PRIME}) + ({bits} >> 30)) % {PRIME} % 2"
+    return (f"list_reduce(range({ROUNDS}), lambda x, r: CASE WHEN {coin} = 1 THEN {other} ELSE x END, "
+            f"CAST({position_sql} AS BIGINT))")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.functions.hashing import hash_rank_sql
+from tenantlake.functions.hashing import hash_rank_sql, shuffled_sql
 from tenantlake.operators import events as ev
 from tenantlake.operators import sampling, summaries
 from tenantlake.operators.roles import all_roles
@@ -193,16 +193,17 @@ ORDER BY {hash_rank_sql(SEED, 'sample', 'id')}, id LIMIT 100"""
 
 def run_sample_by_fanout(spark: SparkSession, root: str, k: int = 100, seed: int = SEED) -> DataFrame:
     """A hundred (space, security group) links, so groups are drawn by their link count."""
-    links = sampling.group_links(Tables(spark, root)["spaces"])
-    return sampling.sample_by_fanout(links, k, seed, ["space_id", "position"])
+    drawn = sampling.sample_by_fanout(Tables(spark, root)["spaces"], "id", "security_groups", k, seed)
+    return drawn.select(F.col("id").alias("space_id"), "position", F.col("entry.guid").alias("group_guid"))
 
 
 SAMPLE_BY_FANOUT_SQL = f"""
 WITH l AS (SELECT id AS space_id, CAST(generate_subscripts(security_groups, 1) - 1 AS INTEGER) AS position,
-                  unnest(security_groups).guid AS group_guid FROM spaces)
-SELECT space_id, position, group_guid FROM l
-ORDER BY {hash_rank_sql(SEED, 'fanout', "CAST(space_id AS VARCHAR) || ':' || CAST(position AS VARCHAR)")},
-         space_id, position LIMIT 100"""
+                  unnest(security_groups).guid AS group_guid FROM spaces),
+p AS (SELECT *, row_number() OVER (ORDER BY space_id, position) - 1 AS slot FROM l),
+drawn AS (SELECT {shuffled_sql('j', 'n', SEED, 'fanout')} AS slot
+          FROM (SELECT count(*) AS n FROM l), unnest(range(CAST(least(100, n) AS BIGINT))) t(j))
+SELECT space_id, position, group_guid FROM p WHERE slot IN (SELECT slot FROM drawn)"""
 
 
 def run_sample_per_group(spark: SparkSession, root: str, k: int = 20, seed: int = SEED) -> DataFrame:

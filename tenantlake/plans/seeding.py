@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.functions.hashing import hash_guid_sql, hash_rank, hash_rank_sql
+from tenantlake.functions.hashing import hash_guid_sql, hash_rank, hash_rank_sql, shuffled_sql
 from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, has_prefix
 from tenantlake.operators import generate as G
 from tenantlake.operators.changes import group_entries, update_columns
@@ -79,14 +79,11 @@ SELECT id AS organization_id FROM (
 
 def per_group_sql(groups_sql: str, pool_sql: str, k: int, seed: int, salt: str) -> str:
     """SQL for ``sample_per_group``: ``groups_sql`` yields column g, ``pool_sql`` column m; output (g, m)."""
-    return f"""(WITH pool AS (SELECT m, row_number() OVER (ORDER BY {hash_rank_sql(seed, salt + ':pool', 'm')}, m) - 1
-                           AS slot FROM ({pool_sql})),
+    return f"""(WITH pool AS (SELECT m, row_number() OVER (ORDER BY m) - 1 AS slot FROM ({pool_sql})),
      n AS (SELECT count(*) AS n FROM pool),
      gs AS (SELECT DISTINCT g FROM ({groups_sql})),
-     lows AS (SELECT gs.g, n.n, j, {hash_rank_sql(seed, salt + ':start', 'gs.g')} % n.n AS start,
-                     j * n.n // least({k}, n.n) AS low, (j + 1) * n.n // least({k}, n.n) AS high
-              FROM gs, n, unnest(range(CAST(least({k}, n.n) AS BIGINT))) t(j) WHERE n.n > 0),
-     picks AS (SELECT g, (start + low + {hash_rank_sql(seed, salt + ':pick', 'g', 'j')} % (high - low)) % n AS slot FROM lows)
+     picks AS (SELECT g, {shuffled_sql('j', 'n.n', seed, salt, 'g')} AS slot
+               FROM gs, n, unnest(range(CAST(least({k}, n.n) AS BIGINT))) t(j) WHERE n.n > 0)
      SELECT picks.g, pool.m FROM picks JOIN pool ON pool.slot = picks.slot)"""
 
 

@@ -4,11 +4,13 @@ partition-independence checks."""
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, duck_for
+from tenantlake.functions.hashing import hash_rank, shuffle_rounds, shuffled
 from tenantlake.operators import events as ev
 from tenantlake.operators import sampling
 from tenantlake.operators.ordinal import with_ordinal
@@ -100,12 +102,36 @@ def test_sample_per_group_distinct_and_bounded(spark):
     assert sampling.sample_per_group(groups, "g", empty_pool, "m", 5, 3).count() == 0
 
 
-def test_top_k_and_ordinal_samples_agree(spark, sf_tiny, monkeypatch):
-    orgs = Tables(spark, sf_tiny)["organizations"].select("id", "name")
-    by_heap = sorted(r.id for r in sampling.sample_exact(orgs, 40, 7).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 5)
-    by_ordinal = sorted(r.id for r in sampling.sample_exact(orgs, 40, 7).collect())
-    assert by_heap == by_ordinal and len(by_heap) == 40
+def test_samples_are_the_smallest_draws(spark):
+    rows = spark.range(0, 3000, numPartitions=5).withColumn("copy", F.lit(1)).unionByName(
+        spark.createDataFrame([(7, 2), (7, 3), (8, 2)], "id bigint, copy int"))
+    ranked = [r.id for r in rows.orderBy(hash_rank(3, "sample", "id"), "id").collect()]
+    for k in (1, 2, 40, 2999, 3002, 3003, 9000, *range(ranked.index(7), ranked.index(7) + 4)):
+        found = sampling.sample_exact(rows, k, 3)
+        assert sorted(r.id for r in found.collect()) == sorted(ranked[:k])
+    plan = sampling.sample_exact(spark.range(5000), 900, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_a_shuffle_moves_every_position_once(spark):
+    for n in (1, 2, 3, 20, 1000):
+        rounds = shuffle_rounds(4, "x", n, F.lit("g"))
+        at = [r[0] for r in spark.range(n).select(shuffled(F.col("id"), n, rounds)).collect()]
+        assert sorted(at) == list(range(n)) and (n < 20 or at != sorted(at))
+
+
+def test_links_are_drawn_evenly_from_lists(spark):
+    lists = {i: [f"g{i % 3}"] * (i % 5) for i in range(40)} | {50: None, 51: ["big"] * 3000}
+    parents = spark.createDataFrame(list(lists.items()), "id bigint, links array<string>")
+    times = Counter()
+    for seed in range(12):
+        found = sampling.sample_by_fanout(parents, "id", "links", 300, seed).collect()
+        assert len({(r.id, r.position) for r in found}) == 300
+        assert all(lists[r.id][r.position] == r.entry for r in found)
+        times.update(r.id == 51 for r in found)
+    assert abs(times[True] / times.total() - 3000 / 3080) < 0.01
+    assert sampling.sample_by_fanout(parents, "id", "links", 9999, 1).count() == 3080
+    assert sampling.sample_by_fanout(parents.limit(0), "id", "links", 5, 1).count() == 0
 
 
 def test_groups_draw_many_different_sets_evenly(spark):
@@ -116,7 +142,10 @@ def test_groups_draw_many_different_sets_evenly(spark):
         draws.setdefault(r.g, set()).add(r.m)
         times[r.m] += 1
     assert len(draws) == 2000 and all(len(v) == 5 for v in draws.values())
-    assert len({frozenset(v) for v in draws.values()}) > 1200
+    # 2,000 fair draws from 15,504 possible sets give about 1,877 different ones.
+    assert len({frozenset(v) for v in draws.values()}) > 1800
     assert all(400 < times[m] < 600 for m in range(20))
+    pairs = Counter(p for v in draws.values() for p in combinations(sorted(v), 2))
+    assert len(pairs) == 190 and all(50 < n < 165 for n in pairs.values())
     again = sampling.sample_per_group(groups.repartition(7), "g", pool.repartition(3), "m", 5, 3).collect()
     assert all(r.m in draws[r.g] for r in again) and len(again) == 10_000
