@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.hashing import hash_guid
 from tenantlake.functions.text import path_part
+from tenantlake.operators.lookups import look_up
 from tenantlake.operators.ordinal import rank_within_groups, with_ordinal
 from tenantlake.operators.summaries import keys_per_org
 from tenantlake.session import ensure_checkpoint_dir
@@ -83,9 +84,10 @@ def admit_service_keys(t: Tables, calls: DataFrame | None = None) -> DataFrame:
     orgs = t["organizations"].select(F.col("id").alias("space_org"), F.lit(True).alias("_org_ok"),
                                      F.col("quota_definition_id").alias("quota_id"))
     quotas = t["quota_definitions"].select(F.col("id").alias("quota_id"), F.col("total_service_keys").alias("key_limit"))
-    resolved = (req.join(instances.dropDuplicates(["service_instance_guid"]), "service_instance_guid", "left")
-                .join(spaces, "space_id", "left").join(orgs, "space_org", "left").join(quotas, "quota_id", "left")
-                .withColumn("organization_id", F.when(F.col("_org_ok"), F.col("space_org"))))
+    resolved = look_up(req, instances.dropDuplicates(["service_instance_guid"]), "service_instance_guid", "call_id")
+    for parents, column in ((spaces, "space_id"), (orgs, "space_org"), (quotas, "quota_id")):
+        resolved = look_up(resolved, parents, column, "call_id")
+    resolved = resolved.withColumn("organization_id", F.when(F.col("_org_ok"), F.col("space_org")))
     # The resolved requests are sized by the request batch; materializing them once spares the ranking's
     # sampling, numbering and final join from resolving them again.
     ensure_checkpoint_dir(resolved.sparkSession)
@@ -94,8 +96,7 @@ def admit_service_keys(t: Tables, calls: DataFrame | None = None) -> DataFrame:
     ranked = rank_within_groups(known.select("call_id", "started_at", "organization_id"), ["organization_id"],
                                 ["started_at", "call_id"], "rank")
     used = keys_per_org(t)
-    out = (resolved.join(ranked.select("call_id", "rank"), "call_id", "left")
-           .join(used, "organization_id", "left")
+    out = (look_up(resolved.join(ranked.select("call_id", "rank"), "call_id", "left"), used, "organization_id", "call_id")
            .withColumn("keys_used", F.coalesce("keys_used", F.lit(0))))
     fits = (F.col("key_limit") == -1) | (F.col("keys_used") + F.col("rank") <= F.col("key_limit"))
     reason = (F.when(F.col("organization_id").isNull(), F.lit("unknown_instance"))
@@ -154,11 +155,11 @@ def check_destination_requests(mappings: DataFrame, calls: DataFrame) -> DataFra
     apps_known = mappings.select(F.col("app_guid").alias("app")).distinct().withColumn("_app_ok", F.lit(True))
     map_known = (mappings.select(F.col("guid").alias("mapping_guid"), F.col("route_guid").alias("_map_route"),
                                  F.col("app_guid").alias("_map_app")).dropDuplicates(["mapping_guid"]))
-    listed = (req.where(F.col("op") != "remove").select("call_id", F.explode_outer("apps").alias("app"))
-              .join(apps_known, "app", "left")
+    named = req.where(F.col("op") != "remove").select("call_id", F.explode_outer("apps").alias("app"))
+    listed = (look_up(named, apps_known, "app", "call_id")
               .groupBy("call_id").agg(F.count_if(F.col("app").isNotNull() & F.col("_app_ok").isNull()).alias("_bad_apps")))
-    checked = (req.join(routes, "route_guid", "left").join(map_known, "mapping_guid", "left")
-               .join(listed, "call_id", "left"))
+    # Only removals name a mapping.
+    checked = look_up(req.join(routes, "route_guid", "left"), map_known, "mapping_guid", "call_id").join(listed, "call_id", "left")
     reason = (F.when(F.col("_route_ok").isNull(), F.lit("unknown_route"))
               .when((F.col("op") != "remove") & F.col("apps").isNull(), F.lit("malformed_request"))
               .when((F.col("op") != "remove") & (F.col("_bad_apps") > 0), F.lit("unknown_app"))
@@ -305,7 +306,8 @@ def create_apps_and_routes(t: Tables, calls: DataFrame | None = None) -> DataFra
         ["space_guid"])
     domains = t["domains"].select(F.col("guid").alias("domain_guid"), F.col("id").alias("domain_id")).dropDuplicates(
         ["domain_guid"])
-    out = req.join(spaces, "space_guid", "left").join(domains, "domain_guid", "left")
+    # Apps name no domain.
+    out = look_up(look_up(req, spaces, "space_guid", "call_id"), domains, "domain_guid", "call_id")
     reason = (F.when(F.col("space_id").isNull(), F.lit("unknown_space"))
               .when((F.col("kind") == "route") & F.col("domain_id").isNull(), F.lit("unknown_domain"))
               .otherwise(F.lit("accepted")))
@@ -338,15 +340,16 @@ def admit_routes(t: Tables, calls: DataFrame | None = None) -> DataFrame:
     orgs = t["organizations"].select(F.col("id").alias("space_org"), F.lit(True).alias("_org_ok"),
                                      F.col("quota_definition_id").alias("quota_id"))
     quotas = t["quota_definitions"].select(F.col("id").alias("quota_id"), F.col("total_routes").alias("route_limit"))
-    resolved = (created.join(spaces, "space_id", "left").join(orgs, "space_org", "left").join(quotas, "quota_id", "left")
-                .withColumn("organization_id", F.when(F.col("_org_ok") & F.col("accepted"), F.col("space_org"))))
+    resolved = created
+    for parents, column in ((spaces, "space_id"), (orgs, "space_org"), (quotas, "quota_id")):
+        resolved = look_up(resolved, parents, column, "call_id")
+    resolved = resolved.withColumn("organization_id", F.when(F.col("_org_ok") & F.col("accepted"), F.col("space_org")))
     ensure_checkpoint_dir(resolved.sparkSession)
     resolved = resolved.checkpoint(eager=True)
     ranked = rank_within_groups(resolved.where(F.col("organization_id").isNotNull())
                                 .select("call_id", "started_at", "organization_id"),
                                 ["organization_id"], ["started_at", "call_id"], "rank")
-    out = (resolved.join(ranked.select("call_id", "rank"), "call_id", "left")
-           .join(routes_per_org(t), "organization_id", "left")
+    out = (look_up(resolved.join(ranked.select("call_id", "rank"), "call_id", "left"), routes_per_org(t), "organization_id", "call_id")
            .withColumn("routes_used", F.coalesce("routes_used", F.lit(0))))
     fits = (F.col("route_limit") == -1) | (F.col("routes_used") + F.col("rank") <= F.col("route_limit"))
     reason = (F.when(~F.col("accepted"), F.col("reason"))
@@ -398,9 +401,10 @@ def rename_requests(calls: DataFrame) -> DataFrame:
 
 
 def rename_security_groups(spaces: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply renames; return (groups after renames, next spaces, rejected requests).
+    """Apply renames; return (groups after renames, spaces that change, rejected requests).
 
-    The last rename per guid wins.
+    The last rename per guid wins.  A space changes when it lists a group whose
+    name becomes another one.
     """
     entries = group_entries(spaces)
     groups = entries.where(F.col("guid").isNotNull()).groupBy("guid").agg(F.min("name").alias("name"))
@@ -412,10 +416,12 @@ def rename_security_groups(spaces: DataFrame, calls: DataFrame) -> tuple[DataFra
             .agg(F.max_by("new_name", request_order()).alias("new_name")))
     result = (groups.join(last, "guid", "left")
               .select("guid", F.coalesce("new_name", "name").alias("name"), F.col("new_name").isNotNull().alias("renamed")))
-    changed = (entries.join(last, "guid", "left")
-               .select("space_id", "pos", "guid", F.coalesce("new_name", "name").alias("name")))
-    next_spaces = rebuild_group_lists(spaces, changed)
-    return result, next_spaces, rejects
+    changing = (entries.join(last, "guid").where(~F.col("name").eqNullSafe(F.col("new_name")))
+                .select(F.col("space_id").alias("id")).distinct())
+    touched = spaces.join(changing, "id", "left_semi").select(*spaces.columns)
+    renamed = look_up(group_entries(touched), last, "guid", "space_id").select(
+        "space_id", "pos", "guid", F.coalesce("new_name", "name").alias("name"))
+    return result, rebuild_group_lists(touched, renamed), rejects
 
 
 # ---------------------------------------------------------------- deletes
@@ -430,10 +436,10 @@ def delete_requests(calls: DataFrame) -> DataFrame:
             .select("call_id", "started_at", "kind", F.coalesce(path_part("path", dom), path_part("path", grp)).alias("guid")))
 
 
-def delete_resources(t: Tables, calls: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def delete_resources(t: Tables, calls: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Delete domains (with their route mappings) and security groups (from every space's list).
 
-    Returns (outcomes, next domains, next route_mappings, next spaces).
+    Returns (outcomes, ids of the domains that go, spaces whose lists get shorter).
     Only the first request per guid finds it.
     """
     req = delete_requests(t["api_calls"] if calls is None else calls)
@@ -454,9 +460,8 @@ def delete_resources(t: Tables, calls: DataFrame | None = None) -> tuple[DataFra
     outcomes = out.select("call_id", "kind", "guid", "found",
                           F.when(F.col("found"), F.col("_rows")).otherwise(F.lit(0)).cast("bigint").alias("rows_removed"))
     gone_domains = req.where(F.col("kind") == "domain").select("guid").distinct()
-    gone_ids = domains.join(gone_domains, "guid", "left_semi").select(F.col("id").alias("domain_id"))
-    next_domains = domains.join(gone_domains, "guid", "left_anti")
-    next_mappings = mappings.join(gone_ids, "domain_id", "left_anti")
+    gone_ids = domains.join(gone_domains, "guid", "left_semi").select("id")
     gone_groups = req.where(F.col("kind") == "security_group").select("guid").distinct()
-    next_spaces = rebuild_group_lists(spaces, entries.join(gone_groups, "guid", "left_anti"))
-    return outcomes, next_domains, next_mappings, next_spaces
+    holders = entries.join(gone_groups, "guid", "left_semi").select(F.col("space_id").alias("id")).distinct()
+    touched = spaces.join(holders, "id", "left_semi").select(*spaces.columns)
+    return outcomes, gone_ids, rebuild_group_lists(touched, group_entries(touched).join(gone_groups, "guid", "left_anti"))

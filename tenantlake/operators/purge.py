@@ -78,6 +78,11 @@ def purge_perf_data(t: Tables, prefix: str = DEFAULT_PREFIX) -> dict[str, DataFr
     return {name: out[name] for name in PURGED_TABLES}
 
 
+def purge_events(events: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The events on no test resource.  Generated events have only a guid to tell them by, not a name."""
+    return events.where(~has_prefix("actee_name", prefix) & ~has_prefix("actee", prefix))
+
+
 def purge_identity_users(users: DataFrame, role_grants: DataFrame,
                          prefix: str = f"{DEFAULT_PREFIX}-user") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(removed users, next users, next role_grants) for users whose username starts with ``prefix-``."""

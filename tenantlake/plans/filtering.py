@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.operators import filters
 from tenantlake.plans.params import draw_values, draw_values_sql
-from tenantlake.sources.tables import Tables
+from tenantlake.sources.tables import Tables, read_events_by_date
 
 # Role types and the time bound used by the registered role-type and time filters.
 ROLE_TYPES = ("org_manager", "space_developer")
@@ -81,7 +81,7 @@ WHERE actee IN (SELECT actee FROM {draw_values_sql('audit_events', 'actee', salt
 def run_events_after(spark: SparkSession, root: str, instant: str = EVENTS_AFTER) -> DataFrame:
     """Audit events of the drawn types strictly after an instant."""
     t = Tables(spark, root)
-    return filters.events_after(t["audit_events"], instant, _drawn_types(t))
+    return filters.events_after(read_events_by_date(spark, root), instant, _drawn_types(t))
 
 
 EVENTS_AFTER_SQL = f"""

@@ -26,6 +26,7 @@ from tenantlake.operators.changes import update_columns
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.plans.seeding import START, conform
 from tenantlake.session import ensure_checkpoint_dir
+from tenantlake.sources.partitions import write_table
 from tenantlake.sources.schemas import PLATFORM_TABLES, SCHEMAS
 from tenantlake.sources.snapshot import new_version, publish_version, read_snapshot_table, store_root
 from tenantlake.sources.tables import Tables
@@ -279,7 +280,7 @@ def build_scenario(spark: SparkSession, root: str, name: str, scale: float = 1.0
     cleaned = purge.purge_perf_data(t)
     _, cleaned["users"], cleaned["role_grants"] = purge.purge_identity_users(cleaned["users"], cleaned["role_grants"])
     for table, df in cleaned.items():
-        df.write.parquet(f"{version}/_base/{table}.parquet")
+        write_table(df, f"{version}/_base/{table}.parquet", table)
     base = Tables(spark, root, {table: read_snapshot_table(spark, f"{version}/_base", table) for table in cleaned})
     scenario = Scenario(spark, base, seed)
     if name == "audit_events":
@@ -288,7 +289,7 @@ def build_scenario(spark: SparkSession, root: str, name: str, scale: float = 1.0
         RECIPES[name](scenario, scale)
     counts = []
     for table in PLATFORM_TABLES:
-        scenario.tables[table].write.parquet(f"{version}/{table}.parquet")
+        write_table(scenario.tables[table], f"{version}/{table}.parquet", table)
         stored = read_snapshot_table(spark, version, table)
         marker = has_prefix("host") if table == "route_mappings" else (
             has_prefix("actor") if table == "audit_events" else (

@@ -18,6 +18,7 @@ from tenantlake.functions.hashing import hash_guid_sql, hash_rank, hash_rank_sql
 from tenantlake.functions.text import ALL_ROLES, DEFAULT_PREFIX, has_prefix
 from tenantlake.operators import generate as G
 from tenantlake.operators.changes import group_entries, update_columns
+from tenantlake.operators.purge import purge_events
 from tenantlake.operators.sampling import sample_exact
 from tenantlake.session import ensure_checkpoint_dir
 from tenantlake.sources.schemas import SCHEMAS
@@ -425,10 +426,9 @@ SELECT id, guid, 'perf-service-key-' || guid AS name, service_instance_id, '' AS
 # ---------------------------------------------------------------- audit events
 
 
-def run_generate_audit_events(spark: SparkSession, root: str, step_us: int = 1_000_000,
-                              seed: int = SEED) -> DataFrame:
-    """Generate exactly as many events per type as the audit log holds, over the test organizations
-    and test spaces, one step apart from the start of the data window; publish them."""
+def generated_events(spark: SparkSession, root: str, step_us: int, seed: int) -> DataFrame:
+    """As many new events per type as the audit log holds, over the test organizations and test
+    spaces, one step apart from the start of the data window; published and read back."""
     t = Tables(spark, root)
     events = t["audit_events"]
     weights = G.event_type_weights(events)
@@ -436,10 +436,43 @@ def run_generate_audit_events(spark: SparkSession, root: str, step_us: int = 1_0
     spaces = t["spaces"].where(has_prefix("name")).select("guid")
     new = G.generate_audit_events(weights, orgs, spaces, START, step_us, G.max_id(events) + 1, seed)
     version = _publish(spark, root, "generate_audit_events", {"generated_events": new})
-    return spark.read.parquet(f"{version}/generated_events.parquet").select(
+    return spark.read.parquet(f"{version}/generated_events.parquet")
+
+
+def run_generate_audit_events(spark: SparkSession, root: str, step_us: int = 1_000_000,
+                              seed: int = SEED) -> DataFrame:
+    """Generate exactly as many events per type as the audit log holds."""
+    return generated_events(spark, root, step_us, seed).select(
         "id", "guid", "type", "organization_guid", "space_guid", "timestamp", "created_at")
 
 
+def run_purge_generated_events(spark: SparkSession, root: str, step_us: int = 1_000_000, seed: int = SEED) -> DataFrame:
+    """Double the audit log with generated events, then remove every event on a test resource again.
+
+    Both logs are published.  Returns for each type how many events were
+    generated, removed and kept.
+    """
+    new = generated_events(spark, root, step_us, seed)
+    filled = Tables(spark, _publish(spark, root, "filled_audit_log", {"audit_events": Added(conform(new, "audit_events"))}))
+    purged = _publish(spark, filled.root, "purged_audit_log", {"audit_events": purge_events(filled["audit_events"])})
+
+    def per_type(events: DataFrame, name: str) -> DataFrame:
+        return events.groupBy("type").agg(F.count_distinct("id").alias(name))
+
+    counts = per_type(new, "generated").join(per_type(filled["audit_events"], "_all"), "type").join(
+        per_type(Tables(spark, purged)["audit_events"], "_kept"), "type", "left")
+    kept = F.coalesce("_kept", F.lit(0)).cast("bigint")
+    return counts.select("type", "generated", (F.col("_all") - kept).alias("removed"), kept.alias("kept"))
+
+
+PURGE_GENERATED_EVENTS_SQL = """
+WITH c AS (SELECT type, count(DISTINCT id) AS n,
+                  count(DISTINCT CASE WHEN starts_with(actee, 'perf-') OR coalesce(starts_with(actee_name, 'perf-'), FALSE)
+                                      THEN id END) AS test
+           FROM audit_events GROUP BY type)
+SELECT type, n AS generated, n + test AS removed, n - test AS kept FROM c"""
+
+
 GENERATE_AUDIT_EVENTS_SQL = f"""
 WITH w AS (SELECT type, count(DISTINCT id) AS c FROM audit_events GROUP BY type),
 e AS (SELECT type, row_number() OVER (ORDER BY type, k) - 1 AS o FROM w, unnest(range(c)) t(k)),

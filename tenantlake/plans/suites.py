@@ -210,9 +210,12 @@ def _delete(kind: str) -> Experiment:
             targets = draw_values(access.space_security_groups(t["spaces"]), "guid", CHANGE_BATCH,
                                   salt="change:groups")
         calls = _requests(targets, "DELETE", F.concat(F.lit(f"/v3/{kind}/"), "guid"))
-        _, next_domains, next_mappings, next_spaces = changes.delete_resources(t, calls)
-        return next_domains.select("id").unionByName(next_mappings.select(F.col("domain_id").alias("id"))) \
-            if kind == "domains" else next_spaces
+        _, gone_domains, changed_spaces = changes.delete_resources(t, calls)
+        if kind != "domains":
+            return changed_spaces
+        next_domains = t["domains"].join(gone_domains, "id", "left_anti").select("id")
+        mappings = t["route_mappings"].select(F.col("domain_id").alias("id"))
+        return next_domains.unionByName(mappings.join(gone_domains, "id", "left_anti"))
     return run
 
 
@@ -318,7 +321,7 @@ def run_suite(spark: SparkSession, root: str, suite: str, scale: float = 1.0,
     stored = spark.read.parquet(f"{folder}/calls.parquet")
     stats = latency.latency_stats(stored)
     latency.write_reports(latency.report_documents(stats, latency.run_start_times(stored)), f"{folder}/reports")
-    cleaned = purge.purge_perf_data(t)
+    cleaned = purge.purge_perf_data(t) | {"audit_events": purge.purge_events(t["audit_events"])}
     _, cleaned["users"], cleaned["role_grants"] = purge.purge_identity_users(cleaned["users"], cleaned["role_grants"])
     cleaned["api_calls"] = t["api_calls"]
     purged = write_snapshot(spark, f"{store_root(spark, root)}/after_suite/{suite}", cleaned)

@@ -3,8 +3,8 @@
 Parquet tables cannot be updated in place, so every change job publishes a new
 version: a folder with a manifest that lists, for each table, the folders that
 hold its rows.  A job writes only what it changes.  New rows become one more
-folder of their table, and untouched tables keep the folders of the snapshot the
-job read, so an append costs its new rows only.  A version folder is itself a
+folder of their table, changed rows replace only the key ranges that hold them, and
+untouched tables keep the folders of the snapshot the job read.  A version folder is itself a
 snapshot, and the next job can read it like any other.
 
 Publishing adds a small numbered file and never overwrites one.  A job that dies
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.session import checkpoint_root
+from tenantlake.sources.partitions import EVENT_DATE, EVENTS, Changed, read_dated_events, write_change, write_table
 from tenantlake.sources.schemas import PLATFORM_TABLES, SCHEMAS
 
 
@@ -59,11 +60,17 @@ def new_version(folder: str) -> str:
     return f"{folder}/v-{uuid.uuid4().hex}"
 
 
+def manifest(spark: SparkSession, root: str) -> dict[str, list[str]] | None:
+    """Each table's folders in a published version; None for a plain snapshot folder."""
+    root = root.rstrip("/")
+    found = _read_json(spark, f"{root}/_manifest") if root.rpartition("/")[2].startswith("v-") else []
+    return found[0]["tables"] if found else None
+
+
 def table_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     """The folders that hold a table's rows, in a published version or a plain snapshot folder."""
-    root = root.rstrip("/")
-    manifest = _read_json(spark, f"{root}/_manifest") if root.rpartition("/")[2].startswith("v-") else []
-    return manifest[0]["tables"].get(name, []) if manifest else [f"{root}/{name}.parquet"]
+    tables = manifest(spark, root)
+    return [f"{root.rstrip('/')}/{name}.parquet"] if tables is None else tables.get(name, [])
 
 
 def publish_version(spark: SparkSession, folder: str, version: str, names: list[str],
@@ -78,21 +85,28 @@ def publish_version(spark: SparkSession, folder: str, version: str, names: list[
     _write_json(spark, f"{folder}/_published/{number:08d}-{uuid.uuid4().hex}", {"number": number, "version": version})
 
 
-def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame | Added], parent: str | None = None) -> str:
+def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame | Added | Changed],
+                   parent: str | None = None) -> str:
     """Write ``tables`` as a new version under ``folder`` and publish it; return the version folder.
 
-    A DataFrame replaces its table and :class:`Added` rows join those in the
-    snapshot ``parent``, whose other platform tables the version keeps.
+    A DataFrame replaces its table, :class:`Added` rows join those in the snapshot
+    ``parent`` and a :class:`Changed` replaces some of them.  The version keeps the
+    other tables of ``parent``.
     """
     version = new_version(folder)
-    paths = {name: table_paths(spark, parent, name) for name in PLATFORM_TABLES} if parent else {}
+    paths = {}
+    if parent:
+        paths = manifest(spark, parent) or {name: table_paths(spark, parent, name) for name in PLATFORM_TABLES}
     for name, df in tables.items():
         path = f"{version}/{name}.parquet"
         if isinstance(df, Added):
-            df.rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name])).write.parquet(path)
-            paths[name] = [*paths[name], path]
+            rows = df.rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name])) if name in SCHEMAS else df.rows
+            write_table(rows, path, name)
+            paths[name] = [*paths.get(name, []), path]
+        elif isinstance(df, Changed):
+            paths[name] = write_change(spark, name, paths[name], df, path)
         else:
-            df.write.parquet(path)
+            write_table(df, path, name)
             paths[name] = [path]
     publish_version(spark, folder, version, [], paths)
     return version
@@ -105,6 +119,8 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 def read_snapshot_table(spark: SparkSession, version: str, name: str) -> DataFrame:
     """One table of a version, with its declared schema when it is a platform table."""
+    if name == EVENTS:
+        return read_dated_events(spark, table_paths(spark, version, name)).drop(EVENT_DATE)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

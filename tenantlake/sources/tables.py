@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tenantlake.sources.snapshot import read_snapshot_table
+from tenantlake.sources.partitions import EVENTS, read_dated_events
+from tenantlake.sources.snapshot import read_snapshot_table, table_paths
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
     return df
 
 
+def read_events_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Audit events with the column ``event_date``; a filter on it skips the date folders of a stored version."""
+    return read_dated_events(spark, table_paths(spark, root, EVENTS))
+
+
 class Tables:
     """Lazy, cached map from table name to DataFrame for one snapshot folder."""
 

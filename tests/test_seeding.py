@@ -18,6 +18,7 @@ CASES = [
     (S.run_generate_orgs, S.GENERATE_ORGS_SQL),
     (S.run_generate_spaces, S.GENERATE_SPACES_SQL),
     (S.run_generate_security_group_links, S.GENERATE_SECURITY_GROUP_LINKS_SQL),
+    (S.run_purge_generated_events, S.PURGE_GENERATED_EVENTS_SQL),
     (S.run_assign_roles, S.ASSIGN_ROLES_SQL),
     (S.run_generate_domains, S.GENERATE_DOMAINS_SQL),
     (S.run_assign_isolation_segments, S.ASSIGN_ISOLATION_SEGMENTS_SQL),

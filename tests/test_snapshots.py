@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.json import is_json_object
 from tenantlake.operators import changes
-from tenantlake.plans import seeding, updates
+from tenantlake.plans import filtering, seeding, updates
+from tenantlake.sources.partitions import Changed
 from tenantlake.sources.snapshot import Added, current_version, new_version, store_root, table_paths, write_snapshot
 from tenantlake.sources.tables import Tables
 
@@ -57,3 +58,64 @@ def test_text_after_an_object_is_not_complete_json(spark):
     texts = ['{"a": 1}', "{}", '{"a": 1} trailing', '{"a":1}{"x":1}', '{"a":1},{"x":1}', "[1]", '{"a"', None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.coalesce(is_json_object(F.col("t")), F.lit(False)))
     assert [r[0] for r in rows.collect()] == [True, True, False, False, False, False, False, False]
+
+
+def security_groups(spark, root):
+    return {(r.id, g.guid): g.name for r in Tables(spark, root)["spaces"].collect() for g in r.security_groups}
+
+
+def test_renaming_one_group_leaves_most_files(spark, sf_tiny):
+    updates.run_rename_security_groups(spark, sf_tiny)
+    root = current_version(spark, f"{store_root(spark, sf_tiny)}/spaces_renamed")
+    before, names = set(table_paths(spark, root, "spaces")), security_groups(spark, root)
+    assert len(before) > 30 and all("/range=" in p for p in before)
+    guid = min(g for _, g in names)
+    call = Tables(spark, root)["api_calls"].limit(1).withColumn("exit_code", F.lit(0)).withColumn("method", F.lit("PATCH")).withColumn(
+        "path", F.lit(f"/v3/security_groups/{guid}")).withColumn("request_body", F.lit('{"name": "new name"}'))
+    _, changed, _ = changes.rename_security_groups(Tables(spark, root)["spaces"], call)
+    n = changed.count()
+    after = write_snapshot(spark, f"{store_root(spark, root)}/one", {"spaces": Changed(changed.select("id"), changed)}, parent=root)
+    assert 0 < n == sum(g == guid for _, g in names)
+    assert len(before & set(table_paths(spark, after, "spaces"))) >= len(before) - n
+    assert security_groups(spark, after) == {k: "new name" if k[1] == guid else v for k, v in names.items()}
+    same = write_snapshot(spark, f"{store_root(spark, root)}/one", {"spaces": Changed(changed.select("id").limit(0))}, parent=after)
+    assert table_paths(spark, same, "spaces") == table_paths(spark, after, "spaces")
+
+
+def test_changes_meet_rows_added_since(spark, sf_tiny, tmp_path):
+    folder, domains = str(tmp_path / "store"), Tables(spark, sf_tiny)["domains"]
+    ids = sorted(r.id for r in domains.select("id").collect())
+    first = write_snapshot(spark, folder, {"domains": Changed(domains.select("id").where(F.col("id") == ids[0]))}, parent=sf_tiny)
+    new = domains.limit(2).withColumn("id", F.col("id") + 10_000)
+    second = write_snapshot(spark, folder, {"domains": Added(new)}, parent=first)
+    third = write_snapshot(spark, folder, {"domains": Changed(domains.select("id").where(F.col("id") == ids[5]))}, parent=second)
+    expected = sorted(set(ids) - {ids[0], ids[5]} | {r.id for r in new.collect()})
+    assert sorted(r.id for r in Tables(spark, third)["domains"].collect()) == expected
+    emptied = write_snapshot(spark, folder, {"domains": Changed(Tables(spark, third)["domains"].select("id"))}, parent=third)
+    assert Tables(spark, emptied)["domains"].count() == 0
+
+
+def test_events_are_read_by_date(spark, sf_tiny, tmp_path):
+    events = Tables(spark, sf_tiny)["audit_events"]
+    version = write_snapshot(spark, str(tmp_path / "store"), {"audit_events": events}, parent=sf_tiny)
+    version = write_snapshot(spark, str(tmp_path / "store"), {"audit_events": Added(events.limit(3))}, parent=version)
+    assert Tables(spark, version)["audit_events"].columns == events.columns
+    assert Tables(spark, version)["audit_events"].count() == events.count() + 3
+    found = filtering.run_events_after(spark, version)
+    assert "PartitionFilters: [isnotnull(event_date" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == sorted(filtering.run_events_after(spark, sf_tiny).collect())
+
+
+def test_created_apps_and_routes_stay(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    root = write_snapshot(spark, str(tmp_path / "store"), {"domains": t["domains"]}, parent=sf_small)
+    calls = t["api_calls"]
+    halves = [calls.where(F.col("call_id") % 2 == i) for i in (0, 1)]
+    for batch in (*halves, halves[0]):  # the last one is run again
+        updates.create_and_publish(spark, root, Tables(spark, root, {"api_calls": batch}))
+    whole = changes.create_apps_and_routes(t).where("accepted").groupBy("kind").count().collect()
+    version = current_version(spark, f"{store_root(spark, root)}/apps_and_routes")
+    for kind, n in whole:
+        ids = sorted(r.id for r in spark.read.parquet(*table_paths(spark, version, f"{kind}s")).collect())
+        assert n > 1 and ids == list(range(1, n + 1))
+    assert Tables(spark, version)["spaces"].count() == t["spaces"].count()
