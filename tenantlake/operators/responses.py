@@ -1,8 +1,8 @@
 """Captured API calls: response bodies, flattened listings, created guids and checks.
 
 All parsing is JVM-side: brace balancing is one ``aggregate`` over the
-pieces between braces, and JSON is read with ``from_json`` against declared
-schemas, after a validity check so malformed text yields NULLs, not errors.
+pieces between braces.  Each body is then parsed once against a declared schema;
+malformed text yields NULLs, not errors.
 """
 
 from __future__ import annotations
@@ -42,8 +42,17 @@ def extract_response_json(calls: DataFrame) -> DataFrame:
     return with_body(calls.select("call_id", "response_trace")).select("call_id", "body")
 
 
-def _parsed(body: Column, schema: str) -> Column:
-    return F.when(is_json_object(body), F.from_json(body, schema))
+def _parsed(calls: DataFrame, schema: str, items: str) -> DataFrame:
+    """(call_id, j, position, item): each call's parsed body and the entries of its list ``items``.
+
+    A call without entries gives one row with a NULL position.  The body is read as the
+    only element of an array, since a parser stops where an object ends and
+    would not notice text behind it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{schema}>")
+    parsed = with_body(calls.select("call_id", "response_trace")).select("call_id", listed.alias("a"))
+    one = parsed.select("call_id", F.explode_outer(F.filter("a", lambda _: F.size("a") == 1)).alias("j"))
+    return one.select("call_id", "j", F.posexplode_outer(f"j.{items}").alias("position", "item"))
 
 
 def flatten_list_responses(calls: DataFrame) -> DataFrame:
@@ -52,27 +61,19 @@ def flatten_list_responses(calls: DataFrame) -> DataFrame:
     A call whose body is missing, malformed or lists no resources gives one
     row with a NULL position.
     """
-    parsed = (with_body(calls.where(F.col("method") == "GET").select("call_id", "response_trace"))
-              .select("call_id", _parsed(F.col("body"), LIST_RESPONSE).alias("j")))
-    return (parsed.select("call_id", F.col("j.pagination.total_results").alias("total_results"),
-                          F.col("j.pagination.total_pages").alias("total_pages"),
-                          F.posexplode_outer("j.resources").alias("position", "r"))
-            .select("call_id", F.col("position").cast("int").alias("position"), "total_results", "total_pages",
-                    F.col("r.guid").alias("guid"), F.col("r.name").alias("name"), F.col("r.username").alias("username")))
+    return _parsed(calls.where(F.col("method") == "GET"), LIST_RESPONSE, "resources").select(
+        "call_id", F.col("position").cast("int").alias("position"), "j.pagination.total_results", "j.pagination.total_pages",
+        "item.guid", "item.name", "item.username")
 
 
 def flatten_created_guids(calls: DataFrame) -> DataFrame:
     """The created guid of every POST or PATCH call, or one row per created destination."""
-    parsed = (with_body(calls.where(F.col("method").isin("POST", "PATCH")).select("call_id", "response_trace"))
-              .select("call_id", _parsed(F.col("body"), CREATE_RESPONSE).alias("j")))
-    has_list = F.col("j.destinations").isNotNull()
-    listed = (parsed.where(has_list)
-              .select("call_id", F.posexplode("j.destinations").alias("position", "d"))
-              .select("call_id", F.col("position").cast("int").alias("position"), F.col("d.guid").alias("guid"),
-                      F.col("d.app.guid").alias("app_guid")))
-    single = parsed.where(~has_list).select("call_id", F.lit(None).cast("int").alias("position"),
-                                            F.col("j.guid").alias("guid"), F.lit(None).cast("string").alias("app_guid"))
-    return listed.unionByName(single)
+    listed = _parsed(calls.where(F.col("method").isin("POST", "PATCH")), CREATE_RESPONSE, "destinations")
+    has_entry = F.col("position").isNotNull()
+    # An empty list of destinations has no row to show.
+    return listed.where(has_entry | F.col("j.destinations").isNull()).select(
+        "call_id", F.col("position").cast("int").alias("position"),
+        F.when(has_entry, F.col("item.guid")).otherwise(F.col("j.guid")).alias("guid"), F.col("item.app.guid").alias("app_guid"))
 
 
 def response_text(trace: Column) -> Column:

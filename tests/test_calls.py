@@ -181,3 +181,19 @@ def test_verdicts_name_the_first_failed_call(spark):
     got = {r.experiment: tuple(r)[3:] for r in responses.experiment_verdicts(calls).collect()}
     assert got == {"create app": (3, 2, False, 5, "missing_text"), "create route": (1, 1, False, 2, "exit_code"),
                    "add destination": (1, 1, False, 3, "timeout"), "list keys": (1, 0, True, None, None)}
+
+
+def test_flattening_parses_each_body_once(spark):
+    from tenantlake.operators.responses import flatten_created_guids, flatten_list_responses
+    trace = "RESPONSE: [x]\nHTTP/1.1 200 OK\n\n"
+    bodies = ['{"pagination":{"total_results":2},"resources":[{"guid":"a"},{"guid":"b","Name":"x"}],"x":1,"x":2}', '{"resources":[]}',
+              '{"guid":"g"}', '{"destinations":[]}', '{"destinations":[{"guid":"d","app":{"guid":"p"}}]}', '{"a":"{"} }', '{"a":', ""]
+    calls = spark.createDataFrame([(i, m, trace + b) for i, b in enumerate(bodies) for m in ("GET", "POST")],
+                                  "call_id bigint, method string, response_trace string")
+    listed, created = flatten_list_responses(calls), flatten_created_guids(calls)
+    assert sorted((r.call_id, r.total_results, r.guid) for r in listed.collect() if r.position is not None) == [(0, 2, "a"), (0, 2, "b")]
+    assert listed.count() == len(bodies) + 1
+    assert {tuple(r) for r in created.collect()} == {(2, None, "g", None), (4, 0, "d", "p"), *((i, None, None, None) for i in (0, 1, 5, 6, 7))}
+    for found in (listed, created):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") + plan.count("JsonToStructsEvaluator") == 1
