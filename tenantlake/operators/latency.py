@@ -199,3 +199,37 @@ def latency_by_size(t: Tables) -> DataFrame:
                 > F.lag("mean_seconds").over(w) * F.col("table_rows"))
     return timed.join(sizes, ["suite", "run_started_at"]).select(
         "run_id", "suite", "experiment", "run_started_at", "table_rows", "n", "mean_seconds", outgrown.alias("outgrown"))
+
+
+# Splits whose errors differ by less than this share of the whole series' error are equally good.
+SAME_ERROR = 1e-9
+
+
+def level_shifts(calls: DataFrame) -> DataFrame:
+    """The run at which each experiment's request time shifted most clearly, with the levels before and after.
+
+    A run counts with its median time.  Cutting the series of runs in two leaves an
+    error, the squared distances from the mean of either side; the earliest cut
+    with the least error is the shift.  Series that never change have none.
+    """
+    begun = calls.groupBy("suite", "run_id").agg(F.min("started_at").alias("_begun"))
+    values = (calls.where(F.col("seconds").isNotNull()).groupBy("suite", "experiment", "run_id")
+              .agg(F.median("seconds").alias("_value")).join(begun, ["suite", "run_id"]))
+    # One row for each run of an experiment from here on.
+    series = Window.partitionBy("suite", "experiment")
+    earlier = series.orderBy("_begun", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (values.withColumn("_mean", F.avg("_value").over(series)).withColumn("_runs", F.count(F.lit(1)).over(series))
+            .withColumn("_away", F.col("_value") - F.col("_mean"))
+            .withColumn("_unsplit", F.sum(F.col("_away") * F.col("_away")).over(series))
+            .withColumn("_varied", F.max("_value").over(series) > F.min("_value").over(series))
+            .withColumn("_before", F.count(F.lit(1)).over(earlier)).withColumn("_sum", F.sum("_away").over(earlier)))
+    after = F.col("_runs") - F.col("_before")
+    gained = F.col("_sum") * F.col("_sum") * F.col("_runs") / (F.col("_before") * after)
+    cuts = (runs.where(F.col("_varied") & (F.col("_before") > 0)).withColumn("_gained", gained)
+            .withColumn("_best", F.max("_gained").over(series))
+            .where(F.col("_best") - F.col("_gained") < SAME_ERROR * F.col("_unsplit")))
+    first = F.min_by(F.struct("run_id", "_before", "_runs", "_mean", "_sum", "_gained", "_unsplit"), "_before")
+    cut = cuts.groupBy("suite", "experiment").agg(first.alias("c")).select("suite", "experiment", "c.*")
+    return cut.select("suite", "experiment", F.col("run_id").alias("shift_run_id"), F.col("_before").alias("runs_before"),
+                      after.alias("runs_after"), (F.col("_mean") + F.col("_sum") / F.col("_before")).alias("level_before"),
+                      (F.col("_mean") - F.col("_sum") / after).alias("level_after"), (F.col("_gained") / F.col("_unsplit")).alias("explained"))

@@ -180,3 +180,23 @@ SELECT run_id, suite, experiment, run_started_at, table_rows, n, mean_seconds,
        mean_seconds * lag(table_rows) OVER w > lag(mean_seconds) OVER w * table_rows AS outgrown
 FROM m JOIN s USING (run_id) JOIN z USING (suite, run_started_at)
 WINDOW w AS (PARTITION BY suite, experiment ORDER BY run_started_at, run_id)"""
+
+
+def run_latency_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The run at which each experiment's request time shifted most clearly and lastingly."""
+    return latency.level_shifts(Tables(spark, root)["api_calls"])
+
+
+LATENCY_LEVEL_SHIFTS_SQL = """
+WITH b AS (SELECT suite, run_id, min(started_at) AS begun FROM api_calls GROUP BY ALL),
+v AS (SELECT suite, experiment, run_id, median(seconds) AS v FROM api_calls WHERE seconds IS NOT NULL GROUP BY ALL),
+o AS (SELECT v.*, row_number() OVER (PARTITION BY suite, experiment ORDER BY begun, run_id) - 1 AS i FROM v JOIN b USING (suite, run_id)),
+c AS (SELECT a.suite, a.experiment, a.run_id, a.i, count(*) - a.i AS after,
+             avg(x.v) FILTER (x.i < a.i) AS low, avg(x.v) FILTER (x.i >= a.i) AS high,
+             var_pop(x.v) * count(*) AS whole,
+             var_pop(x.v) FILTER (x.i < a.i) * a.i + var_pop(x.v) FILTER (x.i >= a.i) * (count(*) - a.i) AS err
+      FROM o a JOIN o x ON x.suite = a.suite AND x.experiment = a.experiment
+      WHERE a.i > 0 GROUP BY a.suite, a.experiment, a.run_id, a.i HAVING min(x.v) < max(x.v)),
+m AS (SELECT *, min(err) OVER (PARTITION BY suite, experiment) AS best FROM c)
+SELECT suite, experiment, arg_min(run_id, i), min(i), arg_min(after, i), arg_min(low, i), arg_min(high, i), 1 - arg_min(err / whole, i)
+FROM m WHERE err - best < 1e-9 * whole GROUP BY suite, experiment"""

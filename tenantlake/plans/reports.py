@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.hashing import hash_rank_sql, shuffled_sql
 from tenantlake.operators import events as ev
-from tenantlake.operators import sampling, summaries
+from tenantlake.operators import sampling, sharing, summaries
 from tenantlake.operators.roles import all_roles
 from tenantlake.plans.listings import ALL_ROLES_SQL, READABLE_ORGS_SQL, READABLE_SPACES_SQL
 from tenantlake.plans.seeding import per_group_sql
@@ -259,3 +259,22 @@ WITH c AS (
   UNION ALL SELECT 'instance_keys', i.id, count(k.id)
   FROM service_instances i LEFT JOIN service_keys k ON k.service_instance_id = i.id GROUP BY i.id)
 SELECT relation, children, count(*) AS parents FROM c GROUP BY 1, 2"""
+
+
+def run_organization_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which organizations must stay on one database, as shared service instances tie them together."""
+    return sharing.organization_sharing_groups(Tables(spark, root))
+
+
+ORGANIZATION_SHARING_GROUPS_SQL = """
+WITH RECURSIVE l AS (
+  SELECT DISTINCT x.id AS instance, s.organization_id AS org
+  FROM (SELECT i.id, s.id AS space FROM service_instances i JOIN spaces s ON s.id = i.space_id
+        UNION SELECT i.id, s.id FROM (SELECT id, unnest(shared_space_guids) AS g FROM service_instances) i JOIN spaces s ON s.guid = i.g) x
+  JOIN spaces s ON s.id = x.space WHERE s.organization_id IN (SELECT id FROM organizations)),
+e AS (SELECT DISTINCT a.org AS a, b.org AS b FROM l a JOIN l b ON b.instance = a.instance),
+r(org, reached) AS (SELECT id, id FROM organizations UNION SELECT r.org, e.b FROM r JOIN e ON e.a = r.reached),
+g AS (SELECT org, min(reached) AS grp, count(*) AS n FROM r GROUP BY org),
+t AS (SELECT g.grp, count(DISTINCT instance) AS n
+      FROM (SELECT instance, min(org) AS org FROM l GROUP BY instance HAVING count(*) > 1) x JOIN g ON g.org = x.org GROUP BY g.grp)
+SELECT g.org, g.grp, g.n, coalesce(t.n, 0) FROM g LEFT JOIN t ON t.grp = g.grp"""

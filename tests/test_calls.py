@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import responses
@@ -197,3 +198,21 @@ def test_flattening_parses_each_body_once(spark):
     for found in (listed, created):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") + plan.count("JsonToStructsEvaluator") == 1
+
+
+@pytest.mark.parametrize("which", ["sf_tiny", "sf_small", "odd"])
+def test_level_shifts_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(C.run_latency_level_shifts(spark, root), duck_for(root), C.LATENCY_LEVEL_SHIFTS_SQL)
+
+
+def test_a_lasting_shift_is_found_and_the_earliest_of_equal_ones(spark):
+    from tenantlake.operators.latency import level_shifts
+    series = {"up": [1, 1.2, 1, 3, 3.1, 3], "equal": [1, 2, 1], "flat": [2, 2, 2], "single": [5]}
+    rows = [("s", e, f"r{i}", f"2026-02-0{i + 1} 00:00:00", float(v)) for e, vs in series.items() for i, v in enumerate(vs)]
+    rows += [("s", "up", "r9", "2026-01-01 00:00:00", None)]
+    calls = spark.createDataFrame(rows, "suite string, experiment string, run_id string, started_at string, seconds double")
+    found = {r.experiment: r for r in level_shifts(calls.withColumn("started_at", F.col("started_at").cast("timestamp_ntz"))).collect()}
+    assert set(found) == {"up", "equal"}
+    assert (found["up"].shift_run_id, found["up"].runs_before, found["up"].runs_after) == ("r3", 3, 3)
+    assert abs(found["up"].level_after - 9.1 / 3) < 1e-12 and found["equal"].shift_run_id == "r1"

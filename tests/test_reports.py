@@ -3,6 +3,7 @@ partition-independence checks."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -24,6 +25,7 @@ CASES = [
     (R.run_space_users, R.SPACE_USERS_SQL),
     (R.run_tenant_summary, R.TENANT_SUMMARY_SQL),
     (R.run_plan_adoption, R.PLAN_ADOPTION_SQL),
+    (R.run_organization_sharing_groups, R.ORGANIZATION_SHARING_GROUPS_SQL),
     (R.run_service_key_usage_by_org, R.SERVICE_KEY_USAGE_BY_ORG_SQL),
     (R.run_dangling_reference_report, R.DANGLING_REFERENCE_REPORT_SQL),
     (R.run_event_type_weights, R.EVENT_TYPE_WEIGHTS_SQL),
@@ -149,3 +151,12 @@ def test_groups_draw_many_different_sets_evenly(spark):
     assert len(pairs) == 190 and all(50 < n < 165 for n in pairs.values())
     again = sampling.sample_per_group(groups.repartition(7), "g", pool.repartition(3), "m", 5, 3).collect()
     assert all(r.m in draws[r.g] for r in again) and len(again) == 10_000
+
+
+def test_long_chains_of_ties_form_one_group(spark):
+    from tenantlake.operators.sharing import joined_groups
+    order = list(range(1, 200))
+    random.Random(1).shuffle(order)
+    ties = [(i, m) for i, pair in enumerate(zip(order, order[1:])) for m in pair] + [(900, 500), (900, 501), (901, 600)]
+    found = dict(joined_groups(spark.createDataFrame(ties, "tie bigint, member bigint")).collect())
+    assert found == {m: 1 for m in order} | {500: 500, 501: 500, 600: 600}
