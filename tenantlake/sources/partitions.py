@@ -20,6 +20,8 @@ EVENTS, EVENT_DATE = "audit_events", "event_date"
 # The key by which a table is cut into about RANGES folders.  Mappings go by domain, as they are deleted with it.
 RANGE_KEYS = {"spaces": "id", "domains": "id", "route_mappings": "domain_id"}
 RANGES = 64
+# A range spans at least so many keys: small tables are not worth many files.
+LEAST_WIDTH = 1000
 
 
 @dataclass
@@ -71,7 +73,7 @@ def write_change(spark: SparkSession, name: str, paths: list[str], change: Chang
     width = next((int(m[1]) for m in cut.values() if m), None)
     if width is None:
         top = spark.read.schema(schema).parquet(*paths).agg(F.max(key)).first()[0] or 0
-        width = max(0, top) // RANGES + 1
+        width = max(LEAST_WIDTH, top // RANGES + 1)
     keys = gone.select(key) if rows is None else gone.select(key).unionByName(rows.select(key))
     # At most one number for each range of the table.
     touched = {r[0] for r in keys.select(_range(key, width)).distinct().collect()}

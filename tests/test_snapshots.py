@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tenantlake.functions.json import is_json_object
 from tenantlake.operators import changes
 from tenantlake.plans import filtering, seeding, updates
+from tenantlake.sources import partitions
 from tenantlake.sources.partitions import Changed
 from tenantlake.sources.snapshot import Added, current_version, new_version, store_root, table_paths, write_snapshot
 from tenantlake.sources.tables import Tables
@@ -64,7 +65,8 @@ def security_groups(spark, root):
     return {(r.id, g.guid): g.name for r in Tables(spark, root)["spaces"].collect() for g in r.security_groups}
 
 
-def test_renaming_one_group_leaves_most_files(spark, sf_tiny):
+def test_renaming_one_group_leaves_most_files(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(partitions, "LEAST_WIDTH", 1)
     updates.run_rename_security_groups(spark, sf_tiny)
     root = current_version(spark, f"{store_root(spark, sf_tiny)}/spaces_renamed")
     before, names = set(table_paths(spark, root, "spaces")), security_groups(spark, root)
@@ -82,7 +84,8 @@ def test_renaming_one_group_leaves_most_files(spark, sf_tiny):
     assert table_paths(spark, same, "spaces") == table_paths(spark, after, "spaces")
 
 
-def test_changes_meet_rows_added_since(spark, sf_tiny, tmp_path):
+def test_changes_meet_rows_added_since(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "LEAST_WIDTH", 1)
     folder, domains = str(tmp_path / "store"), Tables(spark, sf_tiny)["domains"]
     ids = sorted(r.id for r in domains.select("id").collect())
     first = write_snapshot(spark, folder, {"domains": Changed(domains.select("id").where(F.col("id") == ids[0]))}, parent=sf_tiny)
