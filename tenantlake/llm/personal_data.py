@@ -31,24 +31,42 @@ KINDS = {
 TERM = r"\p{L}{4,}"
 # Characters on either side of an entity, and long words on either side of a word, that are its surroundings.
 NEAR, AROUND = 80, 10
+# Spans handled together.  A list or text that grew by one span at a time would be copied for each of them.
+BLOCK = 256
+FOUND = "array<struct<start:int,rank:int,end:int,kind:string,good:boolean>>"
 
 
 def matches(text: str, pattern: str, kind: str, rank: int, test: str = "true") -> Column:
     """Spans of all matches of ``pattern`` (SQL for a string) that pass ``test`` on the match ``m``.
 
     Splitting by the pattern gives the stretches between the matches; adding up
-    both lengths gives the positions.
+    both lengths, block by block, gives the positions.
     """
     return F.expr(f"""
-        filter(aggregate(
-            zip_with(regexp_extract_all({text}, {pattern}, 0), split({text}, {pattern}, -1),
-                     (m, gap) -> struct(m, length(gap) as skip)),
-            struct(0 as at, cast(array() as array<struct<start:int,rank:int,end:int,kind:string,good:boolean>>) as found),
+        transform(array(zip_with(regexp_extract_all({text}, {pattern}, 0), split({text}, {pattern}, -1),
+                                 (m, gap) -> struct(m, length(gap) as skip))), parts ->
+        transform(array(transform(sequence(1, greatest(size(parts), 1), {BLOCK}), i -> slice(parts, i, {BLOCK}))), blocks ->
+        transform(array(aggregate(blocks, array(0), (starts, b) -> array_append(
+            starts, aggregate(b, element_at(starts, -1), (at, x) -> at + x.skip + coalesce(length(x.m), 0))))), starts ->
+        filter(flatten(transform(blocks, (b, i) -> aggregate(b, struct(starts[i] as at, cast(array() as {FOUND}) as found),
             (a, x) -> if(x.m is null, a, struct(
                 a.at + x.skip + length(x.m) as at,
                 array_append(a.found, struct(a.at + x.skip as start, {rank} as rank, a.at + x.skip + length(x.m) as end,
                                              '{kind}' as kind, transform(array(x.m), m -> {test})[0] as good)) as found)),
-            a -> a.found), s -> s.good)""").cast("array<struct<start:int,rank:int,end:int,kind:string,good:boolean>>")
+            a -> a.found))), s -> s.good))[0])[0])[0]""").cast(FOUND)
+
+
+def blocks(text: str, spans: str, margin: int) -> str:
+    """SQL for neighbouring ``spans`` with their piece of ``text``: ``at`` (where it starts), ``piece``, ``spans``.
+
+    Finding a position counts the characters before it, which is quick in a short piece.
+    """
+    return f"""transform(array({spans}), every -> transform(
+        filter(sequence(1, greatest(size(every), 1), {BLOCK}), i -> i <= size(every)),
+        i -> transform(array(slice(every, i, {BLOCK})), b -> struct(
+            greatest(b[0].start - {margin}, 0) as at, b as spans,
+            substring({text}, greatest(b[0].start - {margin}, 0) + 1,
+                      array_max(b.end) + {margin} - greatest(b[0].start - {margin}, 0)) as piece))[0]))[0]"""
 
 
 def _plain(spans: Column) -> Column:
@@ -70,10 +88,10 @@ def revealing_terms(docs: DataFrame, threshold: float, min_contexts: int) -> Dat
     therefore share ``min_contexts`` texts with the entity that differ both around the
     word and as a whole, or stand near the entity in as many different surroundings.
     """
-    about = F.expr(f"""transform(spans, s -> struct(
-        lower(substring(text, s.start + 1, s.end - s.start)) as entity,
-        lower(concat(substring(text, greatest(s.start - {NEAR}, 0) + 1, least(s.start, {NEAR})), ' ',
-                     substring(text, s.end + 1, {NEAR}))) as context))""")
+    about = F.expr(f"""flatten(transform({blocks("text", "spans", NEAR)}, b -> transform(b.spans, s -> struct(
+        lower(substring(b.piece, s.start - b.at + 1, s.end - s.start)) as entity,
+        lower(concat(substring(b.piece, greatest(s.start - {NEAR}, 0) - b.at + 1, least(s.start, {NEAR})), ' ',
+                     substring(b.piece, s.end - b.at + 1, {NEAR}))) as context))))""")
     texts = stored(docs.select("doc_id", "text", F.col("__spans").alias("spans")).where("size(spans) > 0")
                    .select("doc_id", "text", text_hash().alias("copy"), about.alias("about")), "entities")
     seen = texts.select("doc_id", "copy", F.explode("about").alias("x")).select(
@@ -130,7 +148,11 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_contexts: in
 
 def sanitized(text: str = "text", spans: str = "__spans") -> Column:
     """The text with each address or number generalised to its kind, as in ``<email>``, and each term removed."""
-    return F.expr(f"""aggregate({spans}, struct(0 as at, '' as done), (a, s) -> if(s.start < a.at, a, struct(
-        s.end as at, concat(a.done, substring({text}, a.at + 1, s.start - a.at),
-                            if(s.kind = 'term', '', concat('<', s.kind, '>'))) as done)),
-        a -> concat(a.done, substring({text}, a.at + 1)))""")
+    return F.expr(f"""aggregate({blocks(text, spans, 0)}, struct(0 as at, cast(array() as array<string>) as done),
+        (all, b) -> transform(array(aggregate(b.spans, struct(
+                greatest(all.at, b.at) as at, substring({text}, all.at + 1, b.at - all.at) as done),
+            (a, s) -> if(s.start < a.at, a, struct(
+                s.end as at, concat(a.done, substring(b.piece, a.at - b.at + 1, s.start - a.at),
+                                    if(s.kind = 'term', '', concat('<', s.kind, '>'))) as done)))),
+            x -> struct(x.at as at, array_append(all.done, x.done) as done))[0],
+        all -> concat(array_join(all.done, ''), substring({text}, all.at + 1)))""")

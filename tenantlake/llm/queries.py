@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm import (byte_pairs, line_runs, mixing, near_duplicates, personal_data, quality, secret_scan, spans,
@@ -44,16 +44,17 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def _spans(found: DataFrame, kinds: list[str]) -> DataFrame:
+def _spans(found: DataFrame, kinds: list[str], *more: Column) -> DataFrame:
     return found.select("doc_id", *spans.counts("__spans", kinds),
                         F.sha2(spans.written(spans.of_kinds("__spans", kinds)), 256).alias("base_sha256"),
-                        spans.written("__spans").alias("spans"))
+                        spans.written("__spans").alias("spans"), *more)
 
 
 def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts by kind and all spans, with the words that reveal it."""
+    """Personal data in every document: counts by kind, all spans with the words that reveal it, and the text without."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    return _spans(personal_data.find_personal_data(docs), list(personal_data.KINDS))
+    return _spans(personal_data.find_personal_data(docs), list(personal_data.KINDS),
+                  personal_data.sanitized().alias("sanitized"))
 
 
 def run_secrets(spark: SparkSession, root: str) -> DataFrame:

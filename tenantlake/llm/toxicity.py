@@ -2,10 +2,10 @@
 
 Each word scores the log-odds of standing in a toxic rather than a clean text,
 shrunk by a Dirichlet prior towards the rate of all texts; words without
-evidence cost a little.  The passage with the highest score is taken first,
-then those on either side of it.  Long clean texts reach high scores by chance,
-so each passage is judged by the extreme-value law for the best segment of a
-clean text of that length.
+evidence cost a little.  One pass over the words finds every maximal passage: the
+one with the highest score, then those on either side of it, and so on.  Long
+clean texts reach high scores by chance, so each passage is judged by the
+extreme-value law for the best segment of a clean text of that length.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7)
 # Words whose gain one worker remembers; the memory starts anew when it is full.
 REMEMBERED = 500_000
+# A word that occurred within so many words before is no further evidence.
+APART = 50
 
 
 def terms(word: str) -> list[str]:
@@ -49,28 +51,32 @@ class Gains(dict):
         return gain
 
 
-def best_run(hits: list[tuple[int, str, float]], cost: float) -> tuple[float, int, int]:
-    """The run of ``hits`` (position, word, gain) with the highest score, as (score, first hit, last hit).
+def best_runs(steps: list[tuple[float, float]]) -> list[tuple[float, int, int]]:
+    """All maximal runs of ``steps`` as (score, first, last), in order and disjoint.
 
-    A word counts once in a run.  Its repeats there are no further evidence and
-    cost as much as any other word.
+    A step is what it takes off the score before it, and what it adds.  The
+    search is that of Ruzzo and Tompa: each run knows the nearest earlier one that
+    began at a lower total, so every run is passed over once.
     """
-    scores = np.zeros(len(hits))  # of the runs from each hit to the current one
-    best, low, last = (0.0, 0, 0), 0, {}
-    for i, (at, word, gain) in enumerate(hits):
-        if i:
-            scores[low:i] -= cost * (at - hits[i - 1][0] - 1)
-        fresh = max(low, last.get(word, -1) + 1)
-        scores[low:fresh] -= cost
-        scores[fresh:i + 1] += gain
-        last[word] = i
-        # What has no positive score so far only burdens a later run.
-        while scores[low] <= 0:
-            low += 1
-        top = low + int(scores[low:i + 1].argmax())
-        if scores[top] > best[0]:
-            best = (float(scores[top]), top, i)
-    return best
+    runs: list[tuple[float, float, int, int, int]] = []  # totals before and after, first, last, lower earlier run
+    total = 0.0
+    for i, (off, gain) in enumerate(steps):
+        before = total - off
+        total = before + gain
+        if gain <= 0:
+            continue
+        first, lower = i, len(runs) - 1
+        while True:
+            while lower >= 0 and runs[lower][0] >= before:
+                lower = runs[lower][4]
+            if lower < 0 or runs[lower][1] >= total:
+                break
+            # Joined with the earlier run and all between, this one scores more than either.
+            before, _, first, _, earlier = runs[lower]
+            del runs[lower:]
+            lower = earlier
+        runs.append((before, total, first, i, lower))
+    return [(after - before, first, last) for before, after, first, last, _ in runs]
 
 
 def word_places(text: str) -> list[tuple[int, int]]:
@@ -104,18 +110,18 @@ class ToxicModel:
     def passages(self, text: str | None, least: float = 0.7) -> tuple[float, list[tuple[int, int]]]:
         """The chance of the best passage, and start and end of every passage whose chance is ``least`` or more."""
         words = WORDS.findall((text or "").lower())
-        hits = [(i, w, gain) for i, (w, gain) in enumerate(zip(words, map(self.gains.__getitem__, words))) if gain]
-        best, found, parts = self.chance(0.0, len(words)), [], [hits]
-        while parts:
-            if part := parts.pop():
-                score, a, b = best_run(part, self.cost)
-                chance = self.chance(score, len(words))
-                best = max(best, chance)
-                if chance >= least:
-                    found.append((part[a][0], part[b][0]))
-                    parts += [part[:a], part[b + 1:]]
+        hits, steps, last = [], [], {}
+        for i, (word, gain) in enumerate(zip(words, map(self.gains.__getitem__, words))):
+            if gain:
+                if i - last.get(word, -APART - 1) > APART:
+                    steps.append((self.cost * (i - hits[-1] - 1 if hits else i), gain))
+                    hits.append(i)
+                last[word] = i
+        runs = [(self.chance(score, len(words)), hits[a], hits[b]) for score, a, b in best_runs(steps)]
+        best = max((chance for chance, _, _ in runs), default=self.chance(0.0, len(words)))
+        found = [(a, b) for chance, a, b in runs if chance >= least]
         places = word_places(text) if found else []
-        return best, [(places[a][0], places[b][1]) for a, b in sorted(found)]
+        return best, [(places[a][0], places[b][1]) for a, b in found]
 
     def probability(self, text: str | None) -> float:
         """Chance that the text is toxic, which is that of its best passage."""
