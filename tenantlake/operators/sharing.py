@@ -10,9 +10,9 @@ from tenantlake.session import new_output_dir
 from tenantlake.sources.tables import Tables
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, name: str = "sharing-groups") -> DataFrame:
     """``df`` written to the shared folder and read back: the next round then plans with its true size."""
-    path = new_output_dir(df.sparkSession, "sharing-groups")
+    path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import changes, enlarge, purge, teardown
+from tenantlake.operators.summaries import dangling_reference_report
 from tenantlake.plans import updates as U
+from tenantlake.sources.snapshot import current_version, store_root
 from tenantlake.sources.tables import Tables
 
 CASES = [
@@ -21,6 +23,7 @@ CASES = [
     (U.run_delete_resources, U.DELETE_RESOURCES_SQL),
     (U.run_destination_teardown, U.DESTINATION_TEARDOWN_SQL),
     (U.run_enlarge_snapshot, U.ENLARGE_SNAPSHOT_SQL),
+    (U.run_export_test_data, U.EXPORT_TEST_DATA_SQL),
     (U.run_purge_perf_data, U.PURGE_PERF_DATA_SQL),
     (U.run_purge_identity_users, U.PURGE_IDENTITY_USERS_SQL),
 ]
@@ -262,3 +265,15 @@ def test_copies_keep_their_links_to_themselves(spark, sf_tiny):
     assert shares(instances, spaces) == 2 * shares(t["service_instances"], t["spaces"])
     assert shares(instances, t["spaces"]) == 0
     assert enlarge.copies(t, "spaces", 1, stride).count() == 0
+
+
+def test_exported_data_loads_on_its_own(spark, sf_tiny):
+    counts = lambda df: sorted(map(tuple, df.collect()))
+    first = counts(U.run_export_test_data(spark, sf_tiny))
+    version = current_version(spark, f"{store_root(spark, sf_tiny)}/test_data")
+    assert counts(U.run_export_test_data(spark, version)) == first
+    before, after = (dangling_reference_report(Tables(spark, root)).drop("rows") for root in (sf_tiny, version))
+    assert after.subtract(before).count() == 0
+    spaces, orgs = (Tables(spark, version)[name] for name in ("spaces", "organizations"))
+    known = Tables(spark, sf_tiny)["organizations"].select(F.col("id").alias("organization_id"))
+    assert spaces.join(known, "organization_id").join(orgs, F.col("organization_id") == orgs["id"], "left_anti").count() == 0
