@@ -52,6 +52,18 @@ def test_generated_events_follow_the_weights(spark, sf_tiny):
     assert ids[0] == 1 and ids[1] == ids[3] and ids[2] == ids[3]
 
 
+def test_rows_that_expand_are_not_broadcast(spark):
+    rows = spark.range(3).select(F.explode(F.sequence(F.lit(1), F.lit(100_000))).alias("row"))
+    n = 2_000_000
+    pool = spark.range(n).select(F.col("id").alias("_slot"), F.col("id").cast("string").alias("_member"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "3m")
+    try:
+        picked = G.pick_from_pool(rows, pool, "_member", n, 42, "pick", "row", "member")
+        assert picked.agg(F.count("member"), F.count_distinct("row")).first() == (300_000, 100_000)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_private_domains_are_dealt_evenly(spark, sf_tiny):
     t = Tables(spark, sf_tiny)
     pool = G.count_rows(t["organizations"].where(F.col("name").startswith("perf-")))
