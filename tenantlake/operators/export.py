@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tenantlake.functions.text import DEFAULT_PREFIX, has_prefix
 from tenantlake.operators.sharing import staged
 from tenantlake.operators.summaries import REFERENCES
+from tenantlake.session import new_output_dir
 from tenantlake.sources.load import NULL_SPREAD
+from tenantlake.sources.partitions import EVENT_DATE, EVENTS, read_dated_events, write_table
 from tenantlake.sources.tables import Tables
 
 # Every exported table after those it belongs or refers to, with the columns that can carry a test name.
@@ -64,8 +66,11 @@ def _mark(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFra
     return joined.withColumn(flag, F.col(flag) | F.col("_value").isNotNull()).drop("_key", "_value")
 
 
-def test_data(t: Tables, prefix: str = DEFAULT_PREFIX) -> dict[str, DataFrame]:
-    """Each table's rows to export, unchanged, with ``_test``: false for those that are only referred to."""
+def test_data(t: Tables, prefix: str = DEFAULT_PREFIX) -> tuple[dict[str, DataFrame], str]:
+    """Each table's rows to export, unchanged, with ``_test``: false for those that are only referred to.
+
+    Also returns the folder in which the exported events, by far the most data, already lie as a snapshot keeps them.
+    """
     marked: dict[str, DataFrame] = {}
     for name, columns in NAMED_BY.items():
         rows = t[name].withColumn("_test", reduce(or_, (has_prefix(c, prefix) for c in columns), F.lit(False)))
@@ -74,6 +79,7 @@ def test_data(t: Tables, prefix: str = DEFAULT_PREFIX) -> dict[str, DataFrame]:
                 rows = _mark(rows, column, marked[owner].where("_test").select(key), "_test")
         marked[name] = rows
     out: dict[str, DataFrame] = {}
+    events_path = new_output_dir(t.spark, "test-data")
     for name in reversed(NAMED_BY):
         rows = marked[name].withColumn("_kept", F.col("_test"))
         for key in ("id", "guid"):
@@ -81,5 +87,12 @@ def test_data(t: Tables, prefix: str = DEFAULT_PREFIX) -> dict[str, DataFrame]:
                       for child, column, parent, parent_key, is_list in NEEDED if (parent, parent_key) == (name, key)]
             if values:
                 rows = _mark(rows, key, reduce(DataFrame.union, values), "_kept")
-        out[name] = staged(rows.where("_kept").drop("_kept"), "test-data")
-    return out
+        kept = rows.where("_kept").drop("_kept")
+        out[name] = stored_events(kept, events_path) if name == EVENTS else staged(kept, "test-data")
+    return out, events_path
+
+
+def stored_events(events: DataFrame, path: str) -> DataFrame:
+    """Test events written once, as a snapshot keeps them.  Nothing refers to an event, so all exported ones are test rows."""
+    write_table(events.drop("_test"), path, EVENTS)
+    return read_dated_events(events.sparkSession, [path]).drop(EVENT_DATE).withColumn("_test", F.lit(True))

@@ -12,7 +12,8 @@ from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import changes, enlarge, purge, teardown
 from tenantlake.operators.summaries import dangling_reference_report
 from tenantlake.plans import updates as U
-from tenantlake.sources.snapshot import current_version, store_root
+from tenantlake.sources.partitions import write_table
+from tenantlake.sources.snapshot import Stored, current_version, store_root, table_paths, write_snapshot
 from tenantlake.sources.tables import Tables
 
 CASES = [
@@ -277,3 +278,12 @@ def test_exported_data_loads_on_its_own(spark, sf_tiny):
     spaces, orgs = (Tables(spark, version)[name] for name in ("spaces", "organizations"))
     known = Tables(spark, sf_tiny)["organizations"].select(F.col("id").alias("organization_id"))
     assert spaces.join(known, "organization_id").join(orgs, F.col("organization_id") == orgs["id"], "left_anti").count() == 0
+
+
+def test_stored_table_is_not_written_again(spark, tmp_path):
+    path = str(tmp_path / "events")
+    events = spark.range(3).selectExpr("id", "timestamp_ntz '2026-02-01 00:00:00' AS timestamp")
+    write_table(events, path, "audit_events")
+    version = write_snapshot(spark, str(tmp_path / "store"), {"audit_events": Stored(path)})
+    assert table_paths(spark, version, "audit_events") == [path]
+    assert Tables(spark, version)["audit_events"].select("id").orderBy("id").collect() == [(0,), (1,), (2,)]
