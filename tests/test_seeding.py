@@ -12,6 +12,7 @@ from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import generate as G
 from tenantlake.operators import summaries
 from tenantlake.plans import seeding as S
+from tenantlake.sources.snapshot import current_version, store_root, write_snapshot
 from tenantlake.sources.tables import Tables
 
 CASES = [
@@ -64,6 +65,23 @@ def test_rows_that_expand_are_not_broadcast(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_purged_events_are_written_once(spark, tmp_path):
+    def table(name, rows, schema):
+        return S.conform(spark.createDataFrame(rows, schema), name)
+
+    events = [(1, "app.create", "app-1"), (1, "app.create", "app-1"), (2, "app.create", "perf-app"), (3, "app.delete", "app-1")]
+    root = write_snapshot(spark, str(tmp_path), {
+        "organizations": table("organizations", [(1, "org-1", "perf-org-1")], "id bigint, guid string, name string"),
+        "spaces": table("spaces", [(1, "space-1", "perf-space-1")], "id bigint, guid string, name string"),
+        "audit_events": table("audit_events", events, "id bigint, type string, actee string")})
+    counts = S.run_purge_generated_events(spark, root)
+    assert sorted(map(tuple, counts.collect())) == [("app.create", 2, 3, 1), ("app.delete", 1, 1, 1)]
+    store = store_root(spark, root)
+    assert current_version(spark, f"{store}/generate_audit_events") is None
+    filled = Tables(spark, current_version(spark, f"{store}/filled_audit_log"))["audit_events"]
+    assert filled.count() == 7 and filled.where(F.col("actee").startswith("perf-events-actee-")).count() == 3
+
+
 def test_private_domains_are_dealt_evenly(spark, sf_tiny):
     t = Tables(spark, sf_tiny)
     pool = G.count_rows(t["organizations"].where(F.col("name").startswith("perf-")))
