@@ -12,6 +12,7 @@ from sqlcheck import assert_same_rows, duck_for
 from tenantlake.operators import changes, enlarge, purge, teardown
 from tenantlake.operators.summaries import dangling_reference_report
 from tenantlake.plans import updates as U
+from tenantlake.plans.seeding import conform
 from tenantlake.sources.partitions import write_table
 from tenantlake.sources.snapshot import Stored, current_version, store_root, table_paths, write_snapshot
 from tenantlake.sources.tables import Tables
@@ -268,6 +269,14 @@ def test_copies_keep_their_links_to_themselves(spark, sf_tiny):
     assert enlarge.copies(t, "spaces", 1, stride).count() == 0
 
 
+def test_copies_of_one_date_come_from_many_tasks(spark, sf_tiny):
+    events = spark.range(0, 500, 1, 1).selectExpr("id", "timestamp_ntz '2026-02-01 00:00:00' AS timestamp")
+    t = Tables(spark, sf_tiny, {"audit_events": conform(events, "audit_events")})
+    copied = enlarge.copies(t, "audit_events", 3, 1000)
+    per_task = [r["count"] for r in copied.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 500
+
+
 def test_exported_data_loads_on_its_own(spark, sf_tiny):
     counts = lambda df: sorted(map(tuple, df.collect()))
     first = counts(U.run_export_test_data(spark, sf_tiny))
