@@ -16,6 +16,9 @@ from tenantlake.operators.paging import top_per_group
 from tenantlake.operators.roles import all_roles, readable_orgs, readable_spaces
 from tenantlake.sources.tables import Tables
 
+# Events of one organization that meet its viewers in one go.
+EVENTS_PER_SHARE = 1000
+
 
 def _orgs(t: Tables) -> DataFrame:
     return readable_orgs(t["role_grants"], t["users"], t["organizations"])
@@ -159,28 +162,45 @@ def space_viewers(t: Tables) -> DataFrame:
     return _spaces(t).join(guids, "space_id").select("viewer_id", "space_guid").distinct()
 
 
-def event_class_viewers(t: Tables) -> DataFrame:
-    """Distinct (organization_guid, space_guid, viewer_id): who can read the events of each visibility class.
+def space_only_viewers(t: Tables) -> DataFrame:
+    """Distinct (organization_guid, space_guid, viewer_id): who can read the events of an organization
+    and space through the space, but not through the organization.
 
     Events that name the same organization and the same space are readable by
     the same users, so who they are is settled once for all of them.
     """
     classes = t["audit_events"].select("organization_guid", "space_guid").distinct()
-    by_org = classes.join(org_viewers(t), "organization_guid")
-    by_space = classes.join(space_viewers(t), "space_guid")
-    return by_org.unionByName(by_space).distinct()
+    return classes.join(space_viewers(t), "space_guid").join(
+        org_viewers(t), ["viewer_id", "organization_guid"], "left_anti")
 
 
 def visible_events(t: Tables) -> DataFrame:
     """(viewer_id, id, type, timestamp) for every readable event.
 
-    Events and the viewers of their classes meet in the last join, which makes
-    every pair of viewer and event just once.  So no pair is ever shuffled.
+    Events meet those who read their organization, then those who read only their
+    space, so every pair of viewer and event is made just once and never shuffled.
+    An organization with many events is cut into shares of about ``EVENTS_PER_SHARE``,
+    each of which meets all its viewers, so no task makes all of its pairs.
     """
     events = distinct_events(t["audit_events"], "organization_guid", "space_guid", "type", "timestamp")
-    viewers = event_class_viewers(t).select("viewer_id", F.col("organization_guid").alias("_org"), F.col("space_guid").alias("_space"))
-    same_class = events["organization_guid"].eqNullSafe(viewers["_org"]) & events["space_guid"].eqNullSafe(viewers["_space"])
-    return events.join(viewers, same_class).select("viewer_id", "id", "type", "timestamp")
+    shares = F.ceil(F.col("_n") / EVENTS_PER_SHARE)
+    # At most one row for every EVENTS_PER_SHARE events, so broadcasting it is safe.
+    crowded = F.broadcast(t["audit_events"].where(F.col("organization_guid").isNotNull()).groupBy("organization_guid")
+                          .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > EVENTS_PER_SHARE)
+                          .select("organization_guid", shares.alias("_shares")))
+    share = F.pmod(F.xxhash64("id"), F.coalesce("_shares", F.lit(1)))
+    # A given number of partitions is kept: the pairs are many more than the rows that they are made of.
+    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_out = (events.where(F.col("organization_guid").isNotNull()).join(crowded, "organization_guid", "left")
+                  .select("organization_guid", share.alias("_share"), "id", "type", "timestamp")
+                  .repartition(parts, "organization_guid", "_share"))
+    readers = org_viewers(t).join(crowded, "organization_guid", "left").select(
+        "viewer_id", "organization_guid",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_shares", F.lit(1)) - 1)).alias("_share"))
+    by_org = shared_out.join(readers, ["organization_guid", "_share"]).select("viewer_id", "id", "type", "timestamp")
+    viewers = space_only_viewers(t).select("viewer_id", F.col("organization_guid").alias("_org"), F.col("space_guid").alias("_space"))
+    same_class = events["organization_guid"].eqNullSafe(viewers["_org"]) & (events["space_guid"] == viewers["_space"])
+    return by_org.unionByName(events.join(viewers, same_class).select("viewer_id", "id", "type", "timestamp"))
 
 
 def visible_roles(t: Tables) -> DataFrame:

@@ -114,6 +114,35 @@ def test_visibility_edge_cases(spark, sf_tiny):
     assert pairs(access.visible_events(t)) == [(2, 500), (3, 500)]
 
 
+def test_a_crowded_organization_meets_its_viewers_in_shares(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from tenantlake.operators import access
+    from tenantlake.plans.seeding import conform
+    from tenantlake.sources.tables import Tables
+
+    def table(name, rows):
+        return conform(rows, name, {"created_at": F.lit(None)})
+
+    t = Tables(spark, sf_tiny, {
+        "organizations": table("organizations", spark.createDataFrame([(1, "org")], "id bigint, guid string")),
+        "spaces": table("spaces", spark.createDataFrame([(1, "space")], "id bigint, guid string")),
+        "users": table("users", spark.range(3)),
+        # User 0 reads the organization, user 1 the space and user 2 both.
+        "role_grants": table("role_grants", spark.createDataFrame(
+            [("org_user", 0, 1, None), ("space_auditor", 1, None, 1), ("org_user", 2, 1, None), ("space_auditor", 2, None, 1)],
+            "role string, user_id bigint, organization_id bigint, space_id bigint")),
+        "audit_events": table("audit_events", spark.range(20_000).selectExpr(
+            "id", "if(id < 0, null, 'org') AS organization_guid", "if(id < 10, 'space', null) AS space_guid"))})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = access.visible_events(t)
+        per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == pairs.distinct().count() == 40_010 and max(per_task) < 30_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_paging_edges(spark):
     from tenantlake.operators.paging import page_per_group, totals_per_group
     rows = spark.createDataFrame([(1, i, 100 - i // 3) for i in range(10)], "viewer_id bigint, id bigint, ts bigint")
