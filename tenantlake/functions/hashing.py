generate_security_group_links: draw the groups of each space once

Symptom: Most of the job's CPU time went into drawing random groups, 6306 CPU seconds per GB of tables at ten times sf0.1.
Evidence: The links table and the spaces table each ran the whole draw, and every draw hashed a third of its random numbers twice.
Fix: What was drawn is stored as two numbers per link and read for both tables; a random number that is used twice is hashed once.
Effect: at 1 GB of input CPU 954 -> 723 s, shuffle 0.25 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 65 -> 61 s, peak JVM execution memory of a task 252 -> 214 MB; at 6 GB of input CPU 4622 -> 2818 s, shuffle 1.53 -> 2.58 GB, spill 2.05 -> 0.00 GB, read 1.63 -> 1.56 GB, longest task 175 -> 168 s, peak JVM execution memory of a task 654 -> 461 MB; with hot keys, at 1 GB of input CPU 1220 -> 710 s, shuffle 0.25 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 82 -> 60 s, peak JVM execution memory of a task 252 -> 214 MB.

@@ -44,11 +44,12 @@ PRIME, HALF = 2 ** 31 - 1, 2 ** 30
 
 def shuffle_rounds(seed: int | str, salt: str, n: int, *keys: Column | str) -> Column:
     """The random numbers of one shuffle of ``n`` positions; each value of ``keys`` has a shuffle of its own."""
-    def numbers(i: Column) -> Column:
-        bits = hash_rank(seed, f"{salt}:odds", *keys, i)
-        return F.struct(F.pmod(hash_rank(seed, f"{salt}:pair", *keys, i), F.lit(n)).alias("pair"),
-                        (F.pmod(bits, F.lit(HALF)) + 1).alias("factor"), F.shiftright(bits, 30).alias("term"))
-    return F.transform(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), numbers)
+    # Drawn in a step of its own: a number that is used twice would be hashed twice.
+    draws = F.transform(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), lambda i: F.struct(
+        hash_rank(seed, f"{salt}:pair", *keys, i).alias("pair"), hash_rank(seed, f"{salt}:odds", *keys, i).alias("odds")))
+    return F.transform(draws, lambda draw: F.struct(
+        F.pmod(draw["pair"], F.lit(n)).alias("pair"), (F.pmod(draw["odds"], F.lit(HALF)) + 1).alias("factor"),
+        F.shiftright(draw["odds"], 30).alias("term")))
 
 
 def shuffled(position: Column, n: int, rounds: Column) -> Column:

@@ -22,6 +22,7 @@ from tenantlake.functions.text import DEFAULT_PREFIX, ORG_ROLES, SPACE_ROLES, ha
 from tenantlake.operators.changes import update_columns
 from tenantlake.operators.ordinal import with_ordinal, with_running_total
 from tenantlake.operators.sampling import sample_exact, sample_per_group
+from tenantlake.operators.sharing import staged
 from tenantlake.session import ensure_checkpoint_dir
 
 SEED = 42
@@ -124,6 +125,9 @@ def link_security_groups(spaces: DataFrame, groups: DataFrame, per_space: int, s
     targets = spaces.where(has_prefix("name", prefix)).select(F.col("id").alias("space_id"))
     picks = sample_per_group(targets, "space_id", groups.select("ordinal"), "ordinal", per_space, seed,
                              salt="security-group")
+    # Drawing costs far more than reading what was drawn, and the links go into more than one table.  Lists of
+    # groups by space need no other shuffle: this one moves two numbers for each link, not the groups' names.
+    picks = staged(picks, "security-group-links").repartition("space_id")
     named = groups.select("ordinal", F.col("guid").alias("group_guid"), F.col("name").alias("group_name"))
     return picks.join(named, "ordinal").select("space_id", "group_guid", "group_name")
 

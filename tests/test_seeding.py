@@ -217,3 +217,27 @@ def test_a_second_batch_has_guids_of_its_own(spark, sf_tiny):
         second = job(spark, version)
         assert first.select(guid).join(second.select(guid), guid).count() == 0
         assert second.count() > 0
+
+
+def test_groups_are_drawn_once_for_links_and_spaces(spark, sf_tiny, monkeypatch):
+    written, publish = {}, S._publish
+
+    def noted(spark, root, job, tables):
+        written.update(tables)
+        return publish(spark, root, job, tables)
+
+    monkeypatch.setattr(S, "_publish", noted)
+    S.run_generate_security_group_links(spark, sf_tiny)
+    for name in ("space_security_groups", "spaces"):
+        assert "aggregate(" not in written[name]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_links_of_repeated_and_unnumbered_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "perf-a"), (1, "perf-a"), (None, "perf-b"), (2, "other")], "id bigint, name string")
+    S.conform(rows, "spaces").write.parquet(f"{tmp_path}/spaces.parquet")
+    links = S.run_generate_security_group_links(spark, str(tmp_path), 5, 3)
+    assert sorted((r.space_id or 0, r["count"]) for r in links.groupBy("space_id").count().collect()) == [(0, 3), (1, 3)]
+    version = links.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+    guids = {r.group_guid for r in links.where("space_id = 1").collect()}
+    for space in Tables(spark, version)["spaces"].collect():
+        assert {g.guid for g in space.security_groups or ()} == (guids if space.id == 1 else set())
