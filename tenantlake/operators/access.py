@@ -9,6 +9,8 @@ key columns, deduplicated once, with wide payload columns joined last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,10 +146,14 @@ def visible_service_plans(t: Tables) -> DataFrame:
     return public.unionByName(private)
 
 
-def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Events with repeated rows collapsed: rows equal in id are copies."""
+def distinct_events(events: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+    """Events with repeated rows collapsed: rows equal in id are copies.
+
+    Copies are equal in all other columns too, so events that are dealt out by the
+    columns ``within`` need not be shuffled again to find them.
+    """
     cols = list(dict.fromkeys(("id",) + columns))
-    return events.select(*cols).dropDuplicates(["id"])
+    return events.select(*cols).dropDuplicates([*within, "id"])
 
 
 def org_viewers(t: Tables) -> DataFrame:
@@ -162,45 +168,61 @@ def space_viewers(t: Tables) -> DataFrame:
     return _spaces(t).join(guids, "space_id").select("viewer_id", "space_guid").distinct()
 
 
+def event_classes(t: Tables) -> DataFrame:
+    """(organization_guid, space_guid, _n): how many events name the same organization, if any, and the same space."""
+    return (t["audit_events"].where(F.col("space_guid").isNotNull()).groupBy("organization_guid", "space_guid")
+            .agg(F.count(F.lit(1)).alias("_n")))
+
+
 def space_only_viewers(t: Tables) -> DataFrame:
-    """Distinct (organization_guid, space_guid, viewer_id): who can read the events of an organization
-    and space through the space, but not through the organization.
+    """Distinct (organization_guid, space_guid, viewer_id, _n): who can read the ``_n`` events of an
+    organization and space through the space, but not through the organization.
 
     Events that name the same organization and the same space are readable by
     the same users, so who they are is settled once for all of them.
     """
-    classes = t["audit_events"].select("organization_guid", "space_guid").distinct()
-    return classes.join(space_viewers(t), "space_guid").join(
+    return event_classes(t).join(space_viewers(t), "space_guid").join(
         org_viewers(t), ["viewer_id", "organization_guid"], "left_anti")
 
 
+def meet_in_shares(events: DataFrame, viewers: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(viewer_id, id, type, timestamp) for every distinct event and each of the ``viewers`` equal to it in ``keys``.
+
+    ``_n`` is the number of events with the same keys, in ``viewers`` and in ``counts``.  Many such
+    events are cut into shares of about ``EVENTS_PER_SHARE``, each of which meets all its viewers, so no
+    task makes all of their pairs.  Copies of an event fall into the same share and are dropped there.
+    """
+    shares = F.ceil(F.col("_n") / EVENTS_PER_SHARE)
+    # At most one row for every EVENTS_PER_SHARE events, so broadcasting it is safe.
+    crowded = F.broadcast(counts.where(F.col("_n") > EVENTS_PER_SHARE).select(*keys, shares.alias("_shares")))
+    # A given number of partitions is kept: the pairs are many more than the rows that they are made of.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [*keys, "_share"]
+    dealt = (events.join(crowded, keys, "left")
+             .withColumn("_share", F.pmod(F.xxhash64("id"), F.coalesce("_shares", F.lit(1))))
+             .select(*by, "id", "type", "timestamp").repartition(parts, *by))
+    readers = viewers.select("viewer_id", *keys, F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("_share"))
+    return distinct_events(dealt, *by, "type", "timestamp", within=by).join(readers, by).select(
+        "viewer_id", "id", "type", "timestamp")
+
+
 def visible_events(t: Tables) -> DataFrame:
     """(viewer_id, id, type, timestamp) for every readable event.
 
     Events meet those who read their organization, then those who read only their
     space, so every pair of viewer and event is made just once and never shuffled.
-    An organization with many events is cut into shares of about ``EVENTS_PER_SHARE``,
-    each of which meets all its viewers, so no task makes all of its pairs.
     """
-    events = distinct_events(t["audit_events"], "organization_guid", "space_guid", "type", "timestamp")
-    shares = F.ceil(F.col("_n") / EVENTS_PER_SHARE)
-    # At most one row for every EVENTS_PER_SHARE events, so broadcasting it is safe.
-    crowded = F.broadcast(t["audit_events"].where(F.col("organization_guid").isNotNull()).groupBy("organization_guid")
-                          .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > EVENTS_PER_SHARE)
-                          .select("organization_guid", shares.alias("_shares")))
-    share = F.pmod(F.xxhash64("id"), F.coalesce("_shares", F.lit(1)))
-    # A given number of partitions is kept: the pairs are many more than the rows that they are made of.
-    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_out = (events.where(F.col("organization_guid").isNotNull()).join(crowded, "organization_guid", "left")
-                  .select("organization_guid", share.alias("_share"), "id", "type", "timestamp")
-                  .repartition(parts, "organization_guid", "_share"))
-    readers = org_viewers(t).join(crowded, "organization_guid", "left").select(
-        "viewer_id", "organization_guid",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_shares", F.lit(1)) - 1)).alias("_share"))
-    by_org = shared_out.join(readers, ["organization_guid", "_share"]).select("viewer_id", "id", "type", "timestamp")
-    viewers = space_only_viewers(t).select("viewer_id", F.col("organization_guid").alias("_org"), F.col("space_guid").alias("_space"))
-    same_class = events["organization_guid"].eqNullSafe(viewers["_org"]) & (events["space_guid"] == viewers["_space"])
-    return by_org.unionByName(events.join(viewers, same_class).select("viewer_id", "id", "type", "timestamp"))
+    by_org = t["audit_events"].where(F.col("organization_guid").isNotNull())
+    per_org = by_org.groupBy("organization_guid").agg(F.count(F.lit(1)).alias("_n"))
+    from_org = meet_in_shares(by_org, org_viewers(t).join(per_org, "organization_guid"), per_org, ["organization_guid"])
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        """With ``_org``, equal where both name the same organization or both name none."""
+        return rows.withColumn("_org", F.coalesce(F.concat(F.lit("/"), "organization_guid"), F.lit("")))
+
+    by_space = t["audit_events"].where(F.col("space_guid").isNotNull())
+    from_space = meet_in_shares(keyed(by_space), keyed(space_only_viewers(t)), keyed(event_classes(t)), ["_org", "space_guid"])
+    return from_org.unionByName(from_space)
 
 
 def visible_roles(t: Tables) -> DataFrame:

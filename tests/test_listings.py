@@ -172,3 +172,27 @@ def test_a_new_grant_never_hides_a_row(spark, sf_tiny):
         before = view(t).select("viewer_id", "id")
         after = view(more).select("viewer_id", "id")
         assert before.exceptAll(after).count() == 0, view.__name__
+
+
+def test_copies_of_events_are_found_where_events_meet_viewers(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from tenantlake.operators.access import visible_events
+    from tenantlake.plans.seeding import conform
+    from tenantlake.sources.tables import Tables
+
+    def table(name, rows, schema):
+        return conform(spark.createDataFrame(rows, schema), name, {"created_at": F.lit(None)})
+
+    assert "hashpartitioning(id#" not in visible_events(Tables(spark, sf_tiny))._jdf.queryExecution().toString()
+    # Users 1 and 2 read the space, user 2 also an organization whose guid is an empty text.
+    t = Tables(spark, sf_tiny, {
+        "organizations": table("organizations", [(1, "")], "id bigint, guid string"),
+        "spaces": table("spaces", [(1, "space")], "id bigint, guid string"),
+        "users": table("users", [(1,), (2,)], "id bigint"),
+        "role_grants": table("role_grants", [("space_auditor", 1, None, 1), ("space_auditor", 2, None, 1), ("org_user", 2, 1, None)],
+                             "role string, user_id bigint, organization_id bigint, space_id bigint"),
+        "audit_events": table("audit_events", [(i, None, "space") for i in range(2500)] * 2 + [(5000, "", "space"), (6000, None, None)],
+                              "id bigint, organization_guid string, space_guid string")})
+    pairs = visible_events(t).select("viewer_id", "id")
+    assert pairs.count() == pairs.distinct().count() == 2 * 2501
