@@ -183,6 +183,22 @@ def test_load_snapshot_writes_kept_and_quarantined_rows(spark, odd, tmp_path):
     assert quarantined.where(F.col("failed_reference").isNull()).count() == 0
 
 
+def test_load_snapshot_counts_rows_while_it_writes_them(spark, tmp_path, monkeypatch):
+    from tenantlake.plans.seeding import conform
+    from tenantlake.sources.load import load_platform_snapshot
+    orgs = spark.createDataFrame([(1,)], "id bigint")
+    spaces = spark.createDataFrame([(1, 1), (1, 1), (2, None), (None, 7), (None, 7)], "id bigint, organization_id bigint")
+    for name, rows in (("organizations", orgs), ("spaces", spaces), ("domains", orgs.limit(0))):
+        conform(rows, name).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def read_again(*_):
+        raise AssertionError("the written rows are read again to count them")
+
+    monkeypatch.setattr(type(spaces), "agg", read_again)
+    _, report = load_platform_snapshot(spark, str(tmp_path), f"{tmp_path}/validated", ("spaces", "domains"))
+    assert sorted(tuple(r) for r in report.collect()) == [("domains", 0, 0, 0, 0), ("spaces", 5, 2, 2, 1)]
+
+
 def test_update_columns_sets_nulls_and_keeps_the_latest(spark):
     df = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", None)], "id bigint, name string, quota bigint")
     # The second update of id 1 comes later and wins; id 2 is set to NULL on purpose; id 4 matches nothing.
